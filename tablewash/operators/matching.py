@@ -157,7 +157,11 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
     cand = cand.filter((F.col("qkey") != F.col("tkey")) & _length_compatible(F.col("qlen"), F.col("tlen"), t)).distinct()
     total = F.col("qlen") + F.col("tlen")
     max_indel = F.floor(total * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int")
-    cand = cand.filter(F.levenshtein(F.col("qkey"), F.col("tkey"), max_indel) >= 0)
+    cand = (
+        cand.withColumn("_max_indel", max_indel)
+        .filter(F.expr("levenshtein(qkey, tkey, _max_indel)") >= 0)
+        .drop("_max_indel")
+    )
     lcs = lcs_length_udf()
     scored = cand.withColumn("_lcs", lcs(F.col("qkey"), F.col("tkey")))
     return scored.filter(F.lit(200.0) * F.col("_lcs") >= F.lit(t) * total).select(
