@@ -56,7 +56,7 @@ def write_ingested(records: DataFrame, path: str, keep=("file_id", "record_no"))
 
 def read_ingested(spark: SparkSession, path: str, well_formed: bool = True) -> DataFrame:
     """The parsed rows (or, with ``well_formed=False``, the quarantined records) of a table."""
-    table = spark.read.parquet(path).filter(F.col("well_formed") == F.lit(well_formed))
+    table = spark.read.parquet(path).filter(F.col("well_formed").cast("boolean") == F.lit(well_formed))
     if well_formed:
         return table.select("file_id", "record_no", *[name for name, _ in CATALOG_COLUMNS])
     return table.select("file_id", "record_no", "n_fields", "raw_record")

@@ -71,7 +71,7 @@ def clean_catalog_from_csv_files(spark: SparkSession, data_dir: str) -> DataFram
     out_dir = scratch_path(spark, "clean_catalog_from_csv_files")
     files = deliveries(spark, data_dir)
     write_ingested(delivery_records(files, keep=("file_id", "received_at")), f"{out_dir}/ingested", keep=("file_id", "received_at", "record_no"))
-    parsed = spark.read.parquet(f"{out_dir}/ingested").filter(F.col("well_formed"))
+    parsed = spark.read.parquet(f"{out_dir}/ingested").filter(F.col("well_formed").cast("boolean"))
     raw = parsed.withColumn("row_id", F.struct(*LANDING_ORDER)).drop(*LANDING_ORDER, "n_fields", "raw_record", "well_formed")
     terms = read_table(spark, data_dir, "cleaning_terms")
     return run_cleaning_job(spark, raw, terms, out_dir).table

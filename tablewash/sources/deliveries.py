@@ -102,6 +102,17 @@ def parse_delivery_records(
     ).withColumn("n_fields", F.size("fields"))
 
 
+def well_formed_record_count(body: Column, expected_fields: int = len(CATALOG_COLUMNS)) -> Column:
+    """Number of data records of a CSV body with exactly ``expected_fields`` fields."""
+    text = F.regexp_replace(body, "^\\x{feff}", "")
+    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
+    data = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
+    counts = F.transform(
+        data, lambda r: F.size(F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(FIELD_PATTERN), 1))
+    )
+    return F.size(F.filter(counts, lambda n: n == F.lit(expected_fields)))
+
+
 def _typed(value: Column, type_name: str) -> Column:
     """Parse text to a catalog type; whole numbers written as ``87.0`` count as integers."""
     if type_name == "string":
