@@ -60,7 +60,8 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 20, coun
 
     Bin ``i`` (1-based) starts at ``lo + (i-1)*w``; a value falls in the largest bin whose
     start is at or below it, so bins are half-open except the last, which holds the
-    maximum. A constant column is widened by 0.5 each way. Every bin is reported.
+    maximum. A constant column is widened by 0.5 each way. Every bin is reported; a column
+    with no values has no bins.
 
     The bin of a value is estimated by division and corrected by comparing with the same
     edge expressions that are reported, so floating-point rounding can never put a value
@@ -86,7 +87,7 @@ def histogram(spark: SparkSession, df: DataFrame, col: str, bins: int = 20, coun
     frame = (
         spark.range(1, bins + 1)
         .select(F.col("id").cast("int").alias("bin"))
-        .crossJoin(F.broadcast(bounds))
+        .crossJoin(F.broadcast(bounds.filter(F.col("_lo").isNotNull())))
         .select("bin", start(F.col("bin")).alias("bin_start"), (F.col("_lo") + F.col("bin").cast("double") * F.col("_w")).alias("bin_end"))
     )
     return (
