@@ -15,6 +15,7 @@ from tablewash.session import scratch_path
 from tablewash.sources.deliveries import (
     CATALOG_COLUMNS,
     catalog_values,
+    malformed_records,
     parse_delivery_records,
     typed_catalog_records,
 )
@@ -83,3 +84,29 @@ def catalog_files_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = well_formed_records(spark, data_dir).select(*LANDING_ORDER, *MOVIE_KEY)
     first = relational.dedup_keep_first(rows, MOVIE_KEY, LANDING_ORDER)
     return first.select("file_id", "record_no", *MOVIE_KEY)
+
+
+def quarantined_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of all deliveries set aside because their field count is wrong.
+
+    One row per malformed record with its delivery, 1-based record number, field count and
+    raw text, so a supplier can be sent exactly what to fix.
+    """
+    files = deliveries(spark, data_dir)
+    records = delivery_records(files, keep=("file_id", "file_name"))
+    return malformed_records(records, keep=("file_id", "file_name", "record_no"))
+
+
+def late_catalog_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that landed after the day they belong to, with how many days late."""
+    files = deliveries(spark, data_dir).select("file_id", "file_name", "batch_date", "received_at")
+    late = files.withColumn("days_late", F.datediff(F.to_date("received_at"), F.col("batch_date")))
+    return late.filter(F.col("days_late") > 0)
+
+
+LATE_CATALOG_DELIVERIES_SQL = """
+SELECT file_id, file_name, batch_date, received_at, days_late FROM (
+  SELECT DISTINCT ON (file_id) file_id, file_name, batch_date, received_at,
+         datediff('day', batch_date, CAST(received_at AT TIME ZONE 'UTC' AS DATE))::INTEGER AS days_late
+  FROM catalog_files) WHERE days_late > 0
+"""

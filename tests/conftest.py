@@ -6,6 +6,7 @@ The folder holding the ``sf0.001``, ``sf0.01`` and ``sf0.1`` catalog folders (an
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -65,6 +66,8 @@ def _norm_value(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, pd.Timestamp):
         return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
