@@ -136,7 +136,9 @@ def lcs_length_udf():
         out = [None if (x is None or y is None) else lcs(x, y) for x, y in zip(a, b)]
         return pd.Series(out, dtype="Int32")
 
-    return lcs_length
+    # Declared non-deterministic only so that the optimizer keeps the call where it is
+    # written (after candidate deduplication) instead of also evaluating it earlier.
+    return lcs_length.asNondeterministic()
 
 
 def best_vocabulary_match_udf(choices: list[str], threshold: float, default: str):
@@ -171,6 +173,37 @@ def best_vocabulary_match_udf(choices: list[str], threshold: float, default: str
     return best_match
 
 
+def best_vocabularies_match_udf(vocabularies: dict[str, list[str]], threshold: float, default: str):
+    """``pandas_udf(column string, value string) -> struct<choice, score>`` over several vocabularies.
+
+    Like ``best_vocabulary_match_udf``, with the vocabulary chosen per row by ``column``, so
+    several category columns are scored in one pass.
+    """
+    wratio = _weighted_ratio
+    vocabs = {k: list(v) for k, v in vocabularies.items()}
+
+    @F.pandas_udf("choice string, score double")
+    def best_match(columns, values):
+        import pandas as pd
+
+        picked, scores = [], []
+        for column, v in zip(columns, values):
+            if v is None or not isinstance(v, str):
+                picked.append(default)
+                scores.append(None)
+                continue
+            best_choice, best_score = None, -1.0
+            for choice in vocabs.get(column, []):
+                s = wratio(v, choice)
+                if s > best_score:
+                    best_choice, best_score = choice, s
+            picked.append(best_choice if best_score >= threshold else default)
+            scores.append(best_score if best_choice is not None else None)
+        return pd.DataFrame({"choice": picked, "score": pd.Series(scores, dtype="float64")})
+
+    return best_match
+
+
 def lcs_length(a: Column | str, b: Column | str) -> Column:
     return lcs_length_udf()(a, b)
 
@@ -183,6 +216,7 @@ lcs = _lcs_length
 
 __all__ = [
     "DoubleType",
+    "best_vocabularies_match_udf",
     "best_vocabulary_match_udf",
     "indel_ratio",
     "lcs",

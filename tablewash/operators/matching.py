@@ -41,8 +41,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.similarity import best_vocabulary_match_udf, lcs_length_udf
+from tablewash.functions.similarity import best_vocabularies_match_udf, best_vocabulary_match_udf, lcs_length_udf
 from tablewash.functions.text import WHITESPACE_CLASS, col_of
+from tablewash.session import materialize
 
 _START, _END = "\u0001", "\u0002"
 
@@ -82,6 +83,38 @@ def match_vocabulary(
     return result.drop("_value", "_choice", "_score")
 
 
+def match_vocabularies(
+    df: DataFrame,
+    vocabularies: dict[str, Sequence[str]],
+    threshold: float = 80.0,
+    default: str = "nr",
+) -> DataFrame:
+    """``match_vocabulary`` for several columns at once, scoring all of them in one pass.
+
+    The distinct ``(column, value)`` pairs of every listed column are scored together and
+    each column's mapping is joined back; the mappings hold one row per spelling.
+    """
+    cols = list(vocabularies)
+    scorer = best_vocabularies_match_udf({c: list(v) for c, v in vocabularies.items()}, float(threshold), default)
+    pairs = (
+        df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("_column"), F.col(c).alias("_value")) for c in cols])).alias("_p"))
+        .select("_p._column", "_p._value")
+        .filter(F.col("_value").isNotNull())
+        .distinct()
+    )
+    scored = pairs.select("_column", "_value", scorer(F.col("_column"), F.col("_value")).alias("_m")).select(
+        "_column", "_value", F.col("_m.choice").alias("_choice")
+    )
+    scored = materialize(scored)
+    out = df
+    for c in cols:
+        mapping = scored.filter(F.col("_column") == c).select(F.col("_value").alias(f"_v_{c}"), F.col("_choice").alias(f"_c_{c}"))
+        out = out.join(mapping, out[c] == F.col(f"_v_{c}"), "left").withColumn(
+            c, F.coalesce(F.col(f"_c_{c}"), F.lit(default))
+        ).drop(f"_v_{c}", f"_c_{c}")
+    return out
+
+
 # --------------------------------------------------------------------------- similarity join
 
 
@@ -139,12 +172,24 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
         ranked = occ.join(freq, on=["gram", "occ"]).withColumn(
             "_r", F.row_number().over(Window.partitionBy("key").orderBy("df", "gram", "occ"))
         )
-        prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select("key", "len", "gram", "occ")
+        prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select("key", "len", "gram", "occ", "_r")
         q = prefix.join(queries.select("key"), on="key", how="left_semi").select(
-            F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ"
+            F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos")
+        )
+        tt = prefix.select(F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos"))
+        # Positional bound: a shared occurrence at ranks (i, j) leaves at most
+        # 1 + min(m + 1 - i, n + 1 - j) shared occurrences from there on; the first shared
+        # one has the largest bound, so keeping pairs with any passing occurrence is exact.
+        needed = F.ceil((F.col("qlen") + F.col("tlen")) * F.lit((3.0 * t - 200.0) / 200.0) - F.lit(1e-9)) + 1
+        bound = F.lit(1) + F.least(F.col("qlen") + 1 - F.col("qpos"), F.col("tlen") + 1 - F.col("tpos"))
+        cond = (
+            (q["gram"] == tt["gram"])
+            & (q["occ"] == tt["occ"])
+            & (F.col("qkey") != F.col("tkey"))
+            & _length_compatible(F.col("qlen"), F.col("tlen"), t)
+            & (bound >= needed)
         )
-        tt = prefix.select(F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ")
-        cand = q.join(tt, on=["gram", "occ"]).select("qkey", "qlen", "tkey", "tlen")
+        cand = q.join(tt, cond).select("qkey", "qlen", "tkey", "tlen")
     else:
         # Below 200/3 the bigram bound is vacuous: pair keys by every feasible partner length.
         q = queries.select(F.col("key").alias("qkey"), F.col("len").alias("qlen"))
@@ -180,7 +225,9 @@ def _keyed_rows(df: DataFrame, name_col: str, order_col: str, k: int) -> tuple[D
         .filter(F.col("_r") <= k)
         .drop("_r")
     )
-    return rows, first_k
+    # At most k rows per distinct key: small, and read by the key table, the bigram index
+    # and the candidate expansion, so it is computed once and checkpointed.
+    return rows, materialize(first_k)
 
 
 def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tablewash.functions.text import nan_to_null
 from tablewash.operators import impute, matching, profile, relational, text
 from tablewash.session import materialize
-from tablewash.sources.tables import terms_for_role
+from tablewash.sources.tables import terms_by_role
 
 
 @dataclass(frozen=True)
@@ -120,8 +120,10 @@ def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> Cleanin
     ``terms`` is a ``(role, position, term)`` table: each categorical column's vocabulary
     is the role of the same name, and entity stop words are ``spec.entity_stop_role``.
     """
-    stop_terms = terms_for_role(terms, spec.entity_stop_role) if spec.entity else []
-    vocabularies = {c: terms_for_role(terms, c) for c in spec.categorical}
+    roles = list(spec.categorical) + ([spec.entity_stop_role] if spec.entity else [])
+    listed = terms_by_role(terms, roles)
+    stop_terms = listed.get(spec.entity_stop_role, []) if spec.entity else []
+    vocabularies = {c: listed[c] for c in spec.categorical}
     base, audit = _base(raw, spec, stop_terms)
     base = materialize(base)
 
@@ -140,8 +142,8 @@ def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> Cleanin
             {c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in spec.ratings}
         ).drop(*[f"_mean_{c}" for c in spec.ratings])
 
-    for col, vocab in vocabularies.items():
-        out = matching.match_vocabulary(out, col, vocab, spec.vocabulary_threshold, spec.fill_text)
+    if vocabularies:
+        out = matching.match_vocabularies(out, vocabularies, spec.vocabulary_threshold, spec.fill_text)
 
     if spec.entity:
         mapping = matching.canonical_name_mapping(

@@ -31,3 +31,21 @@ def terms_for_role(terms: DataFrame, role: str) -> list[str]:
     if len(rows) > MAX_TERMS:
         raise ValueError(f"term list {role!r} has more than {MAX_TERMS} entries")
     return [r["term"] for r in rows]
+
+
+def terms_by_role(terms: DataFrame, roles: list[str]) -> dict[str, list[str]]:
+    """The ordered terms of several roles, read in one pass (same bound as ``terms_for_role``)."""
+    rows = (
+        terms.filter(F.col("role").isin(*roles))
+        .select("role", "position", "term")
+        .orderBy("role", "position", "term")
+        .limit(MAX_TERMS * len(roles) + 1)
+        .collect()
+    )
+    out: dict[str, list[str]] = {r: [] for r in roles}
+    for row in rows:
+        out[row["role"]].append(row["term"])
+    for role, listed in out.items():
+        if len(listed) > MAX_TERMS:
+            raise ValueError(f"term list {role!r} has more than {MAX_TERMS} entries")
+    return out

@@ -159,3 +159,17 @@ def test_vocabulary_match_on_catalog(spark):
     assert out.filter(F.col("content_rating").isNull()).count() == 0
     vocab = {"g", "nc17", "nr", "pg", "pg13", "r"}
     assert {r[0] for r in out.select("content_rating").distinct().collect()} <= vocab
+
+
+def test_vocabularies_in_one_pass_equal_one_at_a_time(spark):
+    from tablewash.sources.tables import read_table, terms_by_role
+
+    path = data_dir("odd")
+    cols = ["content_rating", "tomatometer_status", "audience_status"]
+    vocab = terms_by_role(read_table(spark, path, "cleaning_terms"), cols)
+    raw = read_table(spark, path, "movie_records").select("row_id", *[F.lower(c).alias(c) for c in cols])
+    together = {r["row_id"]: tuple(r[c] for c in cols) for r in matching.match_vocabularies(raw, vocab).collect()}
+    single = raw
+    for c in cols:
+        single = matching.match_vocabulary(single, c, vocab[c])
+    assert together == {r["row_id"]: tuple(r[c] for c in cols) for r in single.collect()}
