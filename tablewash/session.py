@@ -49,15 +49,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return _join(root, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
     Used where a plan forks into several consumers (the cleaning job reads its base table for
-    medians, means, vocabularies and name resolution), so the base is computed once and a
-    lost executor recomputes from the checkpoint, not from the raw scan.
+    medians, means, vocabularies and name resolution), so the base is computed once, a lost
+    executor re-reads the written files instead of recomputing from the raw scan, and
+    adaptive execution plans the readers from the table's real size. Unlike
+    ``DataFrame.checkpoint`` on an uncached plan, the data is computed only once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _join(root: str, leaf: str) -> str:
