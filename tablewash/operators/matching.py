@@ -149,6 +149,11 @@ def _prefix_length(m: Column, t: float) -> Column:
     return F.least(m + 1, F.greatest(F.lit(1), m + 2 - overlap))
 
 
+def _work_partitions(df: DataFrame) -> int:
+    """Partitions for steps whose output far outgrows their input: the session's shuffle width."""
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+
+
 def _length_compatible(m: Column, n: Column, t: float) -> Column:
     return F.lit(200.0) * F.least(m, n) >= F.lit(t) * (m + n)
 
@@ -173,10 +178,18 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
             "_r", F.row_number().over(Window.partitionBy("key").orderBy("df", "gram", "occ"))
         )
         prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select("key", "len", "gram", "occ", "_r")
-        q = prefix.join(queries.select("key"), on="key", how="left_semi").select(
-            F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos")
+        # Both sides of the gram join are hash partitioned the same explicit way: the join's
+        # output is many times its input, so adaptive coalescing (which sizes partitions by
+        # input bytes) would otherwise squeeze this CPU-heavy step into a few tasks.
+        parts = _work_partitions(keys)
+        q = (
+            prefix.join(queries.select("key"), on="key", how="left_semi")
+            .select(F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos"))
+            .repartition(parts, "gram", "occ")
         )
-        tt = prefix.select(F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos"))
+        tt = prefix.select(
+            F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos")
+        ).repartition(parts, "gram", "occ")
         # Positional bound: a shared occurrence at ranks (i, j) leaves at most
         # 1 + min(m + 1 - i, n + 1 - j) shared occurrences from there on; the first shared
         # one has the largest bound, so keeping pairs with any passing occurrence is exact.
@@ -199,13 +212,16 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
         tt = targets.select(F.col("key").alias("tkey"), F.col("len").alias("tlen"))
         cand = q.join(tt, on="tlen").select("qkey", "qlen", "tkey", "tlen")
 
-    cand = cand.filter((F.col("qkey") != F.col("tkey")) & _length_compatible(F.col("qlen"), F.col("tlen"), t)).distinct()
+    # The thresholded Levenshtein check runs in the join's own tasks, before duplicate pairs
+    # (one per shared gram) are removed, so only surviving pairs are shuffled.
     total = F.col("qlen") + F.col("tlen")
     max_indel = F.floor(total * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int")
     cand = (
-        cand.withColumn("_max_indel", max_indel)
+        cand.filter((F.col("qkey") != F.col("tkey")) & _length_compatible(F.col("qlen"), F.col("tlen"), t))
+        .withColumn("_max_indel", max_indel)
         .filter(F.expr("levenshtein(qkey, tkey, _max_indel)") >= 0)
         .drop("_max_indel")
+        .distinct()
     )
     lcs = lcs_length_udf()
     scored = cand.withColumn("_lcs", lcs(F.col("qkey"), F.col("tkey")))
