@@ -21,7 +21,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 
-_STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as one string, the character set that ``btrim`` removes.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # Letters that ASCII folding expands or replaces although Unicode gives them no decomposition:
 # sharp s, ligatures, thorn, stroked and barred letters, eth and dotless i.
@@ -87,7 +92,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (Unicode-aware, unlike Spark's ``trim``)."""
-    return F.regexp_replace(col_of(c), _STRIP_PATTERN, "")
+    return F.btrim(col_of(c), F.lit(WHITESPACE_CHARS))
 
 
 def collapse_ws(c: Column | str) -> Column:
@@ -145,7 +150,7 @@ def canonical_set(c: Column | str, delimiters: str = ",&") -> Column:
     text = col_of(c)
     if rest:
         text = F.regexp_replace(text, "[" + "".join(_regex_class_char(d) for d in rest) + "]", first)
-    return F.array_sort(F.array_distinct(split_trimmed(text, first)))
+    return F.sort_array(F.array_distinct(split_trimmed(text, first)))
 
 
 def nan_to_null(c: Column | str) -> Column:

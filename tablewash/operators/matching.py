@@ -121,7 +121,7 @@ def match_vocabularies(
 def token_key(name: Column | str) -> Column:
     """Whitespace tokens of a name, sorted by code point and joined by single spaces."""
     tokens = F.filter(F.split(col_of(name), f"{WHITESPACE_CLASS}+"), lambda t: t != F.lit(""))
-    return F.array_join(F.array_sort(tokens), " ")
+    return F.array_join(F.sort_array(tokens), " ")
 
 
 def _padded_bigrams(key: Column, length: Column) -> Column:

@@ -40,7 +40,7 @@ def split_to_set(df: DataFrame, cols: Sequence[str], delimiters: str = ",&") ->
 
 def set_to_string(df: DataFrame, cols: Sequence[str], sep: str = ", ") -> DataFrame:
     """Serialise set columns as text, elements in code-point order."""
-    return df.withColumns({c: F.array_join(F.array_sort(F.col(c)), sep) for c in cols})
+    return df.withColumns({c: F.array_join(F.sort_array(F.col(c)), sep) for c in cols})
 
 
 def canonical_string(c, delimiters: str = ",&", sep: str = ", "):
