@@ -47,6 +47,11 @@ from tablewash.session import materialize
 
 _START, _END = "\u0001", "\u0002"
 
+# A bigram occurring in more keys than this is split over several gram-join tasks, at most
+# MAX_GRAM_SALTS of them (each target row of the gram is copied once per task).
+HOT_GRAM_ROWS = 20_000
+MAX_GRAM_SALTS = 1024
+
 
 # --------------------------------------------------------------------------- vocabulary
 
@@ -154,16 +159,25 @@ def _work_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def _salt_count(key_count: Column, hot_gram_rows: int) -> Column:
+    """Tasks a gram's share of the gram join is split over: one per ``hot_gram_rows`` keys."""
+    per_task = max(1, int(hot_gram_rows))
+    return F.least(F.lit(MAX_GRAM_SALTS).cast("long"), F.greatest(F.lit(1).cast("long"), F.ceil(key_count / F.lit(per_task)).cast("long")))
+
+
 def _length_compatible(m: Column, n: Column, t: float) -> Column:
     return F.lit(200.0) * F.least(m, n) >= F.lit(t) * (m + n)
 
 
-def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column | None = None) -> DataFrame:
+def similar_key_pairs(
+    keys: DataFrame, threshold: float, query_filter: Column | None = None, hot_gram_rows: int = HOT_GRAM_ROWS
+) -> DataFrame:
     """All ordered pairs of distinct keys scoring at least ``threshold``, with their score.
 
     ``keys`` has columns ``key`` and ``len``. ``query_filter`` restricts the left side (the
     keys that search); every key is a target. Returns ``qkey, tkey, score`` without the
-    trivial pairs of a key with itself.
+    trivial pairs of a key with itself. A bigram occurring in more than ``hot_gram_rows``
+    keys has its share of the gram join split over several tasks.
     """
     t = float(threshold)
     targets = keys.select("key", "len")
@@ -177,19 +191,28 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
         ranked = occ.join(freq, on=["gram", "occ"]).withColumn(
             "_r", F.row_number().over(Window.partitionBy("key").orderBy("df", "gram", "occ"))
         )
-        prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select("key", "len", "gram", "occ", "_r")
+        prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select(
+            "key", "len", "gram", "occ", "_r", _salt_count(F.col("df"), hot_gram_rows).alias("_salts")
+        )
         # Both sides of the gram join are hash partitioned the same explicit way: the join's
         # output is many times its input, so adaptive coalescing (which sizes partitions by
-        # input bytes) would otherwise squeeze this CPU-heavy step into a few tasks.
+        # input bytes) would otherwise squeeze this CPU-heavy step into a few tasks. A gram
+        # shared by many keys is split: each query row takes one salt by hash and each target
+        # row is copied to every salt of its gram, so the gram's pairs spread over that many
+        # tasks and every pair is still produced exactly once.
         parts = _work_partitions(keys)
         q = (
             prefix.join(queries.select("key"), on="key", how="left_semi")
-            .select(F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos"))
-            .repartition(parts, "gram", "occ")
+            .select(
+                F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos"),
+                F.pmod(F.xxhash64("key"), F.col("_salts")).alias("_salt"),
+            )
+            .repartition(parts, "gram", "occ", "_salt")
         )
         tt = prefix.select(
-            F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos")
-        ).repartition(parts, "gram", "occ")
+            F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)).alias("_salt"),
+        ).repartition(parts, "gram", "occ", "_salt")
         # Positional bound: a shared occurrence at ranks (i, j) leaves at most
         # 1 + min(m + 1 - i, n + 1 - j) shared occurrences from there on; the first shared
         # one has the largest bound, so keeping pairs with any passing occurrence is exact.
@@ -198,6 +221,7 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
         cond = (
             (q["gram"] == tt["gram"])
             & (q["occ"] == tt["occ"])
+            & (q["_salt"] == tt["_salt"])
             & (F.col("qkey") != F.col("tkey"))
             & _length_compatible(F.col("qlen"), F.col("tlen"), t)
             & (bound >= needed)
@@ -246,10 +270,10 @@ def _keyed_rows(df: DataFrame, name_col: str, order_col: str, k: int) -> tuple[D
     return rows, materialize(first_k)
 
 
-def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFrame:
+def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int, hot_gram_rows: int = HOT_GRAM_ROWS) -> DataFrame:
     """``key, rank, match_row_id, match_name, score`` for every key, ``rank`` 1..k."""
     keys = first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key"))
-    pairs = similar_key_pairs(keys, threshold, query_filter=F.col("n_rows") < F.lit(k))
+    pairs = similar_key_pairs(keys, threshold, query_filter=F.col("n_rows") < F.lit(k), hot_gram_rows=hot_gram_rows)
     own = keys.select(F.col("key").alias("qkey"), F.col("key").alias("tkey"), F.lit(100.0).alias("score"))
     matches = own.unionByName(pairs)
     targets = first_k.select(F.col("key").alias("tkey"), F.col("row_id").alias("match_row_id"), F.col("name").alias("match_name"))
@@ -262,7 +286,9 @@ def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFram
     )
 
 
-def similarity_join(df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5) -> DataFrame:
+def similarity_join(
+    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5, hot_gram_rows: int = HOT_GRAM_ROWS
+) -> DataFrame:
     """For each distinct non-null name, its best ``k`` rows by token-sorted similarity.
 
     Returns ``name, rank, match_row_id, match_name, score``: every row whose score against
@@ -271,19 +297,21 @@ def similarity_join(df: DataFrame, name_col: str, order_col: str, threshold: flo
     the pruning, which is exact (see the module notes).
     """
     rows, first_k = _keyed_rows(df, name_col, order_col, k)
-    best = _best_rows_per_key(first_k, threshold, k)
+    best = _best_rows_per_key(first_k, threshold, k, hot_gram_rows)
     names = rows.select("name", "key").distinct()
     return names.join(best, on="key").select("name", "rank", "match_row_id", "match_name", "score")
 
 
-def canonical_name_mapping(df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5) -> DataFrame:
+def canonical_name_mapping(
+    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5, hot_gram_rows: int = HOT_GRAM_ROWS
+) -> DataFrame:
     """``name, canonical``: the spelling occurring most among the name's best ``k`` rows.
 
     Ties go to the spelling with the best rank. Computed once per key and shared by all
     names with that key.
     """
     rows, first_k = _keyed_rows(df, name_col, order_col, k)
-    best = _best_rows_per_key(first_k, threshold, k)
+    best = _best_rows_per_key(first_k, threshold, k, hot_gram_rows)
     votes = best.groupBy("key", "match_name").agg(F.count(F.lit(1)).alias("votes"), F.min("rank").alias("best_rank"))
     winner = votes.groupBy("key").agg(
         F.max_by("match_name", F.struct(F.col("votes"), (-F.col("best_rank")).alias("r"))).alias("canonical")

@@ -173,3 +173,17 @@ def test_vocabularies_in_one_pass_equal_one_at_a_time(spark):
     for c in cols:
         single = matching.match_vocabulary(single, c, vocab[c])
     assert together == {r["row_id"]: tuple(r[c] for c in cols) for r in single.collect()}
+
+
+def test_split_hot_grams_give_the_same_matches(spark):
+    # Made-up names sharing most bigrams, so with a tiny split size every gram is split.
+    rng = random.Random(11)
+    stems = ["acme", "acne", "acmes", "cme", "me co", "acme co", "mea"]
+    rows = [(i, rng.choice(stems) + rng.choice(["", " x", "s", " co"])) for i in range(1, 121)]
+    df = spark.createDataFrame(rows, "row_id bigint, name string")
+    got = {}
+    for r in matching.similarity_join(df, "name", "row_id", 70.0, 3, hot_gram_rows=2).collect():
+        got.setdefault(r["name"], []).append((r["rank"], r["match_row_id"], r["match_name"], r["score"]))
+    _same({n: sorted(v) for n, v in got.items()}, brute_best_rows(rows, 70.0, 3))
+    mapping = matching.canonical_name_mapping(df, "name", "row_id", hot_gram_rows=2)
+    assert {r["name"]: r["canonical"] for r in mapping.collect()} == brute_canonical(rows)
