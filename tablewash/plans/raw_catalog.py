@@ -111,6 +111,41 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.null_profile(records(spark, data_dir))
 
 
+# The stored columns of the raw catalog, in table order, with their Spark SQL types.
+RAW_SCHEMA = (
+    ("row_id", "bigint"), ("movie_link", "string"), ("movie_title", "string"), ("movie_info", "string"),
+    ("critics_consensus", "string"), ("content_rating", "string"), ("genres", "string"), ("directors", "string"),
+    ("authors", "string"), ("actors", "string"), ("original_release_date", "string"),
+    ("streaming_release_date", "string"), ("runtime", "double"), ("production_company", "string"),
+    ("tomatometer_status", "string"), ("tomatometer_rating", "double"), ("tomatometer_count", "bigint"),
+    ("audience_status", "string"), ("audience_rating", "double"), ("audience_count", "bigint"),
+    ("tomatometer_top_critics_count", "bigint"), ("tomatometer_fresh_critics_count", "bigint"),
+    ("tomatometer_rotten_critics_count", "bigint"),
+)
+
+
+def _missing_sql(name: str, type_name: str) -> str:
+    nan = f" OR isnan({name})" if type_name == "double" else ""
+    return f"count(*) FILTER (WHERE {name} IS NULL{nan})"
+
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{n}' AS column_name, {_missing_sql(n, t)}::BIGINT AS null_count FROM movie_records" for n, t in RAW_SCHEMA
+)
+
+# Positions and types come from the catalog of the database, counts from the table itself.
+SCHEMA_PROFILE_SQL = f"""
+WITH present AS (
+  {" UNION ALL ".join(f"SELECT '{n}' AS column_name, (count(*) - {_missing_sql(n, t)})::BIGINT AS non_null_count FROM movie_records" for n, t in RAW_SCHEMA)}
+)
+SELECT c.ordinal_position::INTEGER AS position, c.column_name,
+       CASE c.data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'double' END AS data_type,
+       p.non_null_count
+FROM information_schema.columns c JOIN present p ON p.column_name = c.column_name
+WHERE c.table_name = 'movie_records'
+"""
+
+
 def distinct_company_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct raw studio names."""
     return profile.distinct_count(records(spark, data_dir), "production_company", "distinct_companies")
