@@ -22,6 +22,7 @@ from tablewash.plans.sql_snippets import (
     canonical_set_sql,
     canonical_string_sql,
     nan_null_sql,
+    normalized_name_sql,
     parse_date_sql,
 )
 from tablewash.sources.tables import read_table, terms_for_role
@@ -441,11 +442,25 @@ def normalize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalized_companies(spark, data_dir).select("row_id", "production_company", "company_norm")
 
 
+_NORMALIZED_COMPANIES_SQL = f"""
+SELECT row_id, production_company, {normalized_name_sql("production_company", "s.terms")} AS company_norm
+FROM movie_records, (SELECT coalesce(list(term) FILTER (WHERE term <> ''), []) AS terms
+                     FROM cleaning_terms WHERE role = '{STOP_TERM_ROLE}') s
+"""
+NORMALIZE_COMPANY_NAMES_SQL = _NORMALIZED_COMPANIES_SQL
+
+
 def movies_per_normalized_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per normalised studio name, before fuzzy resolution."""
     return aggregate.value_counts(normalized_companies(spark, data_dir), "company_norm", "company_norm")
 
 
+MOVIES_PER_NORMALIZED_COMPANY_SQL = f"""
+SELECT company_norm, count(*) AS movie_count FROM ({_NORMALIZED_COMPANIES_SQL})
+WHERE company_norm IS NOT NULL GROUP BY company_norm
+"""
+
+
 def similar_company_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best five rows by token-sorted similarity (at least 85) for every normalised name."""
     names = normalized_companies(spark, data_dir)

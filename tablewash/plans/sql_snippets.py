@@ -59,3 +59,16 @@ def parse_date_sql(x: str) -> str:
         f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}') "
         f"THEN try_cast({x} AS DATE) END"
     )
+
+
+def normalized_name_sql(x: str, stop_terms: str) -> str:
+    """Lowercase and strip; drop words found in the list ``stop_terms``; keep only letters,
+    digits, '_' and white space; collapse white space; strip.
+
+    Words and the runs between them are cut apart and stop words are looked up in the list,
+    rather than deleted by a pattern.
+    """
+    runs = f"regexp_extract_all({strip_sql(f'lower({x})')}, '[\\p{{L}}\\p{{N}}_]+|[^\\p{{L}}\\p{{N}}_]+')"
+    kept = f"array_to_string(list_transform({runs}, lambda r: CASE WHEN list_contains({stop_terms}, r) THEN '' ELSE r END), '')"
+    cleaned = f"regexp_replace({kept}, '[^\\p{{L}}\\p{{N}}_{WS[1:-1]}]', '', 'g')"
+    return strip_sql(f"regexp_replace({cleaned}, '{WS}+', ' ', 'g')")
