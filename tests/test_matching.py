@@ -187,3 +187,9 @@ def test_split_hot_grams_give_the_same_matches(spark):
     _same({n: sorted(v) for n, v in got.items()}, brute_best_rows(rows, 70.0, 3))
     mapping = matching.canonical_name_mapping(df, "name", "row_id", hot_gram_rows=2)
     assert {r["name"]: r["canonical"] for r in mapping.collect()} == brute_canonical(rows)
+
+
+def test_salt_count_grows_with_gram_frequency(spark):
+    df = spark.createDataFrame([(1,), (20_000,), (20_001,), (60_000,), (10**12,)], "n bigint")
+    got = [r[0] for r in df.select(matching._salt_count(F.col("n"), 20_000)).collect()]
+    assert got == [1, 1, 2, 3, matching.MAX_GRAM_SALTS]
