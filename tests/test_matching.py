@@ -193,3 +193,17 @@ def test_salt_count_grows_with_gram_frequency(spark):
     df = spark.createDataFrame([(1,), (20_000,), (20_001,), (60_000,), (10**12,)], "n bigint")
     got = [r[0] for r in df.select(matching._salt_count(F.col("n"), 20_000)).collect()]
     assert got == [1, 1, 2, 3, matching.MAX_GRAM_SALTS]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_resolution_summary_agrees_with_brute_force(spark, folder):
+    path = data_dir(folder)
+    rows = [(r[0], r[1]) for r in raw_catalog.normalize_company_names(spark, path).select("row_id", "company_norm").collect()]
+    raw = {r[0] for r in raw_catalog.records(spark, path).select("production_company").collect() if r[0] is not None}
+    canonical = brute_canonical(rows)
+    names = [n for _, n in rows if n is not None]
+    (got,) = raw_catalog.company_resolution_summary(spark, path).collect()
+    assert got["distinct_raw"] == len(raw)
+    assert got["distinct_normalized"] == len(set(names))
+    assert got["distinct_resolved"] == len({canonical[n] for n in names}) <= got["distinct_normalized"]
+    assert got["rows_renamed"] == sum(1 for n in names if canonical[n] != n)
