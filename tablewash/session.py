@@ -9,6 +9,7 @@ temporary folder is only taken when Spark runs in local mode and no folder is co
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -20,8 +21,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for ``DataFrame.checkpoint``.
 
-    Reads ``spark.checkpoint.dir``; if it is unset and the master is local, a fresh folder
-    under the system temp directory is created and registered. On a cluster an unset
+    Reads ``spark.checkpoint.dir``; if it is unset and Spark runs in this one process, a fresh
+    folder under the system temp directory is created and registered. On a cluster an unset
     folder is an error: executors cannot share a machine-local path.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
@@ -31,15 +32,14 @@ def checkpoint_root(spark: SparkSession) -> str:
         if current.isDefined():
             root = current.get()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by all executors "
                 "(for example on HDFS or object storage) before running this job"
             )
-        root = tempfile.mkdtemp(prefix="tablewash-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
+        # One process does all the work here, so its own temporary folder is shared enough.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tablewash-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
