@@ -30,7 +30,7 @@ from tablewash.session import materialize
 from tablewash.sources import read_table
 
 REPEAT_BYTES = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 24
 # Distinct anchors that one task compares, on average.
 ANCHORS_PER_GROUP = 1_000_000
 _SLAB = 1 << 18
@@ -49,8 +49,11 @@ def _words_at(data: np.ndarray, offset: int, count: int) -> np.ndarray:
 def _anchor_hashes(data: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the ``ANCHOR_BYTES`` bytes at every position."""
     count = len(data) - ANCHOR_BYTES + 1
-    mixed = _words_at(data, 0, count) * _MULTIPLIERS[0] + _words_at(data, 8, count)
-    mixed ^= mixed >> np.uint64(32)
+    mixed = np.zeros(count, np.uint64)
+    for offset in range(0, ANCHOR_BYTES, 8):
+        mixed += _words_at(data, offset, count)
+        mixed *= _MULTIPLIERS[0]
+        mixed ^= mixed >> np.uint64(32)
     mixed *= _MULTIPLIERS[1]
     mixed ^= mixed >> np.uint64(29)
     return mixed * _MULTIPLIERS[2]
@@ -214,23 +217,22 @@ class RunIndex:
     def __init__(self, strings: list[bytes], docs: np.ndarray, length: int):
         sizes = np.array([len(s) for s in strings])
         counts = sizes - length + 1
-        words = -(-int(sizes.max()) // 8) + 1
-        padded = np.frombuffer(b"".join(s.ljust(int(sizes.max()) + 8 * words, b"\0") for s in strings), np.uint8)
-        stride = len(padded) // len(strings)
+        data = np.frombuffer(b"".join(strings), np.uint8)
         string = np.repeat(np.arange(len(strings)), counts)
         offset = np.arange(len(string)) - np.repeat(np.cumsum(counts) - counts, counts)
-        place = string * stride + offset
-        everywhere = np.ndarray((len(padded) - 7,), ">u8", padded, 0, (1,))
-        keys = [everywhere[place + 8 * i].astype(np.uint64) for i in range(-(-int(sizes.max()) // 8))]
-        order = np.lexsort([sizes[string] - offset, *reversed(keys)])
-        # Windows are equal if their whole words and the leading bytes of the next are.
-        whole, spare = divmod(length, 8)
-        differs = np.zeros(len(order), bool)
-        differs[0] = True
-        for i in range(whole + (spare > 0)):
-            key = keys[i][order]
-            key = key >> np.uint64(64 - 8 * spare) if i == whole else key
-            differs[1:] |= key[1:] != key[:-1]
+        place = offset + (np.cumsum(sizes) - sizes)[string]
+        words = np.ndarray((len(data) - 7,), ">u8", data, 0, (1,))
+        lead = words[place].astype(np.uint64)
+        rest = np.zeros(len(place), np.uint64)
+        for at in [*range(8, length - 7, 8), length - 8]:
+            rest += words[place + at]
+            rest *= _MULTIPLIERS[0]
+            rest ^= rest >> np.uint64(32)
+        # By leading bytes, then by a hash of the others, then by string: equal windows adjoin,
+        # and so do the windows before them wherever the preceding byte is the same.
+        order = np.lexsort((rest, lead))
+        lead, rest = lead[order], rest[order]
+        differs = np.append(True, (lead[1:] != lead[:-1]) | (rest[1:] != rest[:-1]))
         classes = np.flatnonzero(differs)
         earliest = np.minimum.reduceat(docs[string[order]], classes)
         row_of = np.empty(len(order), np.int64)
