@@ -35,6 +35,8 @@ ANCHOR_BYTES = 24
 ANCHORS_PER_GROUP = 1_000_000
 _SLAB = 1 << 18
 _PART_BYTES = 1 << 23
+# Text that one task cuts into stretches at a time, on average.
+_BUCKET_BYTES = 1 << 24
 # Text numbers of a part fit 16 bits.
 _PART_TEXTS = 50_000
 _POSITION = np.uint64((1 << 20) - 1)
@@ -104,11 +106,12 @@ def _in_parts(batch: pd.DataFrame, column: str) -> Iterator[pd.DataFrame]:
         yield rows
 
 
-def _shared_anchors(texts: DataFrame, length: int, groups: int) -> DataFrame:
-    """``row, anchors``: the anchors of each text that occur in other texts too.
+def _shared_anchors(texts: DataFrame, length: int, groups: int, buckets: int) -> DataFrame:
+    """``bucket, rows, anchors``: the anchors of texts that occur in other texts too.
 
     Anchors travel as packed numbers. Those that several texts of one part share are settled
     there and go on only once, so a passage found everywhere doesn't pile up in one group.
+    What comes back is packed by ``bucket``, the text's row number modulo ``buckets``.
     """
 
     def list_anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,11 +127,10 @@ def _shared_anchors(texts: DataFrame, length: int, groups: int) -> DataFrame:
                 distinct, first, count = np.unique(key, return_index=True, return_counts=True)
                 known = np.repeat(count > 1, count)
                 out = []
-                by_text = np.argsort(text[known], kind="stable")
-                settled, keys = text[known][by_text], key[known][by_text]
-                at = np.flatnonzero(np.diff(settled, prepend=-1))
-                for a, b in zip(at, np.append(at[1:], len(settled))):
-                    out.append((int(row[settled[a]]) % groups, row[settled[a] : settled[a] + 1].tobytes(), None, keys[a:b].tobytes()))
+                for at in range(0, int(known.sum()), _PART_TEXTS):
+                    some = np.flatnonzero(known)[at : at + _PART_TEXTS]
+                    settled = (key[some] >> np.uint64(32)).astype(np.uint32)
+                    out.append((int(key[some[0]] % np.uint64(groups)), row[text[some]].tobytes(), None, settled.tobytes()))
                 # A settled anchor is listed with a text number of its own, which marks it.
                 owner = np.where(count > 1, len(row), text[first]).astype(np.uint32)
                 group = distinct % np.uint64(groups)
@@ -146,69 +148,87 @@ def _shared_anchors(texts: DataFrame, length: int, groups: int) -> DataFrame:
 
     def compare(lists: pd.DataFrame) -> pd.DataFrame:
         settled = lists["owners"].isna()
-        out = [(np.frombuffer(r, np.int64)[0], (np.frombuffer(k, np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes()) for r, k in zip(lists["rows"][settled], lists["keys"][settled])]
+        rows = [np.frombuffer(r, np.int64) for r in lists["rows"][settled]]
+        keys = [np.frombuffer(k, np.uint32) for k in lists["keys"][settled]]
         lists = lists[~settled]
         if len(lists):
-            keys = [np.frombuffer(k, np.uint32) for k in lists["keys"]]
+            key = np.concatenate([np.frombuffer(k, np.uint32) for k in lists["keys"]])
             owners = [np.frombuffer(o, np.uint16) for o in lists["owners"]]
-            rows = [np.append(np.frombuffer(r, np.int64), 0) for r in lists["rows"]]
             marked = np.concatenate([o == 65535 for o in owners])
-            row = np.concatenate([r[np.minimum(o, len(r) - 1)] for r, o in zip(rows, owners)])
-            key = np.concatenate(keys)
+            owned = [np.append(np.frombuffer(r, np.int64), 0) for r in lists["rows"]]
+            row = np.concatenate([r[np.minimum(o, len(r) - 1)] for r, o in zip(owned, owners)])
             order = np.argsort(key, kind="stable")
             key, row, marked = key[order], row[order], marked[order]
             same = key[1:] == key[:-1]
-            repeated = np.append(same, False) | np.append(False, same)
-            wanted = repeated & ~marked
-            key, row = key[wanted], row[wanted]
-            order = np.argsort(row, kind="stable")
-            key, row = key[order], row[order]
-            at = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else []
-            out += [(row[a], key[a:b].tobytes()) for a, b in zip(at, np.append(at[1:], len(row)))]
-        return pd.DataFrame(out, columns=["row", "anchors"])
+            repeated = (np.append(same, False) | np.append(False, same)) & ~marked
+            rows.append(row[repeated])
+            keys.append(key[repeated])
+        row, key = np.concatenate(rows), np.concatenate(keys)
+        bucket = row % buckets
+        order = np.argsort(bucket, kind="stable")
+        cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        filled = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
+        return pd.DataFrame([(i, row[at].tobytes(), key[at].tobytes()) for i, at in filled], columns=["bucket", "rows", "anchors"])
 
     listed = texts.select("row", "text").mapInPandas(list_anchors, "group int, rows binary, owners binary, keys binary")
-    return listed.groupBy("group").applyInPandas(compare, "row long, anchors binary")
+    return listed.groupBy("group").applyInPandas(compare, "bucket long, rows binary, anchors binary")
 
 
-def _suspect_stretches(suspects: DataFrame, length: int, groups: int) -> DataFrame:
-    """``group, row, doc, start, count, stretch`` of windows whose anchor other texts have too.
+def _repeated_already(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
+    """Which stretches an earlier document of the same list has as a whole."""
+    earliest: dict[bytes, int] = {}
+    for stretch, doc in zip(stretches, docs.tolist()):
+        if earliest.get(stretch, doc) >= doc:
+            earliest[stretch] = doc
+    return np.array([earliest[s] for s in stretches], np.int64) < docs
 
-    A stretch that an earlier document of the same part has as well is settled already and
-    goes on without its bytes.
+
+def _suspect_stretches(suspects: DataFrame, anchors: DataFrame, length: int, groups: int) -> DataFrame:
+    """The stretches of windows whose anchor other texts have too, packed by anchor ``group``.
+
+    A stretch that an earlier document of the same bucket has as well is settled already: it
+    goes on as a finished span (``stretches`` is null, ``counts`` has the windows).
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        unpack = zstandard.ZstdDecompressor().decompress
-        for batch in batches:
-            batch["text"] = [unpack(t) for t in batch["packed"]]
-            for part in _in_parts(batch, "text"):
-                texts, docs, rows = part["text"].tolist(), part["doc"].tolist(), part["row"].tolist()
-                text, first, count, key = anchored_stretches(texts, length)
-                short = key >> np.uint64(32)
-                shared = [np.frombuffer(b"".join(a), np.uint32).astype(np.uint64) for a in part["anchors"]]
-                # Text number and anchor together, so that one search serves the whole part.
-                wanted = np.concatenate([s | np.uint64(i << 32) for i, s in enumerate(shared)])
-                hit = np.isin(short | (text.astype(np.uint64) << np.uint64(32)), wanted)
-                text, first, count, key = text[hit], first[hit], count[hit], key[hit]
-                pieces = [texts[t][s : s + n + length - 1] for t, s, n in zip(text.tolist(), first.tolist(), count.tolist())]
-                doc = [docs[t] for t in text.tolist()]
-                earliest: dict[bytes, int] = {}
-                for piece, d in zip(pieces, doc):
-                    if earliest.get(piece, d) >= d:
-                        earliest[piece] = d
-                yield pd.DataFrame(
-                    {
-                        "group": ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int32),
-                        "row": [rows[t] for t in text.tolist()],
-                        "doc": doc,
-                        "start": first,
-                        "count": count,
-                        "stretch": [None if earliest[p] < d else p for p, d in zip(pieces, doc)],
-                    }
-                )
-
-    return suspects.mapInPandas(cut, "group int, row long, doc long, start long, count long, stretch binary")
+    def cut(docs: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(docs) and len(shared):
+            unpack = zstandard.ZstdDecompressor().decompress
+            docs = docs.drop_duplicates("row").sort_values("row", ignore_index=True)
+            rows, ids = docs["row"].to_numpy(), docs["doc"].to_numpy()
+            texts = [unpack(t) for t in docs["packed"]]
+            text, first, count, key = anchored_stretches(texts, length)
+            # Text number and anchor together, so that one search serves all texts.
+            owner = np.searchsorted(rows, np.frombuffer(b"".join(shared["rows"]), np.int64)).astype(np.uint64)
+            wanted = np.frombuffer(b"".join(shared["anchors"]), np.uint32) | (owner << np.uint64(32))
+            hit = np.isin((key >> np.uint64(32)) | (text.astype(np.uint64) << np.uint64(32)), wanted)
+            text, first, count, key = text[hit], first[hit], count[hit], key[hit]
+            pieces = [texts[t][s : s + n + length - 1] for t, s, n in zip(text.tolist(), first.tolist(), count.tolist())]
+            settled = _repeated_already(pieces, ids[text])
+            done = np.flatnonzero(settled)
+            if len(done):
+                # Stretches that follow each other in a text make one span.
+                t, s, e = text[done], first[done], first[done] + count[done]
+                new = np.append(True, (t[1:] != t[:-1]) | (s[1:] != e[:-1]))
+                begin = np.flatnonzero(new)
+                end = np.append(begin[1:], len(t)) - 1
+                out.append((int(rows[0] % groups), rows[t[begin]].tobytes(), None, s[begin].tobytes(), (e[end] - s[begin]).tobytes(), None))
+            group = ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+            left = np.flatnonzero(~settled)
+            left = left[np.argsort(group[left], kind="stable")]
+            compress = zstandard.ZstdCompressor(level=1).compress
+            edges = np.flatnonzero(np.diff(group[left], prepend=-1))
+            for a, b in zip(edges, np.append(edges[1:], len(left))):
+                at = left[a:b]
+                joined = compress(b"".join([pieces[i] for i in at.tolist()]))
+                out.append((int(group[at[0]]), rows[text[at]].tobytes(), ids[text[at]].tobytes(), first[at].tobytes(), count[at].tobytes(), joined))
+        return pd.DataFrame(out, columns=["group", "rows", "docs", "starts", "counts", "stretches"])
+
+    return (
+        suspects.groupBy("bucket")
+        .cogroup(anchors.groupBy("bucket"))
+        .applyInPandas(cut, "group long, rows binary, docs binary, starts binary, counts binary, stretches binary")
+    )
 
 
 class RunIndex:
@@ -256,22 +276,34 @@ class RunIndex:
             string, row, offset = string[more], row[more], offset[more] - 1
 
 
-def repeated_spans(stretches: pd.DataFrame, length: int) -> pd.DataFrame:
-    """``row, start, end`` of the bytes in ``stretches`` that windows of earlier documents cover."""
-    settled = stretches["stretch"].isna()
-    done = stretches[settled]
-    out = [pd.DataFrame({"row": done["row"], "start": done["start"], "end": done["start"] + done["count"] - 1 + length})]
-    open_ = stretches[~settled]
-    if len(open_):
-        docs = open_["doc"].to_numpy()
-        index = RunIndex(open_["stretch"].tolist(), docs, length)
-        matched = np.zeros((len(open_), int(index.counts.max()) + 2), bool)
+def repeated_spans(packed: pd.DataFrame, length: int) -> pd.DataFrame:
+    """``row, start, end`` of the bytes that windows of earlier documents cover, for one group."""
+
+    def column(rows: pd.DataFrame, name: str) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[name]), np.int64)
+
+    def spans(row: np.ndarray, start: np.ndarray, windows: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"row": row, "start": start, "end": start + windows - 1 + length})
+
+    finished = packed["stretches"].isna()
+    done, rest = packed[finished], packed[~finished]
+    out = [spans(column(done, "rows"), column(done, "starts"), column(done, "counts"))]
+    if len(rest):
+        row, doc, start, count = (column(rest, name) for name in ("rows", "docs", "starts", "counts"))
+        joined = b"".join(map(zstandard.ZstdDecompressor().decompress, rest["stretches"]))
+        ends = np.cumsum(count + length - 1).tolist()
+        stretches = [joined[a:b] for a, b in zip([0, *ends], ends)]
+        settled = _repeated_already(stretches, doc)
+        out.append(spans(row[settled], start[settled], count[settled]))
+        left = np.flatnonzero(~settled)
+        row, doc, start = row[left], doc[left], start[left]
+        index = RunIndex([stretches[i] for i in left.tolist()], doc, length)
+        matched = np.zeros((len(left), int(index.counts.max()) + 2), bool)
         for string, offset, earliest in index.stream():
-            matched[string, offset + 1] = earliest < docs[string]
+            matched[string, offset + 1] = earliest < doc[string]
         string, edge = np.nonzero(matched[:, 1:] != matched[:, :-1])
         string, first, last = string[::2], edge[::2], edge[1::2]
-        start = open_["start"].to_numpy()[string]
-        out.append(pd.DataFrame({"row": open_["row"].to_numpy()[string], "start": start + first, "end": start + last - 1 + length}))
+        out.append(spans(row[string], start[string] + first, last - first))
     return pd.concat(out)
 
 
@@ -313,10 +345,11 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = 1 + int(total * 2 / (length - ANCHOR_BYTES + 2) / ANCHORS_PER_GROUP)
+    buckets = 1 + total // _BUCKET_BYTES
     long_enough = texts.filter(F.octet_length("text") >= length)
-    anchors = _shared_anchors(long_enough, length, groups).groupBy("row").agg(F.collect_list("anchors").alias("anchors"))
-    suspects = long_enough.select("row", "doc", _packed(F.col("text")).alias("packed")).join(anchors, "row")
-    stretches = _suspect_stretches(suspects, length, groups * 4)
+    anchors = _shared_anchors(long_enough, length, groups, buckets)
+    suspects = long_enough.select(F.pmod("row", F.lit(buckets)).alias("bucket"), "row", "doc", _packed(F.col("text")).alias("packed"))
+    stretches = _suspect_stretches(suspects, anchors, length, groups * 2)
     spans = stretches.groupBy("group").applyInPandas(lambda rows: repeated_spans(rows, length), "row long, start long, end long")
     spans = materialize(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     return texts.select("id", "row", _packed(F.col("text")).alias("packed")).join(spans, "row", "left").select(F.col("id").alias(id_col), "row", "packed", "spans")
