@@ -21,9 +21,9 @@ def _state(pairs: DataFrame) -> tuple:
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """``node, component`` for every node that has a link to another one.
+    """``node, component`` for every node that can reach a smaller one.
 
-    ``component`` is the smallest node reachable, the node itself included. Links may be
+    ``component`` is the smallest node reachable. Links may be
     repeated, in either direction or from a node to itself; those with a null end are ignored.
     """
     ends = links.filter(F.col(left) != F.col(right))

@@ -147,6 +147,8 @@ def train_language_model(
         yield pd.DataFrame({"about": [json.dumps(model)], "weights": [packed]})
 
     row = sample.repartition(1).mapInPandas(fit, "about string, weights binary").first()
+    if row is None:  # Spark runs no task for a table that it knows to be empty
+        return LanguageModel([], np.zeros((BUCKETS, 0)), 1.0, idf)
     about = json.loads(row["about"])
     weights = np.frombuffer(zlib.decompress(bytes(row["weights"])), np.float32).reshape(BUCKETS, len(about["classes"]))
     return LanguageModel(about["classes"], weights, about["temperature"], idf)

@@ -195,7 +195,9 @@ def train_quality_model(
         rows = pd.concat([pd.DataFrame({id_col: [], "_text": [], "_label": []}), *batches]).sort_values([id_col, "_text"])
         yield pd.DataFrame({"model": [json.dumps(fit_line_chain(rows["_text"].tolist(), rows["_label"].to_numpy(float)))]})
 
-    return json.loads(sample.repartition(1).mapInPandas(fit, "model string").first()["model"])
+    row = sample.repartition(1).mapInPandas(fit, "model string").first()
+    # Spark runs no task for a table that it knows to be empty.
+    return json.loads(row["model"]) if row else fit_line_chain([], np.zeros(0))
 
 
 def score_quality(docs: DataFrame, model: dict, text_col: str = "text", score_col: str = "score") -> DataFrame:
