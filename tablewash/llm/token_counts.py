@@ -1,18 +1,17 @@
 """Token counts of whole texts without tokenising every word again.
 
-A byte-level BPE tokenizer first splits a text into pre-tokens and encodes each by itself, so
-the token count of a text is the sum of its pre-tokens' lengths in tokens. Lengths come from
-two tiers on the map side: a broadcast table of the corpus's most frequent pre-tokens, and
-behind it a cache in each Python worker that the tokenizer fills on a miss. No pre-token is
-ever shuffled.
+A byte-level BPE tokenizer never joins a word with the space-led word after it, so the token
+count of a text is the sum of its words' lengths in tokens. Lengths come from two tiers on the
+map side: a broadcast table of the corpus's most frequent words, and behind it a cache in each
+Python worker that the tokenizer fills on a miss. No word is ever shuffled.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,67 +19,98 @@ from tokenizers import Tokenizer
 from tablewash.llm.common import tokenizer_path
 from tablewash.sources import read_table
 
-# The split pattern of the byte-level BPE vocabulary, as its tokenizer file implies it.
-PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Separators that the two regular-expression engines class differently; such texts, and those
-# with special tokens, go to the tokenizer whole.
-_PECULIAR = regex.compile(r"[\x1c-\x1f\x85]|<\|")
+FREQUENT_WORDS = 10_000
+TRACKED_WORDS = 50_000
+CACHED_WORDS = 300_000
+# Longer words are encoded each time, so that the cache's memory is bounded.
+LONGEST_CACHED_WORD = 64
+# Sketches are merged in steps, so that no task reads those of all others.
+_SKETCH_GROUPS = (4096, 64)
+# The only spaces at which a text may be cut if white space stands in rows.
+_WORD_BREAK = re.compile(r" (?=\S)")
+_SPECIAL = "<|"
 
-FREQUENT_PIECES = 20_000
-TRACKED_PIECES = 200_000
-CACHED_PIECES = 500_000
 
+class _Lengths(dict):
+    """Lengths by word; words that it lacks count as 0 and are noted down."""
 
-class PieceLengths:
-    """Lengths in tokens of pre-tokens: a fixed frequent tier and a bounded cache behind it."""
+    def __init__(self, lengths: dict[str, int]):
+        super().__init__(lengths)
+        self.missed: list[str] = []
 
-    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], max_cached: int = CACHED_PIECES):
-        self._tokenizer = tokenizer
-        self._frequent = frequent
-        self._max = max_cached + len(frequent)
-        self._known = dict(frequent)
-        self._split = regex.compile(PRE_TOKEN).findall
+    def __missing__(self, word: str) -> int:
+        self.missed.append(word)
+        return 0
+
+
+def _in_a_row(word: str) -> bool:
+    """Whether the space before the word is one of several white-space characters in a row."""
+    return not word or word[0].isspace()
 
-    def _learn(self, pieces: list[str]) -> None:
-        if len(self._known) + len(pieces) > self._max:
-            self._known = dict(self._frequent)
-        encoded = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        self._known.update(zip(pieces, map(len, encoded)))
+
+class WordLengths:
+    """Lengths in tokens of words with the space before them: a fixed tier and a bounded cache."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], max_cached: int = CACHED_WORDS):
+        self._tokenizer = tokenizer
+        self._frequent = {w: n for w, n in frequent.items() if not _in_a_row(w)}
+        self._max = max_cached + len(self._frequent)
+        self._known = _Lengths(self._frequent)
+
+    def _sum(self, words: list[str]) -> int | None:
+        """Tokens of the words, each by itself; None if white space makes some depend on others."""
+        total = sum(map(self._known.__getitem__, words))
+        if missed := self._known.missed:
+            self._known.missed = []
+            distinct = list(set(missed))
+            if any(map(_in_a_row, distinct)):
+                return None
+            encoded = self._tokenizer.encode_batch_fast([f" {w}" for w in distinct], add_special_tokens=False)
+            lengths = dict(zip(distinct, map(len, encoded)))
+            total += sum(map(lengths.__getitem__, missed))
+            if len(self._known) + len(lengths) > self._max:
+                self._known = _Lengths(self._frequent)
+            if len(lengths) <= self._max:
+                self._known.update((w, n) for w, n in lengths.items() if len(w) <= LONGEST_CACHED_WORD)
+        return total
 
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if _PECULIAR.search(text):
+        if _SPECIAL in text:
             return len(self._tokenizer.encode(text, add_special_tokens=False))
-        pieces = self._split(text)
-        distinct = set(pieces)
-        if missing := distinct.difference(self._known):
-            self._learn(list(missing))
-            if not distinct <= self._known.keys():  # the cache was emptied to make room
-                self._learn(list(distinct.difference(self._known)))
-        return sum(map(self._known.__getitem__, pieces))
+        first, *words = text.split(" ")
+        total = self._sum(words)
+        if total is None:
+            first, *words = _WORD_BREAK.split(text)
+            total = self._sum(words)
+        return total + len(self._tokenizer.encode(first, add_special_tokens=False))
 
 
-def frequent_pieces(texts: DataFrame, text_col: str, k: int = FREQUENT_PIECES) -> list[str]:
-    """The about ``k`` most frequent pre-tokens of all texts, from a mergeable sketch.
+def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) -> list[str]:
+    """The at most ``k`` most frequent words of all texts, from a mergeable sketch.
 
-    Each task keeps a summary of at most ``TRACKED_PIECES`` pre-tokens and only the summaries
-    meet, so the cost on the driver doesn't depend on the corpus.
+    Each task keeps a summary of at most ``TRACKED_WORDS`` words and only the summaries meet, so
+    the cost on the driver doesn't depend on the corpus.
     """
-    pieces = texts.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(PRE_TOKEN), F.lit(0))).alias("piece"))
-    top = pieces.agg(F.expr(f"approx_top_k(piece, {k}, {TRACKED_PIECES})").alias("top")).first()["top"]
-    return [row["item"] for row in top or [] if row["item"]]
+    words = texts.select(F.explode(F.split(text_col, " ")).alias("word"), F.spark_partition_id().alias("part"))
+    sketches = words.groupBy(F.col("part") % _SKETCH_GROUPS[0]).agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch")
+    sketches = sketches.toDF("part", "sketch").groupBy(F.col("part") % _SKETCH_GROUPS[1]).agg(merged)
+    # Grouping by a constant gives no row, instead of an unusable sketch, for an empty table.
+    row = sketches.groupBy(F.lit(0)).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first()
+    return [found["item"] for found in row["top"] if found["item"]] if row else []
 
 
 def token_count(spark: SparkSession, text: Column, frequent: list[str], tokenizer_file: str | None = None) -> Column:
     """Token count of ``text`` under a byte-level BPE tokenizer file; null and empty texts have 0."""
     tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json"))
-    encoded = tokenizer.encode_batch_fast(frequent, add_special_tokens=False)
-    table = spark.sparkContext.broadcast({p: len(e) for p, e in zip(frequent, encoded)})
+    encoded = tokenizer.encode_batch_fast([f" {w}" for w in frequent], add_special_tokens=False)
+    table = spark.sparkContext.broadcast(dict(zip(frequent, map(len, encoded))))  # at most FREQUENT_WORDS entries
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = PieceLengths(Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json")), table.value)
+        lengths = WordLengths(Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json")), table.value)
         for texts in batches:
             yield pd.Series([lengths.count(t) for t in texts], dtype="int64")
 
@@ -97,7 +127,7 @@ def count_tokens(
     token's string inside a text counts as that one token, as the tokenizer has it.
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    frequent = frequent_pieces(texts, "_text")
+    frequent = frequent_words(texts, "_text")
     n_tokens = token_count(docs.sparkSession, F.col("_text"), frequent, tokenizer_file)
     counted = texts.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
