@@ -98,7 +98,7 @@ def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) ->
     merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch")
     sketches = sketches.toDF("part", "sketch").groupBy(F.col("part") % _SKETCH_GROUPS[1]).agg(merged)
     # Grouping by a constant gives no row, instead of an unusable sketch, for an empty table.
-    row = sketches.groupBy(F.lit(0)).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first()
+    row = sketches.groupBy(F.lit("all")).agg(merged).select(F.expr(f"approx_top_k_estimate(sketch, {k})").alias("top")).first()
     return [found["item"] for found in row["top"] if found["item"]] if row else []
 
 
