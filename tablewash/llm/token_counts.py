@@ -8,17 +8,22 @@ Python worker that the tokenizer fills on a miss. No word is ever shuffled.
 
 from __future__ import annotations
 
+import base64
 import re
 from collections.abc import Iterator
 
 import pandas as pd
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablewash.llm.common import tokenizer_path
 from tablewash.sources import read_table
 
+# How the byte-level BPE vocabulary splits a text before it merges bytes, and its one special token.
+PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END_OF_TEXT = "<|endoftext|>"
+
 FREQUENT_WORDS = 10_000
 TRACKED_WORDS = 50_000
 CACHED_WORDS = 300_000
@@ -28,7 +33,13 @@ LONGEST_CACHED_WORD = 64
 _SKETCH_GROUPS = (4096, 64)
 # The only spaces at which a text may be cut if white space stands in rows.
 _WORD_BREAK = re.compile(r" (?=\S)")
-_SPECIAL = "<|"
+
+
+def read_encoding(ranks_file: str | None = None) -> tiktoken.Encoding:
+    """The tokenizer whose merge ranks stand in a file, one base64 token and rank a line."""
+    with open(tokenizer_path(ranks_file, "byte_bpe_50k.tiktoken"), "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("byte-bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 class _Lengths(dict):
@@ -51,8 +62,8 @@ def _in_a_row(word: str) -> bool:
 class WordLengths:
     """Lengths in tokens of words with the space before them: a fixed tier and a bounded cache."""
 
-    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int], max_cached: int = CACHED_WORDS):
-        self._tokenizer = tokenizer
+    def __init__(self, encoding: tiktoken.Encoding, frequent: dict[str, int], max_cached: int = CACHED_WORDS):
+        self._encoding = encoding
         self._frequent = {w: n for w, n in frequent.items() if not _in_a_row(w)}
         self._max = max_cached + len(self._frequent)
         self._known = _Lengths(self._frequent)
@@ -62,11 +73,10 @@ class WordLengths:
         total = sum(map(self._known.__getitem__, words))
         if missed := self._known.missed:
             self._known.missed = []
-            distinct = list(set(missed))
+            distinct = set(missed)
             if any(map(_in_a_row, distinct)):
                 return None
-            encoded = self._tokenizer.encode_batch_fast([f" {w}" for w in distinct], add_special_tokens=False)
-            lengths = dict(zip(distinct, map(len, encoded)))
+            lengths = {w: len(self._encoding.encode_ordinary(f" {w}")) for w in distinct}
             total += sum(map(lengths.__getitem__, missed))
             if len(self._known) + len(lengths) > self._max:
                 self._known = _Lengths(self._frequent)
@@ -77,14 +87,14 @@ class WordLengths:
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if _SPECIAL in text:
-            return len(self._tokenizer.encode(text, add_special_tokens=False))
+        if END_OF_TEXT in text:
+            return len(self._encoding.encode(text, allowed_special="all"))
         first, *words = text.split(" ")
         total = self._sum(words)
         if total is None:
             first, *words = _WORD_BREAK.split(text)
             total = self._sum(words)
-        return total + len(self._tokenizer.encode(first, add_special_tokens=False))
+        return total + len(self._encoding.encode_ordinary(first))
 
 
 def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) -> list[str]:
@@ -102,15 +112,15 @@ def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) ->
     return [found["item"] for found in row["top"] if found["item"]] if row else []
 
 
-def token_count(spark: SparkSession, text: Column, frequent: list[str], tokenizer_file: str | None = None) -> Column:
-    """Token count of ``text`` under a byte-level BPE tokenizer file; null and empty texts have 0."""
-    tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json"))
-    encoded = tokenizer.encode_batch_fast([f" {w}" for w in frequent], add_special_tokens=False)
-    table = spark.sparkContext.broadcast(dict(zip(frequent, map(len, encoded))))  # at most FREQUENT_WORDS entries
+def token_count(spark: SparkSession, text: Column, frequent: list[str], ranks_file: str | None = None) -> Column:
+    """Token count of ``text`` under a byte-level BPE vocabulary; null and empty texts have 0."""
+    encoding = read_encoding(ranks_file)
+    # At most FREQUENT_WORDS entries.
+    table = spark.sparkContext.broadcast({w: len(encoding.encode_ordinary(f" {w}")) for w in frequent})
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = WordLengths(Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json")), table.value)
+        lengths = WordLengths(read_encoding(ranks_file), table.value)
         for texts in batches:
             yield pd.Series([lengths.count(t) for t in texts], dtype="int64")
 
@@ -118,7 +128,7 @@ def token_count(spark: SparkSession, text: Column, frequent: list[str], tokenize
 
 
 def count_tokens(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024, tokenizer_file: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024, ranks_file: str | None = None
 ) -> DataFrame:
     """``id_col, n_bytes, n_tokens, over_limit`` of every row, repeated rows included.
 
@@ -128,7 +138,7 @@ def count_tokens(
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     frequent = frequent_words(texts, "_text")
-    n_tokens = token_count(docs.sparkSession, F.col("_text"), frequent, tokenizer_file)
+    n_tokens = token_count(docs.sparkSession, F.col("_text"), frequent, ranks_file)
     counted = texts.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
