@@ -12,10 +12,12 @@ from __future__ import annotations
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -31,7 +33,33 @@ SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 48
 BM25_K1, BM25_B = 1.2, 0.75
 CACHED_WORDS = 500_000
-_PECULIAR = regex.compile(r"[\x1c-\x1f\x85Σ]|<\|")
+LONGEST_CACHED_WORD = 64
+# How the vocabulary splits words further, and how it spells the end of a part.
+_PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\r")
+# Stands between words that are encoded together; no word holds it.
+_BETWEEN_WORDS = "\r"
+_WORD_END = "</w>"
+# Texts with one of these go to the tokenizer whole: separators that Python sees otherwise, a
+# letter whose lower case depends on its neighbours, and the start of a special token.
+_PECULIAR = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85", "Σ", "<|")
+
+
+def _word_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's merges for single words, each of which must end in a line break.
+
+    The vocabulary spells bytes as letters and marks the end of a word; here the line break is
+    that mark, which no word holds.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(plain))
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = tokenizer.get_added_tokens_decoder()
+    ranks = {}
+    for token, rank in tokenizer.get_vocab().items():
+        if rank not in special:
+            spelt = token.removesuffix(_WORD_END)
+            ranks[bytes(map(byte_of.__getitem__, spelt)) + b"\n" * (spelt != token)] = rank
+    return tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
 
 
 class WordIds:
@@ -43,26 +71,41 @@ class WordIds:
 
     def __init__(self, tokenizer: Tokenizer, max_cached: int = CACHED_WORDS):
         self._tokenizer, self._max = tokenizer, max_cached
-        self._known: dict[str, bytes] = {}
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self._known: dict[str, bytes] = {}
+        self._encode_parts = _word_encoding(tokenizer).encode_ordinary
+        self._between = self._encode_parts(_BETWEEN_WORDS + "\n")[0]
 
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of each word, from one pass over all of them."""
+        parts = _PARTS.findall(f" {_BETWEEN_WORDS} ".join([*words, ""]))
+        ids = np.array(self._encode_parts("\n".join([*parts, ""])), self.dtype)
+        ends = np.flatnonzero(ids == self._between)
+        packed, size = ids.tobytes(), self.dtype.itemsize
+        return {w: packed[a:b] for w, a, b in zip(words, [0, *((ends + 1) * size).tolist()], (ends * size).tolist())}
 
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _PECULIAR.search(text):
-            return self._pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        if any(mark in text for mark in _PECULIAR):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
         words = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
-        distinct = set(words)
-        if missing := distinct.difference(self._known):
-            if len(self._known) + len(missing) > self._max:
-                self._known, missing = {}, distinct
-            missing = list(missing)
-            encoded = self._tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-            self._known.update((word, self._pack(e.ids)) for word, e in zip(missing, encoded))
-        return b"".join(map(self._known.__getitem__, words))
+        found = list(map(self._known.get, words))
+        if missed := [i for i, ids in enumerate(found) if ids is None]:
+            new = self._encode_words(list({words[i] for i in missed}))
+            for i in missed:
+                found[i] = new[words[i]]
+            if len(self._known) + len(new) > self._max:
+                self._known = {}
+            if len(new) <= self._max:
+                self._known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_CACHED_WORD)
+        return b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def _worker_word_ids(tokenizer_file: str) -> WordIds:
+    """One encoder for all tasks of a Python worker, so that its cache stays warm."""
+    return WordIds(Tokenizer.from_file(tokenizer_file))
 
 
 def token_ids(text: Column, tokenizer_file: str | None = None, end_id: int = END_ID) -> Column:
@@ -70,7 +113,7 @@ def token_ids(text: Column, tokenizer_file: str | None = None, end_id: int = END
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = WordIds(Tokenizer.from_file(tokenizer_path(tokenizer_file, "word_bpe_49k.json")))
+        words = _worker_word_ids(tokenizer_path(tokenizer_file, "word_bpe_49k.json"))
         end = np.array([end_id], words.dtype).tobytes()
         for texts in batches:
             yield pd.Series([words.encode(t) + end for t in texts], dtype=object)
