@@ -65,12 +65,11 @@ def _fold_translation() -> tuple[str, str]:
             base, marks = parts[0], parts[1:]
             if (
                 len(parts) > 1
-                and base.isascii()
-                and base.isalpha()
+                and (base.isascii() and base.isalpha() or base in FOLD_SINGLE or base in FOLD_EXPANSIONS)
                 and all(unicodedata.combining(m) for m in marks)
             ):
                 src.append(ch)
-                dst.append(base)
+                dst.append(FOLD_SINGLE.get(base, base))  # a base such as "æ" is expanded later
     for ch, rep in FOLD_SINGLE.items():
         src.append(ch)
         dst.append(rep)
@@ -81,7 +80,7 @@ def _fold_translation() -> tuple[str, str]:
 def fold_table() -> dict[str, str]:
     """The full character fold as a Python mapping (used by tests and the SQL reference)."""
     src, dst = _fold_translation()
-    table = {s: (dst[i] if i < len(dst) else "") for i, s in enumerate(src)}
+    table = {s: (FOLD_EXPANSIONS.get(dst[i], dst[i]) if i < len(dst) else "") for i, s in enumerate(src)}
     table.update(FOLD_EXPANSIONS)
     return table
 

@@ -100,7 +100,7 @@ def quarantined_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame
 def late_catalog_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that landed after the day they belong to, with how many days late."""
     files = deliveries(spark, data_dir).select("file_id", "file_name", "batch_date", "received_at")
-    late = files.withColumn("days_late", F.datediff(F.to_date("received_at"), F.col("batch_date")))
+    late = files.withColumn("days_late", F.datediff(F.to_date(F.to_utc_timestamp("received_at", F.current_timezone())), F.col("batch_date")))
     return late.filter(F.col("days_late") > 0)
 
 

@@ -66,8 +66,8 @@ def read_csv_folder(
     if schema is not None:
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
-    return raw.select(*[_null_token_to_null(F.col(c)).alias(c) for c in raw.columns])
+    return raw.select(*[_null_token_to_null(F.col(c), null_tokens).alias(c) for c in raw.columns])
 
 
-def _null_token_to_null(c: Column) -> Column:
-    return F.when(~c.isin(*NULL_TOKENS), c)
+def _null_token_to_null(c: Column, null_tokens: Sequence[str]) -> Column:
+    return F.when(~c.isin(*null_tokens), c)

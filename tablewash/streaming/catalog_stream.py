@@ -10,10 +10,9 @@ landing folder, in ``received_at`` order. Three restartable streams consume them
 * ``batch_date_counts_stream`` - deliveries and well-formed records per batch date, late
   files included, rewritten as a small table on every trigger.
 
-Every stream first drops copies of a delivery logged twice under one ``file_id``. The copies
-carry the same ``received_at``, so the deduplication state is bounded by an event-time
-watermark on ``received_at``; deliveries land in that order, so no delivery is ever late
-for it, while a delivery that lands long after its ``batch_date`` still counts.
+Every stream first drops copies of a delivery logged twice under one ``file_id``. Its state is
+one id per delivery, without a time limit: files may be copied or filled in later in any order,
+and none of their deliveries may be lost.
 
 Each stream keeps its progress in a checkpoint folder, so a stopped stream resumes where
 it stopped: no delivery is lost or parsed twice.
@@ -43,7 +42,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DELIVERY_SCHEMA = "file_id bigint, file_name string, batch_date date, received_at timestamp, body string"
 MOVIE_KEY = ("movie_title", "original_release_date", "directors")
-DEFAULT_COPY_DELAY = "7 days"
 
 
 def delivery_stream(
@@ -61,9 +59,9 @@ def delivery_stream(
     return reader.parquet(path)
 
 
-def unique_deliveries(stream: DataFrame, copy_delay: str = DEFAULT_COPY_DELAY) -> DataFrame:
-    """Drop copies of a delivery logged twice (same ``file_id``), with bounded state."""
-    return stream.withWatermark("received_at", copy_delay).dropDuplicatesWithinWatermark(["file_id"])
+def unique_deliveries(stream: DataFrame) -> DataFrame:
+    """Drop copies of a delivery logged twice (same ``file_id``), however far apart they land."""
+    return stream.dropDuplicates(["file_id"])
 
 
 def _start(df_writer, trigger: dict):
@@ -78,7 +76,6 @@ def ingest_stream(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    copy_delay: str = DEFAULT_COPY_DELAY,
 ) -> StreamingQuery:
     """Append every delivery's records to ``table_path``, partitioned by ``well_formed``.
 
@@ -86,7 +83,7 @@ def ingest_stream(
     ``well_formed=false`` rows are the quarantine (field count and raw record). The file
     sink commits each micro-batch atomically through its metadata log.
     """
-    records = parse_delivery_records(unique_deliveries(stream, copy_delay), keep=("file_id",))
+    records = parse_delivery_records(unique_deliveries(stream), keep=("file_id",))
     n_cols = len(CATALOG_COLUMNS)
     ok = F.col("n_fields") == F.lit(n_cols)
     out = records.select(
@@ -155,7 +152,6 @@ def first_records_stream(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    copy_delay: str = DEFAULT_COPY_DELAY,
 ) -> StreamingQuery:
     """Append the first record of every movie key seen so far to ``table_path``.
 
@@ -164,7 +160,7 @@ def first_records_stream(
     ``record_no``) wins, and deliveries land in that order, so the first record overall
     is the one kept.
     """
-    records = parse_delivery_records(unique_deliveries(stream, copy_delay), keep=("file_id", "received_at"))
+    records = parse_delivery_records(unique_deliveries(stream), keep=("file_id", "received_at"))
     typed = typed_catalog_records(records, keep=("file_id", "received_at", "record_no")).select(
         "file_id", "received_at", "record_no", *MOVIE_KEY
     )
@@ -188,7 +184,6 @@ def batch_date_counts_stream(
     table_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    copy_delay: str = DEFAULT_COPY_DELAY,
 ) -> StreamingQuery:
     """Deliveries and well-formed records per batch date, updated as files land.
 
@@ -197,7 +192,7 @@ def batch_date_counts_stream(
     is written under ``epoch=<batch id>`` on every trigger; a replayed trigger rewrites its
     own folder, so counts are never doubled. ``read_latest_counts`` reads the newest.
     """
-    per_file = unique_deliveries(stream, copy_delay).select(
+    per_file = unique_deliveries(stream).select(
         "batch_date", well_formed_record_count(F.col("body")).alias("records")
     )
     counts = per_file.groupBy("batch_date").agg(
@@ -205,7 +200,7 @@ def batch_date_counts_stream(
     )
 
     def write_epoch(batch: DataFrame, epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
+        batch.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -225,7 +220,8 @@ def read_latest_counts(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def _catalog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery_stream(spark, data_dir, glob="catalog_files.parquet")
+    # As a pattern, the path names the table whether it is one file or a folder of part files.
+    return delivery_stream(spark, f"{data_dir}/catalog_files.parque[t]")
 
 
 def stream_catalog_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

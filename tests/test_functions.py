@@ -97,3 +97,11 @@ def test_numeric_summary_of_empty_and_constant(spark, approx):
     rows = {r["column_name"]: r for r in profile.numeric_summary(df, ["a", "b"], approx=approx).collect()}
     assert rows["a"]["count"] == 0 and rows["a"]["mean"] is None and rows["a"]["p50"] is None
     assert rows["b"]["p25"] == 3.0 and rows["b"]["stddev"] == 0.0
+
+
+def test_fold_reaches_letters_with_two_marks(spark):
+    from pyspark.sql import functions as F
+
+    from tablewash.functions.text import fold_ascii
+
+    assert spark.range(1).select(fold_ascii(F.lit("ǿ ǽ ǣ ø Æ"))).first()[0].lower() == "o ae ae o ae"

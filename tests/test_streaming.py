@@ -64,3 +64,19 @@ def test_batch_date_counts_resume(spark):
     for r in good:
         expected[r["batch_date"]] = (expected[r["batch_date"]][0], r["count"])
     assert got == expected
+
+
+def test_streams_take_a_folder_and_deliveries_in_reverse(spark):
+    table = pq.read_table(os.path.join(data_dir("sf0.001"), "catalog_files.parquet")).sort_by([("received_at", "descending")])
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    landing = os.path.join(work, "catalog_files.parquet")
+    os.makedirs(landing)
+    step = -(-table.num_rows // 4)
+    for i in range(4):
+        pq.write_table(table.slice(i * step, step), os.path.join(landing, f"part-{i}.parquet"))
+        os.utime(os.path.join(landing, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = cs.delivery_stream(spark, f"{work}/catalog_files.parque[t]", max_files_per_trigger=1)
+    cs.ingest_stream(stream, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    expected = deliveries.catalog_csv_ingest(spark, data_dir("sf0.001")).count()
+    assert cs.read_ingest_table(spark, f"{work}/out").count() == expected
+    assert cs.stream_catalog_file_ingest(spark, work).count() == expected
