@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.operators import relational
-from tablewash.session import scratch_path
+from tablewash.session import materialize, scratch_path
 from tablewash.sources.deliveries import (
     CATALOG_COLUMNS,
     catalog_values,
@@ -26,8 +26,16 @@ LANDING_ORDER = ("received_at", "file_id", "record_no")
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per delivery: copies logged twice under a ``file_id`` are dropped."""
-    return read_table(spark, data_dir, "catalog_files").dropDuplicates(["file_id"])
+    """One row per delivery: copies logged twice under a ``file_id`` are dropped.
+
+    Repeated ids are found from the id column alone and written down, so Spark knows how few
+    they are; only the bodies of those deliveries are shuffled.
+    """
+    logged = read_table(spark, data_dir, "catalog_files")
+    repeated = materialize(logged.groupBy("file_id").count().filter("count > 1").select(F.col("file_id").alias("_repeated")), "repeated_ids")
+    same = F.col("file_id").eqNullSafe(F.col("_repeated"))
+    once = logged.join(repeated, same, "left_anti")
+    return once.unionByName(logged.join(repeated, same, "left_semi").dropDuplicates(["file_id"]))
 
 
 def delivery_records(files: DataFrame, keep=("file_id",)) -> DataFrame:
@@ -48,7 +56,7 @@ def write_ingested(records: DataFrame, path: str, keep=("file_id", "record_no"))
         *keep,
         *catalog_values(),
         "n_fields",
-        F.when(~well_formed, F.array_join("fields", ",")).alias("raw_record"),
+        F.when(~well_formed, F.col("record")).alias("raw_record"),
         well_formed.alias("well_formed"),
     )
     out.write.mode("errorifexists").partitionBy("well_formed").parquet(path)

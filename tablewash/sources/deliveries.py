@@ -5,11 +5,11 @@ entirely in the JVM with built-in regex functions, one body per task row, so it
 the number of deliveries and needs no Python:
 
 1. a leading byte-order mark is dropped;
-2. ``regexp_extract_all`` cuts the body into records - a record is a run of quoted sections
-   (which may hold commas, doubled quotes and line breaks) and unquoted text up to an LF or
-   CRLF line end; blank lines are skipped;
-3. the first record is the header; the others are exploded with their 1-based ``record_no``;
-4. each record is cut into fields with a second pattern, and quoted fields are unquoted;
+2. ``regexp_extract_all`` cuts the body into records - fields joined by commas, up to an LF or
+   CRLF line end; blank lines are skipped. Only a quote that opens a field is a quote: it may
+   then hold commas, doubled quotes and line breaks. Inside other text it is a plain character;
+3. each record is cut into fields with a second pattern, and quoted fields are unquoted;
+4. the first record is the header; the others are exploded with their 1-based ``record_no``;
 5. fields are matched to columns by the header's names, so files may order columns freely;
 6. records whose field count differs from the header's column count are set aside.
 
@@ -57,22 +57,38 @@ NULL_TOKENS: tuple[str, ...] = (
     "<NA>", "#NA", "#N/A", "#N/A N/A",
 )
 
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
-# One record: quoted sections and unquoted text, up to (not including) a line end.
-RECORD_PATTERN = rf'(?:{_QUOTED}|[^"\r\n]++)++'
+# A quoted section from an opening quote to its closing one, or to the end of an unclosed file.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
+_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
+# One record, up to (not including) a line end.
+RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 # One field, preceded by the comma that a leading comma on the record guarantees.
-FIELD_PATTERN = rf",({_QUOTED}|[^,]*+)"
+FIELD_PATTERN = rf",({_FIELD})"
+# The quoted section of a field and the text after it, which belongs to the value too.
+_SECTIONS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    inner = F.replace(F.regexp_extract(field, _SECTIONS, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, _SECTIONS, 2))).otherwise(field)
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def record_fields(record: Column) -> Column:
     """The unquoted fields of one CSV record, as ``array<string>``."""
-    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(_raw_fields(record), _unquote)
+
+
+def _body_records(body: Column) -> Column:
+    """The records of a CSV body as text, the header first."""
+    return F.regexp_extract_all(F.regexp_replace(body, "^\\x{feff}", ""), F.lit(RECORD_PATTERN), 0)
+
+
+def _data_records(records: Column) -> Column:
+    return F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
 
 
 def parse_delivery_records(
@@ -83,33 +99,29 @@ def parse_delivery_records(
     """One row per data record of every delivery.
 
     Returns the ``keep`` columns plus ``record_no`` (1-based, counting every data record),
-    ``header`` (the file's column names), ``fields`` (the record's unquoted values) and
-    ``n_fields``. Copies of a delivery logged twice must be removed by the caller first.
+    ``header`` (the file's column names), ``record`` (its text as delivered), ``fields`` (its
+    unquoted values) and ``n_fields``. Copies of a delivery logged twice must be removed by the
+    caller first.
     """
-    text = F.regexp_replace(F.col(body), "^\\x{feff}", "")
-    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
-    per_file = files.select(*keep, records.alias("_records")).select(
-        *keep,
-        record_fields(F.try_element_at("_records", F.lit(1))).alias("header"),
-        F.slice("_records", 2, F.greatest(F.size("_records") - 1, F.lit(0))).alias("_data"),
+    records = files.select(*keep, _body_records(F.col(body)).alias("_records"))
+    # Fields are cut before the explode, so that a filter on their number doesn't cut them again.
+    parsed = F.transform(_data_records(F.col("_records")), lambda r: F.struct(r.alias("record"), record_fields(r).alias("fields")))
+    exploded = records.select(
+        *keep, record_fields(F.try_element_at("_records", F.lit(1))).alias("header"), F.posexplode(parsed).alias("_pos", "_parsed")
     )
-    exploded = per_file.select(*keep, "header", F.posexplode("_data").alias("_pos", "_record"))
     return exploded.select(
         *keep,
         (F.col("_pos") + 1).cast("int").alias("record_no"),
         "header",
-        record_fields(F.col("_record")).alias("fields"),
-    ).withColumn("n_fields", F.size("fields"))
+        "_parsed.record",
+        "_parsed.fields",
+        F.size("_parsed.fields").alias("n_fields"),
+    )
 
 
 def well_formed_record_count(body: Column, expected_fields: int = len(CATALOG_COLUMNS)) -> Column:
     """Number of data records of a CSV body with exactly ``expected_fields`` fields."""
-    text = F.regexp_replace(body, "^\\x{feff}", "")
-    records = F.regexp_extract_all(text, F.lit(RECORD_PATTERN), 0)
-    data = F.slice(records, 2, F.greatest(F.size(records) - 1, F.lit(0)))
-    counts = F.transform(
-        data, lambda r: F.size(F.regexp_extract_all(F.concat(F.lit(","), r), F.lit(FIELD_PATTERN), 1))
-    )
+    counts = F.transform(_data_records(_body_records(body)), lambda r: F.size(_raw_fields(r)))
     return F.size(F.filter(counts, lambda n: n == F.lit(expected_fields)))
 
 
@@ -162,7 +174,7 @@ def malformed_records(
     keep: Sequence[str] = ("file_id", "record_no"),
     expected_fields: int = len(CATALOG_COLUMNS),
 ) -> DataFrame:
-    """Records set aside because their field count is not ``expected_fields``."""
+    """Records set aside because their field count is not ``expected_fields``, as delivered."""
     return records.filter(F.col("n_fields") != F.lit(expected_fields)).select(
-        *keep, "n_fields", F.array_join("fields", ",").alias("raw_record")
+        *keep, "n_fields", F.col("record").alias("raw_record")
     )

@@ -91,7 +91,7 @@ def ingest_stream(
         "record_no",
         *catalog_values(),
         "n_fields",
-        F.when(~ok, F.array_join("fields", ",")).alias("raw_record"),
+        F.when(~ok, F.col("record")).alias("raw_record"),
         ok.alias("well_formed"),
     )
     writer = (

@@ -93,3 +93,17 @@ def test_quoting_line_ends_and_tokens(spark):
     bad = malformed_records(records).collect()
     assert [(r["file_id"], r["record_no"], r["n_fields"]) for r in bad] == [(1, 2, 2)]
     assert records.filter(F.col("record_no") > 2).count() == 0
+
+
+def test_stray_quotes_match_standard_csv_reader(spark):
+    # Made-up records: quotes inside plain text, text after a closing quote, an unclosed quote.
+    lines = ['a,b,c', 'x,5" disc,z', '"q" tail,"say ""hi""",z', '"a"b"c,,', ',', 'x,"two\r\nlines",z', '', '"",y,"', 'open,"to, the\nend']
+    body = "\n".join(lines[:-2] + lines[-1:])
+    files = spark.createDataFrame([(1, body), (2, "\r\n".join(lines[:-1])), (3, ""), (4, None)], "file_id bigint, body string")
+    rows = parse_delivery_records(files).orderBy("file_id", "record_no").collect()
+    for file_id, text in ((1, body), (2, "\r\n".join(lines[:-1]))):
+        expected = [r for r in csv.reader(io.StringIO(text, newline="")) if r][1:]
+        assert [r["fields"] for r in rows if r["file_id"] == file_id] == expected
+    assert {r["file_id"] for r in rows} == {1, 2}
+    quarantined = [r["raw_record"] for r in malformed_records(parse_delivery_records(files), expected_fields=3).collect()]
+    assert "," in quarantined and 'open,"to, the\nend' in quarantined
