@@ -29,10 +29,10 @@ def prepare_categories(df: DataFrame, cols: Sequence[str], fill: str = "nr") ->
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Cast columns to the given types; a NaN becomes null so it cannot poison averages."""
+    """Cast columns to the given types; NaN and text that doesn't parse become null."""
     out = {}
     for name, type_name in types.items():
-        c = F.col(name).cast(type_name)
+        c = F.col(name).try_cast(type_name)
         if type_name in ("double", "float"):
             c = nan_to_null(c)
         out[name] = c

@@ -120,6 +120,33 @@ def match_vocabularies(
     return out
 
 
+def match_ignoring_punctuation(
+    df: DataFrame, col: str, terms: DataFrame, out: str, threshold: float = 80.0, default: str = "nr"
+) -> DataFrame:
+    """Map each value to the term closest to it in letters and digits, so ``PG-13`` gives ``pg13``.
+
+    ``terms`` has ``position, term_id, term``. Case, punctuation and white space are deleted on
+    both sides before the insert/delete similarity; text without letters or digits matches
+    nothing. Ties go to the smallest position, then ``term_id``. A value without a term at
+    ``threshold`` or above, or null, gives ``default``. Each distinct value is scored once.
+    """
+    bare = lambda c: F.regexp_replace(F.lower(c), r"[^\p{L}\p{N}]", "")
+    values = df.select(F.col(col).alias("_value")).filter("_value IS NOT NULL").distinct().withColumn("_bare", bare("_value"))
+    known = terms.select("position", "term_id", "term", bare("term").alias("_term")).filter("_term <> ''")
+    # A value meets only the terms whose length allows the threshold.
+    length = F.length("_bare")
+    shortest = _min_partner_length(length, threshold)
+    longest = F.floor(length * F.lit((200.0 - threshold) / threshold) + F.lit(1e-9))
+    values = values.filter("_bare <> ''").withColumn("_length", F.explode(F.sequence(shortest, F.greatest(shortest, longest))))
+    scored = values.join(known.withColumn("_length", F.length("_term").cast("bigint")), "_length").withColumn(
+        "_score", F.lit(200.0) * lcs_length_udf()(F.col("_bare"), F.col("_term")) / (length + F.col("_length"))
+    )
+    best = scored.filter(F.col("_score") >= threshold).groupBy("_value").agg(
+        F.min_by("term", F.struct(-F.col("_score"), "position", "term_id")).alias("_term")
+    )
+    return df.join(best, df[col] == best["_value"], "left").withColumn(out, F.coalesce("_term", F.lit(default))).drop("_value", "_term")
+
+
 # --------------------------------------------------------------------------- similarity join
 
 

@@ -147,3 +147,16 @@ def quality_summary(df: DataFrame, side: str, entity_col: str) -> DataFrame:
 def quality_report(dirty: DataFrame, clean: DataFrame, entity_col: str) -> DataFrame:
     """Before/after report of a cleaning job: one row per side."""
     return quality_summary(dirty, "dirty", entity_col).unionByName(quality_summary(clean, "clean", entity_col))
+
+
+def column_report(dirty: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per column of either table: its type and missing cells before and after cleaning.
+
+    A column that one of the tables lacks has no type and no count on that side.
+    """
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        types = F.create_map(*[F.lit(x) for f in df.schema.fields for x in (f.name, f.dataType.simpleString())])
+        return null_profile(df).select("column_name", types[F.col("column_name")].alias(f"{name}_type"), F.col("null_count").alias(f"{name}_nulls"))
+
+    return side(dirty, "dirty").join(side(clean, "clean"), "column_name", "full").select("column_name", "dirty_type", "clean_type", "dirty_nulls", "clean_nulls")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
-from tablewash.functions.text import fold_ascii, split_trimmed, title_case_ascii
+from tablewash.functions.text import fold_ascii, nan_to_null, split_trimmed, title_case_ascii
 from tablewash.operators import aggregate, relational, text
 from tablewash.plans.sql_snippets import fold_sql, split_strip_sql, title_sql
 from tablewash.session import scratch_path
@@ -104,6 +104,51 @@ def director_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 DIRECTOR_COUNTS_SQL = f"SELECT director, count(*) AS movie_count FROM ({_DIRECTOR_ELEMENTS_SQL}) GROUP BY director"
 
 
+def director_mean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean critics' and audience rating of every director, the basis for ranking them.
+
+    Each co-director is credited with the whole movie. NaN ratings are ignored.
+    """
+    names = F.transform(split_trimmed("directors", ","), lambda d: title_case_ascii(fold_ascii(d)))
+    credited = known_director_rows(published(spark, data_dir)).select(
+        F.explode(names).alias("director"), "tomatometer_rating", "audience_rating"
+    )
+    return credited.groupBy("director").agg(
+        F.count(F.lit(1)).alias("movie_count"),
+        F.avg(nan_to_null("tomatometer_rating")).alias("mean_tomatometer_rating"),
+        F.avg(nan_to_null("audience_rating")).alias("mean_audience_rating"),
+    )
+
+
+DIRECTOR_MEAN_RATINGS_SQL = f"""
+SELECT {title_sql(fold_sql('d'))} AS director, count(*) AS movie_count,
+       avg(tomatometer_rating) FILTER (WHERE NOT isnan(tomatometer_rating)) AS mean_tomatometer_rating,
+       avg(audience_rating) FILTER (WHERE NOT isnan(audience_rating)) AS mean_audience_rating
+FROM (SELECT unnest({split_strip_sql('directors')}) AS d, tomatometer_rating, audience_rating {_KNOWN})
+GROUP BY 1
+"""
+
+
+def clean_catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies the clean catalog lists more than once because their raw spellings differed.
+
+    ``row_ids`` is ascending: a deduplication in file order would keep the first.
+    """
+    key = ["movie_title", "original_release_date", "directors"]
+    return (
+        published(spark, data_dir)
+        .groupBy(*key)
+        .agg(F.count(F.lit(1)).alias("listings"), F.sort_array(F.collect_list("row_id")).alias("row_ids"))
+        .filter("listings > 1")
+    )
+
+
+CLEAN_CATALOG_DUPLICATES_SQL = """
+SELECT movie_title, original_release_date, directors, count(*) AS listings, list(row_id ORDER BY row_id) AS row_ids
+FROM published_catalog GROUP BY ALL HAVING count(*) > 1
+"""
+
+
 def top_directors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 most prolific directors, ties broken by name in code-point order."""
     counts = director_counts(spark, data_dir)

@@ -118,3 +118,28 @@ SELECT file_id, file_name, batch_date, received_at, days_late FROM (
          datediff('day', batch_date, CAST(received_at AT TIME ZONE 'UTC' AS DATE))::INTEGER AS days_late
   FROM catalog_files) WHERE days_late > 0
 """
+
+
+def redelivered_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries that repeat an earlier one's name and body under a new ``file_id``.
+
+    ``first_file_id`` is the earliest delivery of that name and body. Bodies are compared by
+    their SHA-256, so none of them is shuffled.
+    """
+    sent = read_table(spark, data_dir, "catalog_files").select(
+        "file_id", "file_name", "received_at", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("_hash")
+    ).dropDuplicates(["file_id"])
+    first = sent.groupBy("file_name", "_hash").agg(F.min(F.struct("received_at", "file_id")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    first = first.filter("_n > 1").select("file_name", "_hash", F.col("_first.file_id").alias("first_file_id"))
+    return sent.join(first, ["file_name", "_hash"]).filter("file_id <> first_file_id").select(
+        "file_id", "first_file_id", "file_name", "received_at", "body_bytes"
+    )
+
+
+REDELIVERED_CATALOG_FILES_SQL = """
+SELECT file_id, first_file_id, file_name, received_at, body_bytes FROM (
+  SELECT file_id, file_name, received_at, strlen(body) AS body_bytes,
+         first_value(file_id) OVER (PARTITION BY file_name, body ORDER BY received_at, file_id) AS first_file_id
+  FROM (SELECT DISTINCT ON (file_id) * FROM catalog_files) WHERE file_name IS NOT NULL AND body IS NOT NULL)
+WHERE file_id <> first_file_id
+"""

@@ -488,6 +488,13 @@ def match_content_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return _match_category(spark, data_dir, "content_rating")
 
 
+def content_rating_ignoring_punctuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw content rating and its vocabulary entry by letters and digits alone."""
+    rows = records(spark, data_dir).select("row_id", "content_rating")
+    vocabulary = terms(spark, data_dir).filter("role = 'content_rating'")
+    return matching.match_ignoring_punctuation(rows, "content_rating", vocabulary, "matched_rating")
+
+
 def match_tomatometer_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each critics' status (lowercased, 'nr' when missing) mapped to its vocabulary."""
     return _match_category(spark, data_dir, "tomatometer_status")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.sources.deliveries import NULL_TOKENS
+from tablewash.sources.deliveries import NULL_TOKENS, NUMBER_PATTERN
 
 
 def write_csv_folder(
@@ -46,12 +46,15 @@ def read_csv_folder(
     path: str,
     schema: StructType | str | None = None,
     null_tokens: Sequence[str] = NULL_TOKENS,
+    text_columns: Sequence[str] = (),
+    order_column: str | None = None,
 ) -> DataFrame:
     """Read a headed CSV folder, honouring quoted commas, quotes and line breaks.
 
     With a ``schema`` the columns are parsed to its types by Spark's reader (an empty field
-    is null). Without one, every column is read as text and the usual null tokens
-    (``NA``, ``null``, ``NaN``, ``#N/A`` ...) become null.
+    is null). Without one, fields equal to one of ``null_tokens`` (``NA``, ``null``, ``NaN``,
+    ``#N/A`` ...) become null and the types are inferred from all rows (``infer_types``), but for
+    ``text_columns``. ``order_column`` adds each row's place in the folder: file, then line order.
     """
     reader = (
         spark.read.option("header", True)
@@ -66,7 +69,33 @@ def read_csv_folder(
     if schema is not None:
         return reader.schema(schema).csv(path)
     raw = reader.option("inferSchema", False).csv(path)
-    return raw.select(*[_null_token_to_null(F.col(c), null_tokens).alias(c) for c in raw.columns])
+    values = [_null_token_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in raw.columns]
+    typed = infer_types(raw.select(*values), text_columns)
+    if order_column is None:
+        return raw.select(*values).select(*typed)
+    place = F.struct(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line"))
+    return raw.select(place.alias(order_column), *values).select(order_column, *typed)
+
+
+def infer_types(df: DataFrame, text_columns: Sequence[str] = ()) -> list[Column]:
+    """The text columns of ``df``, cast to the narrowest type that all their values fit.
+
+    Whole numbers give ``bigint``, other numbers ``double``. Columns without values,
+    and those in ``text_columns``, stay text. All columns are judged in one pass.
+    """
+    judged = [c for c in df.columns if c not in text_columns]
+    if not judged:
+        return [F.col(f"`{c}`") for c in df.columns]
+    cells = {c: F.col(f"`{c}`") for c in judged}
+    fits = df.agg(*[
+        F.struct(
+            F.every(F.when(v.isNotNull(), v.rlike(r"^[+-]?\d+$") & v.try_cast("bigint").isNotNull())).alias("bigint"),
+            F.every(v.rlike(NUMBER_PATTERN)).alias("double"),
+        ).alias(f"c{i}")
+        for i, v in enumerate(cells.values())
+    ]).first()
+    types = {c: next((t for t in ("bigint", "double") if fits[i][t]), "string") for i, c in enumerate(judged)}
+    return [F.col(f"`{c}`").cast(types.get(c, "string")).alias(c) for c in df.columns]
 
 
 def _null_token_to_null(c: Column, null_tokens: Sequence[str]) -> Column:

@@ -126,14 +126,14 @@ def well_formed_record_count(body: Column, expected_fields: int = len(CATALOG_CO
 
 
 # Numbers as people and spreadsheets write them; the parser alone would take "95d" as well.
-_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+|(?i:inf|infinity))([eE][+-]?\d+)?\s*$"
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+|(?i:inf|infinity))([eE][+-]?\d+)?\s*$"
 
 
 def _typed(value: Column, type_name: str) -> Column:
     """Parse text to a catalog type; whole numbers written as ``87.0`` count as integers."""
     if type_name == "string":
         return value
-    value = F.when(value.rlike(_NUMBER), value)
+    value = F.when(value.rlike(NUMBER_PATTERN), value)
     if type_name == "bigint":
         as_double = value.try_cast("double")
         integral = F.when(

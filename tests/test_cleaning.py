@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewash.plans import jobs
+from tablewash.operators import matching, profile
 from tablewash.plans.cleaning import MOVIE_SPEC, clean_table
+from tablewash.sources.csv_folder import read_csv_folder, write_csv_folder
+from tablewash.sources.deliveries import NULL_TOKENS
 from tablewash.sources.tables import read_table
 from tests.conftest import data_dir
 
@@ -98,3 +101,57 @@ def test_cleaning_job_on_catalog(spark, folder):
         assert out.filter(F.col(c).isNull()).count() == 0, c
     vocab = {"g", "nc17", "nr", "pg", "pg13", "r"}
     assert {r[0] for r in out.select("content_rating").distinct().collect()} <= vocab
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_untyped_csv_gives_the_same_catalog(spark, folder):
+    path = data_dir(folder)
+    raw = read_table(spark, path, "movie_records")
+    text = [c for c, t in raw.dtypes if t == "string"]
+    raw = raw.withColumns({c: F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)) for c in text} | {"runtime": F.nanvl("runtime", F.lit(None).cast("double"))})
+    expected = clean_table(raw, MOVIE_SPEC, read_table(spark, path, "cleaning_terms")).table
+    got = jobs.clean_catalog_from_untyped_csv(spark, path)
+    assert got.dtypes == expected.dtypes
+    # Means are added up in another order, so they may differ in the last digits.
+    close = {c: F.round(c, 6) for c in MOVIE_SPEC.ratings}
+    got, expected = got.withColumns(close), expected.withColumns(close)
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
+def test_csv_types_are_inferred_and_text_comes_back_exactly(spark, tmp_path):
+    # Made-up cells with outer blanks, line breaks, quotes and text that looks like numbers.
+    rows = [(1, 1.5, " a\r\nb ", "007", None), (2, None, 'say "x", y\\', "NA", None), (3, 4.0, "\t#\n", "1", None), (4, 1e20, "\rz", "", None)]
+    df = spark.createDataFrame(rows, "n int, x double, s string, `id.code` string, nothing string").coalesce(1)
+    back = read_csv_folder(spark, write_csv_folder(df, f"{tmp_path}/csv"), text_columns=["id.code"], order_column="place")
+    assert [t for _, t in back.dtypes[1:]] == ["bigint", "double", "string", "string", "string"]
+    expected = [(n, x, s, None if code in NULL_TOKENS else code, None) for n, x, s, code, _ in rows]
+    assert [tuple(r)[1:] for r in back.orderBy("place").collect()] == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_appends_exactly_the_missing_movies(spark, folder, monkeypatch, tmp_path):
+    path = data_dir(folder)
+    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
+    new = jobs.catalog_update_from_deliveries(spark, path)
+    grown = spark.read.parquet(f"{tmp_path}/catalog_update/catalog")
+    published = read_table(spark, path, "published_catalog")
+    key = list(MOVIE_SPEC.duplicate_key)
+    assert new.join(published, key, "left_semi").count() == 0
+    assert new.join(grown, key, "left_anti").count() == 0
+    assert grown.count() == published.count() + new.count()
+    assert grown.join(published, "row_id", "left_anti").select("row_id").distinct().count() == new.count() > 0
+
+
+def test_column_report_lists_types_and_missing_cells_of_both_sides(spark):
+    dirty = spark.createDataFrame([(1.0, None), (float("nan"), "x"), (None, "")], "a double, b string")
+    clean = spark.createDataFrame([(1, "x")], "a bigint, c string")
+    got = {tuple(r) for r in profile.column_report(dirty, clean).collect()}
+    assert got == {("a", "double", "bigint", 2, 0), ("b", "string", None, 1, None), ("c", None, "string", None, 0)}
+
+
+def test_labels_match_terms_by_letters_and_digits(spark):
+    terms = spark.createDataFrame([(1, 1, "g"), (2, 2, "nc17"), (3, 3, "pg"), (4, 4, "PG-13"), (5, 5, "r"), (6, 4, "pg13")], "term_id int, position int, term string")
+    cases = {"PG-13": "PG-13", " Pg 13": "PG-13", "NC-17": "nc17", "TV-MA": "nr", "--": "nr", "": "nr", None: "nr", "R.": "r", "pg1": "PG-13"}
+    df = spark.createDataFrame([(c,) for c in cases], "label string")
+    got = {r["label"]: r["best"] for r in matching.match_ignoring_punctuation(df, "label", terms, "best").collect()}
+    assert got == cases
