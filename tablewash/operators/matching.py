@@ -13,19 +13,19 @@ token-sorted similarity reaches a threshold, without comparing all pairs:
    than any other.
 2. A key with ``k`` rows already fills its own top ``k`` at score 100 and needs no search;
    it remains a target for the others.
-3. Candidate key pairs come from an equi-join on rare padded bigrams (prefix filtering,
-   Chaudhuri et al., ICDE 2006). For keys of lengths ``m`` and ``n`` with
-   ``200 * LCS >= t * (m + n)``, the padded bigram multisets share at least
-   ``3 * LCS + 1 - m - n`` occurrences (each inserted or deleted character breaks at most one
-   bigram on its side), hence at least ``o = ceil((3t - 200)(m + n) / 200) + 1``. Ordering all
-   bigram occurrences rarest first, two such keys must share one of their first
-   ``|bigrams| - o + 1``; ``o`` is taken at the shortest feasible partner, which keeps the
-   filter exact. The bound needs ``t >= 200 / 3``; below it, pairs come from an equi-join on
-   every feasible partner length instead.
-4. A length filter and Spark's native thresholded Levenshtein distance (never more than the
-   insert/delete distance) discard most candidates in the JVM; the survivors get their exact
-   LCS from a vectorised scorer and are kept when ``200 * LCS >= t * (m + n)`` holds in
-   exact arithmetic.
+3. Keys of lengths ``m`` and ``n`` score ``t`` or more if at most ``d = (m + n)(100 - t)/100``
+   characters are inserted or deleted between them. So if the longer key is cut into ``d + 1``
+   pieces, one piece survives whole; the pigeonhole argument of Pass-Join (Li et al., VLDB 2011)
+   also bounds how far it has moved. Keys meet in an equi-join on both lengths, the piece's
+   number and its text. As the number of pieces grows faster than the length, pairs with a key
+   over ``PIECE_LENGTH`` characters meet on rare padded bigrams instead (prefix filtering,
+   Chaudhuri et al., ICDE 2006): the bigram multisets share at least
+   ``o = ceil((3t - 200)(m + n) / 200) + 1`` occurrences, so with all occurrences ordered rarest
+   first two such keys share one of their first ``|bigrams| - o + 1``. That bound needs
+   ``t > 200 / 3``; below it, long keys meet on every feasible partner length.
+4. Spark's native thresholded Levenshtein distance (never more than the insert/delete distance)
+   discards most candidates in the JVM; the survivors get their exact LCS from a vectorised
+   scorer and are kept when ``200 * LCS >= t * (m + n)`` holds in exact arithmetic.
 5. Matches are expanded to the target keys' rows, ranked by score then row order, and cut
    to ``k`` per key, again with a window limit.
 
@@ -35,7 +35,6 @@ token-sorted similarity reaches a threshold, without comparing all pairs:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -47,10 +46,8 @@ from tablewash.session import materialize
 
 _START, _END = "\u0001", "\u0002"
 
-# A bigram occurring in more keys than this is split over several gram-join tasks, at most
-# MAX_GRAM_SALTS of them (each target row of the gram is copied once per task).
-HOT_GRAM_ROWS = 20_000
-MAX_GRAM_SALTS = 1024
+# Keys up to this length are compared piece by piece, longer ones by their rare bigrams.
+PIECE_LENGTH = 40
 
 
 # --------------------------------------------------------------------------- vocabulary
@@ -156,19 +153,6 @@ def token_key(name: Column | str) -> Column:
     return F.array_join(F.sort_array(tokens), " ")
 
 
-def _padded_bigrams(key: Column, length: Column) -> Column:
-    """Occurrence-numbered bigrams of the padded key: ``array<struct<gram, occ>>``."""
-    padded = F.concat(F.lit(_START), key, F.lit(_END))
-    grams = F.transform(F.sequence(F.lit(1), length + 1), lambda i: F.substring(padded, i, 2))
-    return F.transform(
-        grams,
-        lambda g, i: F.struct(
-            g.alias("gram"),
-            F.size(F.filter(F.slice(grams, 1, i), lambda x: x == g)).alias("occ"),
-        ),
-    )
-
-
 def _min_partner_length(m: Column, t: float) -> Column:
     """Shortest partner length ``n`` with ``200 * min(m, n) >= t * (m + n)``, rounded down safely."""
     return F.ceil(m * F.lit(t / (200.0 - t)) - F.lit(1e-9))
@@ -181,104 +165,93 @@ def _prefix_length(m: Column, t: float) -> Column:
     return F.least(m + 1, F.greatest(F.lit(1), m + 2 - overlap))
 
 
-def _work_partitions(df: DataFrame) -> int:
-    """Partitions for steps whose output far outgrows their input: the session's shuffle width."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
-def _salt_count(key_count: Column, hot_gram_rows: int) -> Column:
-    """Tasks a gram's share of the gram join is split over: one per ``hot_gram_rows`` keys."""
-    per_task = max(1, int(hot_gram_rows))
-    return F.least(F.lit(MAX_GRAM_SALTS).cast("long"), F.greatest(F.lit(1).cast("long"), F.ceil(key_count / F.lit(per_task)).cast("long")))
-
-
 def _length_compatible(m: Column, n: Column, t: float) -> Column:
     return F.lit(200.0) * F.least(m, n) >= F.lit(t) * (m + n)
 
 
-def similar_key_pairs(
-    keys: DataFrame, threshold: float, query_filter: Column | None = None, hot_gram_rows: int = HOT_GRAM_ROWS
-) -> DataFrame:
-    """All ordered pairs of distinct keys scoring at least ``threshold``, with their score.
+# Where piece ``i`` of the longer key begins; piece ``i + 1`` begins where it ends.
+_PIECE_START = "int({i} * longer / (edits + 1))"
+_PIECE_FROM, _PIECE_TO = _PIECE_START.format(i="i"), _PIECE_START.format(i="(i + 1)")
+_PIECES = f"""
+    transform(sequence(0, edits), i -> named_struct(
+        'no', i, 'piece', substring(key, {_PIECE_FROM} + 1, {_PIECE_TO} - {_PIECE_FROM})))"""
+# The places in the shorter key to which piece ``i`` may have moved: at most ``i`` edits lie before
+# it and ``edits - i`` after it.
+_MOVED_PIECES = f"""
+    array_distinct(flatten(transform(sequence(0, edits), i -> transform(
+        filter(sequence(-i, i), s -> abs(shorter - longer - s) <= edits - i AND {_PIECE_FROM} + s >= 0 AND {_PIECE_TO} + s <= shorter),
+        s -> named_struct('no', i, 'piece', substring(key, {_PIECE_FROM} + s + 1, {_PIECE_TO} - {_PIECE_FROM}))))))"""
+
+
+def _pairs_by_pieces(keys: DataFrame, t: float) -> DataFrame:
+    """Candidate pairs (``a``, ``b``) of keys up to ``PIECE_LENGTH``, the longer one first."""
+    keys = keys.filter(F.col("len").between(1, PIECE_LENGTH))
+    shortest = _min_partner_length(F.col("len"), t).cast("int")
+    longest = F.least(F.lit(PIECE_LENGTH), F.floor(F.col("len") * F.lit((200.0 - t) / t) + F.lit(1e-9)).cast("int"))
+
+    def pieces(side: DataFrame, name: str, cut: str) -> DataFrame:
+        most = F.floor((F.col("longer") + F.col("shorter")) * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int")
+        # The edits between two lengths are even or odd as the sum of the lengths is.
+        edits = side.withColumn("_most", most).withColumn("edits", F.expr("_most - (_most + longer + shorter) % 2"))
+        # With more edits than characters no piece need survive: all keys of these lengths meet.
+        found = F.expr(f"CASE WHEN edits < longer THEN {cut} ELSE array(named_struct('no', 0, 'piece', '')) END")
+        return edits.select(F.struct("key", "len", "searches").alias(name), "longer", "shorter", F.inline(found))
+
+    longer = keys.select("*", F.col("len").alias("longer"), F.explode(F.sequence(shortest, F.col("len"))).alias("shorter"))
+    shorter = keys.select("*", F.col("len").alias("shorter"), F.explode(F.sequence(F.col("len"), longest)).alias("longer"))
+    pairs = pieces(longer, "a", _PIECES).join(pieces(shorter, "b", _MOVED_PIECES), ["longer", "shorter", "no", "piece"])
+    return pairs.filter("longer > shorter OR a.key < b.key").select("a", "b")
+
+
+def _pairs_of_long_keys(keys: DataFrame, t: float) -> DataFrame:
+    """Candidate pairs (``a``, ``b``) in which at least one key is longer than ``PIECE_LENGTH``."""
+    keys = keys.filter(F.col("len") >= _min_partner_length(F.lit(PIECE_LENGTH + 1), t))
+    key = F.struct("key", "len", "searches")
+    if 3.0 * t > 200.0:
+        padded = F.concat(F.lit(_START), F.col("key"), F.lit(_END))
+        grams = keys.withColumn("_grams", F.sort_array(F.transform(F.sequence(F.lit(1), F.col("len") + 1), lambda i: F.substring(padded, i, 2))))
+        # Repeats of a bigram stand side by side in the sorted list, which numbers them.
+        numbered = F.transform("_grams", lambda g, i: F.struct(g.alias("gram"), (i - F.array_position("_grams", g)).alias("occ")))
+        occ = grams.select(key.alias("k"), F.inline(numbered))
+        freq = occ.groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df"))
+        rarest = Window.partitionBy("k.key").orderBy("df", "gram", "occ")
+        prefix = occ.join(freq, ["gram", "occ"]).withColumn("_r", F.row_number().over(rarest)).filter(F.col("_r") <= _prefix_length(F.col("k.len"), t))
+        a, b = (prefix.select(F.col("k").alias(side), "gram", "occ") for side in "ab")
+        pairs = a.join(b, ["gram", "occ"])
+    else:
+        longest = F.floor(F.col("len") * F.lit((200.0 - t) / t) + F.lit(1e-9))
+        partners = F.explode(F.sequence(_min_partner_length(F.col("len"), t), longest))
+        pairs = keys.select(key.alias("a"), partners.alias("_length")).join(keys.select(key.alias("b"), F.col("len").cast("bigint").alias("_length")), "_length")
+    return pairs.filter((F.col("a.key") < F.col("b.key")) & (F.greatest("a.len", "b.len") > PIECE_LENGTH)).select("a", "b")
+
+
+def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column | None = None) -> DataFrame:
+    """All ordered pairs of distinct keys scoring at least ``threshold`` (over 0), with their score.
 
     ``keys`` has columns ``key`` and ``len``. ``query_filter`` restricts the left side (the
     keys that search); every key is a target. Returns ``qkey, tkey, score`` without the
-    trivial pairs of a key with itself. A bigram occurring in more than ``hot_gram_rows``
-    keys has its share of the gram join split over several tasks.
+    trivial pairs of a key with itself. Each pair is scored once for both directions.
     """
     t = float(threshold)
-    targets = keys.select("key", "len")
-    queries = targets if query_filter is None else keys.filter(query_filter).select("key", "len")
-
-    if 3.0 * t > 200.0:
-        occ = targets.select("key", "len", F.explode(_padded_bigrams(F.col("key"), F.col("len"))).alias("b")).select(
-            "key", "len", F.col("b.gram").alias("gram"), F.col("b.occ").alias("occ")
-        )
-        freq = occ.groupBy("gram", "occ").agg(F.count(F.lit(1)).alias("df"))
-        ranked = occ.join(freq, on=["gram", "occ"]).withColumn(
-            "_r", F.row_number().over(Window.partitionBy("key").orderBy("df", "gram", "occ"))
-        )
-        prefix = ranked.filter(F.col("_r") <= _prefix_length(F.col("len"), t)).select(
-            "key", "len", "gram", "occ", "_r", _salt_count(F.col("df"), hot_gram_rows).alias("_salts")
-        )
-        # Both sides of the gram join are hash partitioned the same explicit way: the join's
-        # output is many times its input, so adaptive coalescing (which sizes partitions by
-        # input bytes) would otherwise squeeze this CPU-heavy step into a few tasks. A gram
-        # shared by many keys is split: each query row takes one salt by hash and each target
-        # row is copied to every salt of its gram, so the gram's pairs spread over that many
-        # tasks and every pair is still produced exactly once.
-        parts = _work_partitions(keys)
-        q = (
-            prefix.join(queries.select("key"), on="key", how="left_semi")
-            .select(
-                F.col("key").alias("qkey"), F.col("len").alias("qlen"), "gram", "occ", F.col("_r").alias("qpos"),
-                F.pmod(F.xxhash64("key"), F.col("_salts")).alias("_salt"),
-            )
-            .repartition(parts, "gram", "occ", "_salt")
-        )
-        tt = prefix.select(
-            F.col("key").alias("tkey"), F.col("len").alias("tlen"), "gram", "occ", F.col("_r").alias("tpos"),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)).alias("_salt"),
-        ).repartition(parts, "gram", "occ", "_salt")
-        # Positional bound: a shared occurrence at ranks (i, j) leaves at most
-        # 1 + min(m + 1 - i, n + 1 - j) shared occurrences from there on; the first shared
-        # one has the largest bound, so keeping pairs with any passing occurrence is exact.
-        needed = F.ceil((F.col("qlen") + F.col("tlen")) * F.lit((3.0 * t - 200.0) / 200.0) - F.lit(1e-9)) + 1
-        bound = F.lit(1) + F.least(F.col("qlen") + 1 - F.col("qpos"), F.col("tlen") + 1 - F.col("tpos"))
-        cond = (
-            (q["gram"] == tt["gram"])
-            & (q["occ"] == tt["occ"])
-            & (q["_salt"] == tt["_salt"])
-            & (F.col("qkey") != F.col("tkey"))
-            & _length_compatible(F.col("qlen"), F.col("tlen"), t)
-            & (bound >= needed)
-        )
-        cand = q.join(tt, cond).select("qkey", "qlen", "tkey", "tlen")
-    else:
-        # Below 200/3 the bigram bound is vacuous: pair keys by every feasible partner length.
-        q = queries.select(F.col("key").alias("qkey"), F.col("len").alias("qlen"))
-        lo = F.floor(F.col("qlen") * F.lit(t / (200.0 - t)) - F.lit(1e-9)).cast("int")
-        hi = F.when(F.lit(t) > 0, F.floor(F.col("qlen") * F.lit((200.0 - t) / max(t, 1e-9)) + F.lit(1e-9))).cast("int")
-        q = q.withColumn("tlen", F.explode(F.sequence(F.greatest(lo, F.lit(0)), F.greatest(hi, F.lit(0)))))
-        tt = targets.select(F.col("key").alias("tkey"), F.col("len").alias("tlen"))
-        cand = q.join(tt, on="tlen").select("qkey", "qlen", "tkey", "tlen")
-
-    # The thresholded Levenshtein check runs in the join's own tasks, before duplicate pairs
-    # (one per shared gram) are removed, so only surviving pairs are shuffled.
-    total = F.col("qlen") + F.col("tlen")
-    max_indel = F.floor(total * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int")
+    keys = keys.select("key", "len", (F.lit(True) if query_filter is None else query_filter).alias("searches"))
+    # The thresholded Levenshtein check runs in the join's own tasks, before repeated pairs
+    # (one per shared piece) are removed, so only surviving pairs are shuffled.
+    total = F.col("a.len") + F.col("b.len")
     cand = (
-        cand.filter((F.col("qkey") != F.col("tkey")) & _length_compatible(F.col("qlen"), F.col("tlen"), t))
-        .withColumn("_max_indel", max_indel)
-        .filter(F.expr("levenshtein(qkey, tkey, _max_indel)") >= 0)
-        .drop("_max_indel")
+        _pairs_by_pieces(keys, t)
+        .unionByName(_pairs_of_long_keys(keys, t))
+        .filter((F.col("a.searches") | F.col("b.searches")) & _length_compatible(F.col("a.len"), F.col("b.len"), t))
+        .withColumn("_most", F.floor(total * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int"))
+        .filter("levenshtein(a.key, b.key, _most) >= 0")
+        .select("a", "b")
         .distinct()
     )
-    lcs = lcs_length_udf()
-    scored = cand.withColumn("_lcs", lcs(F.col("qkey"), F.col("tkey")))
-    return scored.filter(F.lit(200.0) * F.col("_lcs") >= F.lit(t) * total).select(
-        "qkey", "tkey", (F.lit(200.0) * F.col("_lcs") / total).alias("score")
-    )
+    scored = cand.withColumn("_lcs", lcs_length_udf()(F.col("a.key"), F.col("b.key"))).filter(F.lit(200.0) * F.col("_lcs") >= F.lit(t) * total)
+    directions = F.array(*[
+        F.struct(F.col(f"{q}.key").alias("qkey"), F.col(f"{to}.key").alias("tkey"), F.col(f"{q}.searches").alias("searches")) for q, to in ("ab", "ba")
+    ])
+    both = scored.select((F.lit(200.0) * F.col("_lcs") / total).alias("score"), F.inline(directions))
+    return both.filter("searches").select("qkey", "tkey", "score")
 
 
 def _keyed_rows(df: DataFrame, name_col: str, order_col: str, k: int) -> tuple[DataFrame, DataFrame]:
@@ -297,10 +270,10 @@ def _keyed_rows(df: DataFrame, name_col: str, order_col: str, k: int) -> tuple[D
     return rows, materialize(first_k)
 
 
-def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int, hot_gram_rows: int = HOT_GRAM_ROWS) -> DataFrame:
+def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFrame:
     """``key, rank, match_row_id, match_name, score`` for every key, ``rank`` 1..k."""
     keys = first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key"))
-    pairs = similar_key_pairs(keys, threshold, query_filter=F.col("n_rows") < F.lit(k), hot_gram_rows=hot_gram_rows)
+    pairs = similar_key_pairs(keys, threshold, query_filter=F.col("n_rows") < F.lit(k))
     own = keys.select(F.col("key").alias("qkey"), F.col("key").alias("tkey"), F.lit(100.0).alias("score"))
     matches = own.unionByName(pairs)
     targets = first_k.select(F.col("key").alias("tkey"), F.col("row_id").alias("match_row_id"), F.col("name").alias("match_name"))
@@ -314,7 +287,7 @@ def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int, hot_gram_ro
 
 
 def similarity_join(
-    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5, hot_gram_rows: int = HOT_GRAM_ROWS
+    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5
 ) -> DataFrame:
     """For each distinct non-null name, its best ``k`` rows by token-sorted similarity.
 
@@ -324,13 +297,13 @@ def similarity_join(
     the pruning, which is exact (see the module notes).
     """
     rows, first_k = _keyed_rows(df, name_col, order_col, k)
-    best = _best_rows_per_key(first_k, threshold, k, hot_gram_rows)
+    best = _best_rows_per_key(first_k, threshold, k)
     names = rows.select("name", "key").distinct()
     return names.join(best, on="key").select("name", "rank", "match_row_id", "match_name", "score")
 
 
 def canonical_name_mapping(
-    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5, hot_gram_rows: int = HOT_GRAM_ROWS
+    df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5
 ) -> DataFrame:
     """``name, canonical``: the spelling occurring most among the name's best ``k`` rows.
 
@@ -338,7 +311,7 @@ def canonical_name_mapping(
     names with that key.
     """
     rows, first_k = _keyed_rows(df, name_col, order_col, k)
-    best = _best_rows_per_key(first_k, threshold, k, hot_gram_rows)
+    best = _best_rows_per_key(first_k, threshold, k)
     votes = best.groupBy("key", "match_name").agg(F.count(F.lit(1)).alias("votes"), F.min("rank").alias("best_rank"))
     winner = votes.groupBy("key").agg(
         F.max_by("match_name", F.struct(F.col("votes"), (-F.col("best_rank")).alias("r"))).alias("canonical")
@@ -360,11 +333,3 @@ def canonicalize_names(
     target = out or name_col
     joined = df.join(mapping.withColumnRenamed("name", "_name"), df[name_col] == F.col("_name"), "left")
     return joined.withColumn(target, F.col("canonical")).drop("_name", "canonical")
-
-
-def prefix_length_for(m: int, threshold: float) -> int:
-    """Plain-Python prefix length, for tests of the pruning bound."""
-    t = float(threshold)
-    n_min = math.ceil(m * t / (200.0 - t) - 1e-9)
-    overlap = math.ceil((m + n_min) * (3.0 * t - 200.0) / 200.0 - 1e-9) + 1
-    return min(m + 1, max(1, m + 2 - overlap))

@@ -148,12 +148,6 @@ def test_match_vocabulary_worked_cases(spark):
     assert got == {1: "rotten", 2: "certified-fresh", 3: "fresh"}
 
 
-def test_prefix_length_never_below_one():
-    for m in range(0, 200):
-        for t in (67.0, 80.0, 85.0, 95.0, 100.0):
-            assert 1 <= matching.prefix_length_for(m, t) <= m + 1
-
-
 def test_vocabulary_match_on_catalog(spark):
     out = raw_catalog.match_content_rating(spark, data_dir("sf0.01"))
     assert out.filter(F.col("content_rating").isNull()).count() == 0
@@ -175,24 +169,21 @@ def test_vocabularies_in_one_pass_equal_one_at_a_time(spark):
     assert together == {r["row_id"]: tuple(r[c] for c in cols) for r in single.collect()}
 
 
-def test_split_hot_grams_give_the_same_matches(spark):
-    # Made-up names sharing most bigrams, so with a tiny split size every gram is split.
+@pytest.mark.parametrize("threshold", [30.0, 60.0, 70.0, 85.0, 100.0])
+def test_names_sharing_most_text_match_brute_force(spark, threshold):
+    # Made-up names sharing most pieces, some of them long and some with repeated letters.
     rng = random.Random(11)
-    stems = ["acme", "acne", "acmes", "cme", "me co", "acme co", "mea"]
+    stems = ["acme", "acne", "acmes", "cme", "me co", "acme co", "mea", "", "aaaaaa", "éa"]
     rows = [(i, rng.choice(stems) + rng.choice(["", " x", "s", " co"])) for i in range(1, 121)]
+    for i in range(121, 200):
+        long = list("the very long name of a company that nobody ever shortens"[: rng.randint(34, 57)])
+        for _ in range(rng.randint(0, 6)):
+            long[rng.randrange(len(long))] = rng.choice(["", "a", "zz"])
+        rows.append((i, "".join(long)))
+    _same(spark_best_rows(spark, rows, threshold, 3), brute_best_rows(rows, threshold, 3))
     df = spark.createDataFrame(rows, "row_id bigint, name string")
-    got = {}
-    for r in matching.similarity_join(df, "name", "row_id", 70.0, 3, hot_gram_rows=2).collect():
-        got.setdefault(r["name"], []).append((r["rank"], r["match_row_id"], r["match_name"], r["score"]))
-    _same({n: sorted(v) for n, v in got.items()}, brute_best_rows(rows, 70.0, 3))
-    mapping = matching.canonical_name_mapping(df, "name", "row_id", hot_gram_rows=2)
-    assert {r["name"]: r["canonical"] for r in mapping.collect()} == brute_canonical(rows)
-
-
-def test_salt_count_grows_with_gram_frequency(spark):
-    df = spark.createDataFrame([(1,), (20_000,), (20_001,), (60_000,), (10**12,)], "n bigint")
-    got = [r[0] for r in df.select(matching._salt_count(F.col("n"), 20_000)).collect()]
-    assert got == [1, 1, 2, 3, matching.MAX_GRAM_SALTS]
+    mapping = matching.canonical_name_mapping(df, "name", "row_id", threshold)
+    assert {r["name"]: r["canonical"] for r in mapping.collect()} == brute_canonical(rows, threshold)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
