@@ -22,9 +22,8 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
-from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType
+from pyspark.sql.types import IntegerType
 
 
 # Ship this module's functions to Python workers by value, so executors need no installed
@@ -204,10 +203,6 @@ def best_vocabularies_match_udf(vocabularies: dict[str, list[str]], threshold: f
     return best_match
 
 
-def lcs_length(a: Column | str, b: Column | str) -> Column:
-    return lcs_length_udf()(a, b)
-
-
 # Plain-Python scorers, exported for tests and brute-force checks.
 indel_ratio = _indel_ratio
 token_sort_ratio = _token_sort_ratio
@@ -215,12 +210,10 @@ weighted_ratio = _weighted_ratio
 lcs = _lcs_length
 
 __all__ = [
-    "DoubleType",
     "best_vocabularies_match_udf",
     "best_vocabulary_match_udf",
     "indel_ratio",
     "lcs",
-    "lcs_length",
     "lcs_length_udf",
     "token_sort_ratio",
     "weighted_ratio",

@@ -39,12 +39,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(out)
 
 
-def nan_as_null(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Turn NaN into null in the given (default: all) double columns."""
-    doubles = [n for n, t in df.dtypes if t in ("double", "float") and (cols is None or n in cols)]
-    return df.withColumns({c: nan_to_null(c) for c in doubles}) if doubles else df
-
-
 def parse_dates(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Parse ``yyyy-M-d`` text columns to dates; bad text and impossible days become null."""
     return df.withColumns({c: parse_ymd_date(c) for c in cols})

@@ -120,6 +120,11 @@ def fill_audit(df: DataFrame, cols: Sequence[str], sentinel: str = "1900-01-01")
     day = F.lit(dt.date.fromisoformat(sentinel))
     nulls = sum((F.count_if(F.col(c).isNull()) for c in cols), F.lit(0)).cast("bigint")
     sentinels = sum((F.count_if(F.coalesce(parse_ymd_date(c), day) == day) for c in cols), F.lit(0)).cast("bigint")
+    return audit_counts(df, nulls, sentinels)
+
+
+def audit_counts(df: DataFrame, nulls: Column, sentinels: Column) -> DataFrame:
+    """One row with two aggregates of ``df``, missing cells and sentinels, and whether they agree."""
     counts = df.agg(nulls.alias("null_cells"), sentinels.alias("sentinel_cells"))
     return counts.withColumn(
         "status",

@@ -114,7 +114,3 @@ def explode_values(df: DataFrame, col: str, out: str, position: str | None = Non
     gen = F.posexplode_outer(col) if keep_empty else F.posexplode(col)
     exploded = df.select(*others, gen.alias("_pos", out))
     return exploded.withColumn(position, (F.col("_pos") + 1).cast("int")).drop("_pos")
-
-
-def strip_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: strip_ws(c) for c in cols})

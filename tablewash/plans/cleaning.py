@@ -30,7 +30,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import nan_to_null
 from tablewash.operators import impute, matching, profile, relational, text
 from tablewash.session import materialize
 from tablewash.sources.tables import terms_by_role
@@ -92,7 +91,11 @@ class CleaningResult:
     date_audit: DataFrame
 
 
-def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> tuple[DataFrame, DataFrame]:
+# Number of a row's date cells that were null before they were filled, for the audit.
+_NULL_DATES = "_null_dates"
+
+
+def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> DataFrame:
     df = relational.drop_columns(raw, spec.irrelevant)
     if spec.required:
         df = relational.require_not_null(df, spec.required)
@@ -102,7 +105,7 @@ def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> tuple[Da
     fills: dict[str, object] = {c: spec.fill_text for c in spec.multi_valued}
     fills.update(spec.numeric_fill)
     df = impute.fill_constant(df, fills)
-    audit = profile.fill_audit(df, spec.dates, spec.date_sentinel)
+    df = df.withColumn(_NULL_DATES, sum((F.col(c).isNull().cast("int") for c in spec.dates), F.lit(0)))
     df = impute.fill_dates(df, spec.dates, spec.date_sentinel)
     df = text.lowercase_strings(df)
     df = text.split_to_set(df, spec.multi_valued, spec.delimiters)
@@ -111,7 +114,7 @@ def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> tuple[Da
         df = text.normalize_names(df, spec.entity, stop_terms)
     if spec.ratings:
         df = impute.impute_row_mean(df, spec.ratings)
-    return df, audit
+    return df
 
 
 def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> CleaningResult:
@@ -124,20 +127,32 @@ def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> Cleanin
     listed = terms_by_role(terms, roles)
     stop_terms = listed.get(spec.entity_stop_role, []) if spec.entity else []
     vocabularies = {c: listed[c] for c in spec.categorical}
-    base, audit = _base(raw, spec, stop_terms)
-    base = materialize(base)
+    base = materialize(_base(raw, spec, stop_terms))
+    sentinels = sum((F.count_if(F.col(c) == F.lit(spec.date_sentinel).cast("date")) for c in spec.dates), F.lit(0)).cast("bigint")
+    audit = profile.audit_counts(base, F.coalesce(F.sum(_NULL_DATES), F.lit(0)).cast("bigint"), sentinels)
+    base = base.drop(_NULL_DATES)
 
     out = base
     if spec.ratings:
         group = spec.rating_group
-        medians = base.groupBy(group).agg(*[F.median(c).alias(f"_median_{c}") for c in spec.ratings])
+        groups = base.groupBy(group).agg(
+            *[F.median(c).alias(f"_median_{c}") for c in spec.ratings],
+            *[F.sum(c).alias(f"_sum_{c}") for c in spec.ratings],
+            *[F.count(c).alias(f"_known_{c}") for c in spec.ratings],
+            F.count(F.lit(1)).alias("_rows"),
+        )
+        medians = groups.select(group, *[f"_median_{c}" for c in spec.ratings])
         staged = out.join(medians, on=group, how="left").withColumns(
             {c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in spec.ratings}
         ).drop(*[f"_median_{c}" for c in spec.ratings])
-        means = (
-            base.join(medians, on=group, how="left")
-            .agg(*[F.avg(F.coalesce(nan_to_null(c), F.col(f"_median_{c}"))).alias(f"_mean_{c}") for c in spec.ratings])
-        )
+        # A group with any rating has a median, which then stands for each of its missing ones.
+        means = groups.agg(*[
+            F.try_divide(
+                F.sum(F.col(f"_sum_{c}") + (F.col("_rows") - F.col(f"_known_{c}")) * F.col(f"_median_{c}")),
+                F.sum(F.when(F.col(f"_known_{c}") > 0, F.col("_rows"))),
+            ).alias(f"_mean_{c}")
+            for c in spec.ratings
+        ])
         out = staged.crossJoin(F.broadcast(means)).withColumns(
             {c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in spec.ratings}
         ).drop(*[f"_mean_{c}" for c in spec.ratings])

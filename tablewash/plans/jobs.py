@@ -35,13 +35,15 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, terms: DataFrame, out_
     """Clean ``raw``, write the clean CSV folder, the quality report and the date audit.
 
     Layout under ``out_dir``: ``clean_csv/`` (headed CSV part files, no order column),
-    ``report/`` and ``date_audit/`` (one small Parquet table each).
+    ``report/``, ``columns/`` (types and missing cells before and after) and ``date_audit/``
+    (one small Parquet table each).
     """
     result = clean_table(raw, spec, terms)
     table = materialize(result.table)
     csv_path = write_csv_folder(table, f"{out_dir}/clean_csv", drop=[spec.order_by])
     report = profile.quality_report(raw.drop(spec.order_by), table.drop(spec.order_by), spec.entity or spec.order_by)
     report.coalesce(1).write.parquet(f"{out_dir}/report")
+    profile.column_report(raw.drop(spec.order_by), table.drop(spec.order_by)).coalesce(1).write.parquet(f"{out_dir}/columns")
     result.date_audit.coalesce(1).write.parquet(f"{out_dir}/date_audit")
     return CleaningOutputs(
         table=table,
@@ -166,17 +168,26 @@ def chart_tables(catalog: DataFrame) -> dict[str, DataFrame]:
 def catalog_analysis_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis: profile the raw catalog, clean it, build every chart's table.
 
-    Returns one long table ``(chart, label, value)``: the raw catalog's missing values per
-    column, then the genre, director, rating, status, year and perfect-score tables of the
+    Returns one long table ``(chart, label, value)``: the raw catalog's missing values,
+    types with present values, and numeric statistics per column, then the genre, director, rating, status, year and perfect-score tables of the
     cleaned catalog, all computed from one checkpointed clean table.
     """
     out_dir = scratch_path(spark, "catalog_analysis")
     raw = read_table(spark, data_dir, "movie_records")
     terms = read_table(spark, data_dir, "cleaning_terms")
     cleaned = run_cleaning_job(spark, raw, terms, out_dir).table
-    parts = [
-        profile.null_profile(raw).select(F.lit("raw_null_profile").alias("chart"), F.col("column_name").alias("label"), F.col("null_count").cast("double").alias("value"))
-    ]
+    numbers = profile.numeric_summary(raw, profile.numeric_columns(raw, exclude=["row_id"]))
+    statistics = F.inline(F.array(*[
+        F.struct(F.concat_ws(".", "column_name", F.lit(c)).alias("label"), F.col(c).cast("double").alias("value")) for c in numbers.columns[1:]
+    ]))
+    profiles = {
+        "raw_null_profile": profile.null_profile(raw).select(F.col("column_name").alias("label"), F.col("null_count").cast("double").alias("value")),
+        "raw_schema_profile": profile.schema_profile(raw).select(
+            F.concat_ws(" ", "column_name", "data_type").alias("label"), F.col("non_null_count").cast("double").alias("value")
+        ),
+        "raw_numeric_summary": numbers.select(statistics),
+    }
+    parts = [table.select(F.lit(name).alias("chart"), "label", "value") for name, table in profiles.items()]
     for name, table in chart_tables(cleaned).items():
         parts.append(table.select(F.lit(name).alias("chart"), "label", "value"))
     out = parts[0]

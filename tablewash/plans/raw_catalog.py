@@ -415,7 +415,8 @@ def prepare_category_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return impute.prepare_categories(records(spark, data_dir), CATEGORICAL).select("row_id", *CATEGORICAL)
 
 
-PREPARE_CATEGORY_COLUMNS_SQL = f"SELECT row_id, {', '.join(f'coalesce(lower({c}), chr(110) || chr(114)) AS {c}' for c in CATEGORICAL)} FROM movie_records"
+_CATEGORIES_OR_NR_SQL = ", ".join(f"coalesce(lower({c}), 'nr') AS {c}" for c in CATEGORICAL)
+PREPARE_CATEGORY_COLUMNS_SQL = f"SELECT row_id, {_CATEGORIES_OR_NR_SQL} FROM movie_records"
 
 
 def cast_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:

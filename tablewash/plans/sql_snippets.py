@@ -42,7 +42,8 @@ def split_strip_sql(x: str, sep: str = ",") -> str:
 
 def canonical_set_sql(x: str) -> str:
     """Sorted distinct stripped elements, with '&' acting as ','."""
-    return f"list_sort(list_distinct({split_strip_sql(f'replace({x}, chr(38), chr(44))')}))"
+    commas = f"replace({x}, '&', ',')"
+    return f"list_sort(list_distinct({split_strip_sql(commas)}))"
 
 
 def canonical_string_sql(x: str) -> str:

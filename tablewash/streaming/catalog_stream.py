@@ -5,8 +5,8 @@ landing folder, in ``received_at`` order. Three restartable streams consume them
 
 * ``ingest_stream``       - parse each delivery into typed catalog rows, appended to a table
   beside a quarantine of malformed records (file sink: exactly once);
-* ``first_records_stream`` - keep the first record of each movie key seen so far, using
-  per-key streaming state, appended to a table;
+* ``first_records_stream`` - keep the first record of each movie key seen so far, appended to a
+  table;
 * ``batch_date_counts_stream`` - deliveries and well-formed records per batch date, late
   files included, rewritten as a small table on every trigger.
 
@@ -20,15 +20,14 @@ it stopped: no delivery is lost or parsed twice.
 
 from __future__ import annotations
 
-import sys
+from functools import reduce
+from operator import and_
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tablewash.operators import relational
 from tablewash.session import scratch_path
 from tablewash.sources.deliveries import (
     CATALOG_COLUMNS,
@@ -38,10 +37,9 @@ from tablewash.sources.deliveries import (
     well_formed_record_count,
 )
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DELIVERY_SCHEMA = "file_id bigint, file_name string, batch_date date, received_at timestamp, body string"
 MOVIE_KEY = ("movie_title", "original_release_date", "directors")
+LANDING_ORDER = ("received_at", "file_id", "record_no")
 
 
 def delivery_stream(
@@ -113,39 +111,6 @@ def read_ingest_table(spark: SparkSession, table_path: str, well_formed: bool =
 
 # ----------------------------------------------------------------------------- running dedup
 
-_FIRST_SCHEMA = (
-    "file_id bigint, record_no int, movie_title string, original_release_date string, directors string"
-)
-
-
-def _first_unseen(key, batches, state):
-    """Per movie key: emit the earliest record of this trigger if the key was never seen."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        top = pdf.sort_values(["received_at", "file_id", "record_no"], kind="mergesort").iloc[:1]
-        if best is None or tuple(top[["received_at", "file_id", "record_no"]].iloc[0]) < tuple(
-            best[["received_at", "file_id", "record_no"]].iloc[0]
-        ):
-            best = top
-    if best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "file_id": best["file_id"].astype("int64").to_numpy(),
-            "record_no": best["record_no"].astype("int32").to_numpy(),
-            "movie_title": [key[0]],
-            "original_release_date": [key[1]],
-            "directors": [key[2]],
-        }
-    )
-
 
 def first_records_stream(
     stream: DataFrame,
@@ -155,25 +120,22 @@ def first_records_stream(
 ) -> StreamingQuery:
     """Append the first record of every movie key seen so far to ``table_path``.
 
-    Keys are compared as raw text, null equal to null. Streaming state remembers each key
-    seen; within one trigger the earliest record (``received_at``, ``file_id``,
-    ``record_no``) wins, and deliveries land in that order, so the first record overall
-    is the one kept.
+    Keys are compared as raw text, null equal to null. Within one trigger the earliest record
+    (``received_at``, ``file_id``, ``record_no``) wins, and deliveries land in that order, so the
+    first record overall is the one kept. The table itself remembers the keys: each trigger adds
+    those that earlier ones did not write, under ``epoch=<batch id>``, which a replay overwrites.
     """
     records = parse_delivery_records(unique_deliveries(stream), keep=("file_id", "received_at"))
-    typed = typed_catalog_records(records, keep=("file_id", "received_at", "record_no")).select(
-        "file_id", "received_at", "record_no", *MOVIE_KEY
-    )
-    first = typed.groupBy(*MOVIE_KEY).applyInPandasWithState(
-        _first_unseen, _FIRST_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        first.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_path)
-        .option("checkpointLocation", checkpoint)
-    )
-    return _start(writer, trigger or {"availableNow": True})
+    typed = typed_catalog_records(records, keep=LANDING_ORDER).select(*LANDING_ORDER, *MOVIE_KEY)
+
+    def append_unseen(batch: DataFrame, epoch: int) -> None:
+        first = relational.dedup_keep_first(batch, MOVIE_KEY, LANDING_ORDER).drop("received_at")
+        if epoch > 0:
+            seen = batch.sparkSession.read.parquet(table_path).filter(F.col("epoch") < epoch).select(*[F.col(c).alias(f"_{c}") for c in MOVIE_KEY])
+            first = first.join(seen, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in MOVIE_KEY]), "left_anti")
+        first.write.mode("overwrite").parquet(f"{table_path}/epoch={epoch}")
+
+    return _start(typed.writeStream.foreachBatch(append_unseen).option("checkpointLocation", checkpoint), trigger or {"availableNow": True})
 
 
 # ----------------------------------------------------------------------------- counts per batch date
@@ -235,7 +197,7 @@ def stream_running_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries, keeping the first record per movie key; return the table."""
     root = scratch_path(spark, "stream_first_records")
     first_records_stream(_catalog_stream(spark, data_dir), f"{root}/table", f"{root}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table").select("file_id", "record_no", *MOVIE_KEY)
 
 
 def stream_batch_date_counts(spark: SparkSession, data_dir: str) -> DataFrame:

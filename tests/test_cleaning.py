@@ -155,3 +155,16 @@ def test_labels_match_terms_by_letters_and_digits(spark):
     df = spark.createDataFrame([(c,) for c in cases], "label string")
     got = {r["label"]: r["best"] for r in matching.match_ignoring_punctuation(df, "label", terms, "best").collect()}
     assert got == cases
+
+
+def test_cleaning_job_writes_its_table_reports_and_audit(spark, tmp_path):
+    out = jobs.run_cleaning_job(spark, _raw(spark), _terms(spark), f"{tmp_path}/out")
+    rows = out.table.drop("row_id")
+    written = read_csv_folder(spark, f"{tmp_path}/out/clean_csv", rows.schema)
+    blank = {c: F.nullif(F.col(c), F.lit("")) for c, t in rows.dtypes if t == "string"}
+    assert sorted(map(str, written.collect())) == sorted(map(str, rows.withColumns(blank).collect()))
+    report = {r["side"]: (r["row_count"], r["column_count"]) for r in spark.read.parquet(f"{tmp_path}/out/report").collect()}
+    assert report == {"dirty": (7, 22), "clean": (5, 14)}
+    columns = {r["column_name"]: (r["dirty_type"], r["clean_type"]) for r in spark.read.parquet(f"{tmp_path}/out/columns").collect()}
+    assert columns["original_release_date"] == ("string", "date") and columns["movie_info"] == ("string", None)
+    assert [r["status"] for r in spark.read.parquet(f"{tmp_path}/out/date_audit").collect()] == ["Fill data error: 2 != 1"]
