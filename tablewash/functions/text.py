@@ -47,13 +47,13 @@ FOLD_SINGLE = {
 # Unicode blocks whose precomposed letters are folded by dropping their combining marks:
 # Latin-1 Supplement, Latin Extended-A and -B, and Latin Extended Additional.
 _LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
-# Combining diacritical marks, deleted when text arrives already decomposed.
-_COMBINING_MARKS = (0x0300, 0x036F)
+# Combining diacritical marks after a Latin letter, deleted when text arrives already decomposed.
+_LATIN_MARKS = r"(?<=\p{IsLatin})[\x{300}-\x{36f}]+"
 
 
 @lru_cache(maxsize=1)
 def _fold_translation() -> tuple[str, str]:
-    """(from, to) strings for ``translate``: one-to-one folds first, then deletions."""
+    """(from, to) strings for ``translate``."""
     src: list[str] = []
     dst: list[str] = []
     for lo, hi in _LATIN_BLOCKS:
@@ -73,16 +73,7 @@ def _fold_translation() -> tuple[str, str]:
     for ch, rep in FOLD_SINGLE.items():
         src.append(ch)
         dst.append(rep)
-    deletions = [chr(c) for c in range(_COMBINING_MARKS[0], _COMBINING_MARKS[1] + 1)]
-    return "".join(src) + "".join(deletions), "".join(dst)
-
-
-def fold_table() -> dict[str, str]:
-    """The full character fold as a Python mapping (used by tests and the SQL reference)."""
-    src, dst = _fold_translation()
-    table = {s: (FOLD_EXPANSIONS.get(dst[i], dst[i]) if i < len(dst) else "") for i, s in enumerate(src)}
-    table.update(FOLD_EXPANSIONS)
-    return table
+    return "".join(src), "".join(dst)
 
 
 def col_of(c: Column | str) -> Column:
@@ -106,7 +97,7 @@ def fold_ascii(c: Column | str) -> Column:
     two characters (``ß`` -> ``ss``) need a ``replace`` each. Both are JVM string kernels.
     """
     src, dst = _fold_translation()
-    out = F.translate(col_of(c), src, dst)
+    out = F.translate(F.regexp_replace(col_of(c), _LATIN_MARKS, ""), src, dst)
     for ch, rep in FOLD_EXPANSIONS.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return out

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
@@ -70,44 +70,62 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float] = QUARTILES, accuracy: int = 10000) -> DataFrame:
+    """``column_name, quantiles``: exact quantiles per column, interpolated at position ``(n-1)q``.
+
+    A sketch first brackets each quantile, with room for its error. Values below the bracket are
+    then only counted, so no task holds more than the distinct values within one bracket. Columns
+    of up to ``10 * accuracy`` values need no bracket. Nulls and NaN are ignored; a column without
+    values has no row.
+    """
+    values = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols]
+    cells = df.select(F.inline(F.array(*values))).filter("v IS NOT NULL")
+    room = 3.0 / accuracy
+    sketched = cells.groupBy("column_name").agg(
+        F.count("v").alias("n"),
+        F.percentile_approx("v", [max(0.0, q - room) for q in qs], accuracy).alias("lo"),
+        F.percentile_approx("v", [min(1.0, q + room) for q in qs], accuracy).alias("hi"),
+    )
+    large = F.col("n") > 10 * accuracy
+    brackets = sketched.select("column_name", "n", F.inline(F.array(*[
+        F.struct(F.lit(q).alias("q"), F.when(large, F.col("lo")[i]).alias("lo"), F.when(large, F.col("hi")[i]).alias("hi")) for i, q in enumerate(qs)
+    ])))
+    # One row per column and quantile, whatever the size of the table.
+    near = cells.join(F.broadcast(brackets), "column_name").filter("hi IS NULL OR v <= hi")
+    counts = near.groupBy("column_name", "q", "n", F.expr("CASE WHEN lo IS NULL OR v >= lo THEN v END").alias("v")).count()
+    up_to = F.sum("count").over(Window.partitionBy("column_name", "q").orderBy(F.col("v").asc_nulls_first()))
+    position = (F.col("n") - 1) * F.col("q")
+    found = counts.withColumn("_up_to", up_to).groupBy("column_name", "q", "n").agg(
+        F.min(F.when(F.col("_up_to") > F.floor(position), F.col("v"))).alias("a"),
+        F.min(F.when(F.col("_up_to") > F.ceil(position), F.col("v"))).alias("b"),
+    )
+    value = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + (F.col("b") - F.col("a")) * (position - F.floor(position)))
+    ordered = F.sort_array(F.collect_list(F.struct("q", value.alias("value"))))
+    return found.groupBy("column_name").agg(ordered["value"].alias("quantiles"))
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
-    Values that are null or NaN are ignored. Exact quartiles interpolate linearly at
-    position ``(n-1)q``; ``approx`` uses Spark's quantile sketch instead, whose answer is an
-    actual value within ``1/accuracy`` of the requested rank, in bounded memory. Without
-    ``approx`` there is no deviation column difference: both report ``stddev``.
+    Values that are null or NaN are ignored. Quartiles are exact (``exact_quantiles``);
+    ``approx`` uses Spark's quantile sketch alone, whose answer is an actual value within
+    ``1/accuracy`` of the requested rank, and needs no second pass.
     """
-    qs = [0.25, 0.5, 0.75]
     aggs = []
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(c).cast("double"))
-        quant = F.percentile_approx(v, qs, accuracy) if approx else F.percentile(v, F.lit(qs))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"mean{i}"),
-            F.stddev_samp(v).alias(f"sd{i}"),
-            F.min(v).alias(f"min{i}"),
-            quant.alias(f"q{i}"),
-            F.max(v).alias(f"max{i}"),
-        ]
-    stats = df.agg(*aggs)
-
-    def row(i: int, c: str) -> Column:
-        q = F.col(f"q{i}")
-        return F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("count"),
-            F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
-            F.col(f"min{i}").alias("min"),
-            q.getItem(0).cast("double").alias("p25"),
-            q.getItem(1).cast("double").alias("p50"),
-            q.getItem(2).cast("double").alias("p75"),
-            F.col(f"max{i}").alias("max"),
-        )
-
-    return stats.select(F.inline(F.array(*[row(i, c) for i, c in enumerate(cols)])))
+        stats = {"count": F.count(v), "mean": F.avg(v), "stddev": F.stddev_samp(v), "min": F.min(v), "max": F.max(v)}
+        if approx:
+            stats["quantiles"] = F.percentile_approx(v, list(QUARTILES), accuracy)
+        aggs.append(F.struct(F.lit(c).alias("column_name"), *[stat.alias(name) for name, stat in stats.items()]).alias(f"c{i}"))
+    summary = df.agg(*aggs).select(F.inline(F.array(*[f"c{i}" for i in range(len(cols))])))
+    if not approx:
+        summary = summary.join(exact_quantiles(df, cols, accuracy=accuracy), "column_name", "left")
+    quartiles = [F.col("quantiles")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
+    return summary.select("column_name", "count", "mean", "stddev", "min", *quartiles, "max")
 
 
 def fill_audit(df: DataFrame, cols: Sequence[str], sentinel: str = "1900-01-01") -> DataFrame:

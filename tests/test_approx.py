@@ -5,9 +5,11 @@ from __future__ import annotations
 import bisect
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablewash.operators import profile
 from tablewash.plans import clean_catalog, raw_catalog
 from tests.conftest import data_dir
 
@@ -67,3 +69,15 @@ def test_approx_genre_median_rank(spark, folder):
         n = len(values)
         assert got[genre]["n"] == n
         assert _rank_gap(values, got[genre]["approx_median"], (n + 1) / 2) <= max(1.0, 0.01 * n), genre
+
+
+def test_bracketed_quartiles_are_exact(spark):
+    # Made-up values with many ties; the low accuracy makes every bracket narrower than its column.
+    rng = np.random.default_rng(3)
+    few, many = rng.integers(0, 5, 1001).astype(float), rng.normal(size=1001)
+    rows = [(float(a), float(b) if i % 7 else None, None) for i, (a, b) in enumerate(zip(few, many))]
+    df = spark.createDataFrame(rows, "few double, many double, nothing double")
+    got = {r["column_name"]: r["quantiles"] for r in profile.exact_quantiles(df, df.columns, accuracy=50).collect()}
+    present = [b for i, b in enumerate(many) if i % 7]
+    assert set(got) == {"few", "many"}
+    assert np.allclose(got["few"], np.quantile(few, profile.QUARTILES)) and np.allclose(got["many"], np.quantile(present, profile.QUARTILES))

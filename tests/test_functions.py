@@ -105,3 +105,9 @@ def test_fold_reaches_letters_with_two_marks(spark):
     from tablewash.functions.text import fold_ascii
 
     assert spark.range(1).select(fold_ascii(F.lit("ǿ ǽ ǣ ø Æ"))).first()[0].lower() == "o ae ae o ae"
+
+
+def test_fold_drops_marks_of_latin_letters_only(spark):
+    cases = {"ǿǽǣ": "oaeae", "e\u0301\u0323x": "ex", "ø\u0301": "o", "и\u0306": "и\u0306", "ά α\u0301": "ά α\u0301", "": "", None: None}
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    assert {r[0]: r[1] for r in df.select("s", fold_ascii("s")).collect()} == cases
