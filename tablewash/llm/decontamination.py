@@ -82,7 +82,7 @@ def _covered(spans: Column) -> Column:
 def find_contamination(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
     item_text_col: str = "text", window_words: int = WINDOW_WORDS,
-) -> DataFrame:
+) -> DataFrame:
     """How much of every document consists of benchmark windows.
 
     Returns ``id_col, n_words, n_hit, item_ids`` per row of ``docs``: its words, those inside
@@ -120,7 +120,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
-    )
+    )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def pack_shard(docs: list[np.ndarray], index: LexicalIndex, size: int) -> Iterat
 def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
     end_id: int = END_ID, tokenizer_file: str | None = None,
-) -> DataFrame:
+) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``id_col, start, length, ids_crc32, doc_tokens, sequence_id,

@@ -109,7 +109,7 @@ def block_list(spark):
         ("a.org", None, "block", day(5)), ("a.org", None, "allow", day(10)), ("a.org", None, "block", day(20)),
         ("b.org", "/ads/", "block", day(1)), ("b.org", "/ads/", "allow", day(1)), ("C.org", None, "allow", day(1)),
         (None, None, "block", day(1)), ("d.org", None, "block", None),
-    ]
+    ]
     return spark.createDataFrame(rows, "domain string, path_prefix string, action string, dated date")
 
 
@@ -118,7 +118,7 @@ def test_url_filters_judge_as_of_the_fetch(spark, block_list):
         ("http://a.org/x", 4, False), ("http://a.org/x", 5, True), ("https://www.A.org", 9, True), ("http://a.org", 10, False),
         ("http://u:p@a.org:80/", 21, True), ("http://ba.org/", 6, False), ("http://b.org/ads/1", 2, True), ("http://b.org/adsense", 2, False),
         ("http://c.org/", 2, False), ("http://d.org/", 2, False), ("no url", 6, False), (None, 6, False), ("http://a.org/", None, False),
-    ]
+    ]
     rows = [(i, url, day and dt.date(2025, 1, day), "x") for i, (url, day, _) in enumerate(cases)]
     captures = spark.createDataFrame(rows + rows[:1], "page_id long, url string, fetched date, domain string")
     found = filter_captures(captures, block_list, "page_id", "url", "fetched").collect()
