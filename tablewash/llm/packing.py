@@ -1,7 +1,8 @@
 """Training sequences that put related documents side by side.
 
-Documents are tokenised and dealt over shards of bounded size. Each shard has its own BM25
-inverted index, with term statistics from all documents. A sequence starts from a seed
+Documents are tokenised and dealt over shards of bounded size by their most telling terms, so
+that related ones meet however many shards there are. Each shard has its own BM25 inverted
+index, with term statistics from all documents. A sequence starts from a seed
 document; the index returns the unused documents most similar to it, which fill the rest of
 the window. The one that doesn't fit is cut, and what is left of it seeds the next sequence,
 so only a shard's last sequence has padding.
@@ -23,14 +24,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewash.llm.common import tokenizer_path
+from tablewash.llm.topics import TopicTree, sample_size, topic_vectors
 from tablewash.session import materialize
 from tablewash.sources import read_table
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 SHARD_TOKENS = 2_000_000
-# The seed's most telling terms make the query.
-QUERY_TERMS = 48
+# Terms in at least one of so many documents have a row with every document's weight.
+COMMON_TERM = 16
 BM25_K1, BM25_B = 1.2, 0.75
 CACHED_WORDS = 500_000
 LONGEST_CACHED_WORD = 64
@@ -152,22 +154,30 @@ class LexicalIndex:
         doc, term = np.divmod(key, len(idf))
         norm = BM25_K1 * (1 - BM25_B + BM25_B * lengths[doc] / mean_length)
         weight = idf[term] * tf * (BM25_K1 + 1) / (tf + norm)
-        self._term, self._weight = term, weight  # by document, to make queries from
+        self._term = term  # by document, to make queries from
         self._doc_at = np.searchsorted(doc, np.arange(len(docs) + 1))
         order = np.argsort(term, kind="stable")
         self._posting_doc, self._posting_weight = doc[order], weight[order]
-        self._posting_at = np.searchsorted(term[order], np.arange(len(idf) + 1))
+        self._posting_at = np.searchsorted(term[order], np.arange(len(idf) + 1)).tolist()
         self._docs = len(docs)
+        self._rows = {}
+        for t in np.flatnonzero(np.diff(self._posting_at) * COMMON_TERM >= len(docs)).tolist():
+            mine = slice(self._posting_at[t], self._posting_at[t + 1])
+            self._rows[t] = np.zeros(len(docs), np.float32)
+            self._rows[t][self._posting_doc[mine]] = self._posting_weight[mine]
 
     def scores(self, seed: int) -> np.ndarray:
         """Similarity of every document of the shard to ``seed``."""
-        own = slice(self._doc_at[seed], self._doc_at[seed + 1])
-        term, weight = self._term[own], self._weight[own]
-        if len(term) > QUERY_TERMS:
-            term = term[np.argpartition(-weight, QUERY_TERMS)[:QUERY_TERMS]]
-        postings = [np.arange(self._posting_at[t], self._posting_at[t + 1]) for t in term]
-        at = np.concatenate(postings)
-        return np.bincount(self._posting_doc[at], self._posting_weight[at], minlength=self._docs)
+        total, rare = np.zeros(self._docs, np.float32), []
+        for t in self._term[self._doc_at[seed] : self._doc_at[seed + 1]].tolist():
+            if t in self._rows:
+                total += self._rows[t]
+            else:
+                rare.append(slice(self._posting_at[t], self._posting_at[t + 1]))
+        if rare:
+            docs, weights = (np.concatenate([of[at] for at in rare]) for of in (self._posting_doc, self._posting_weight))
+            total += np.bincount(docs, weights, minlength=self._docs)
+        return total
 
 
 def pack_shard(docs: list[np.ndarray], index: LexicalIndex, size: int) -> Iterator[tuple[int, int, int, int, int]]:
@@ -195,16 +205,44 @@ def pack_shard(docs: list[np.ndarray], index: LexicalIndex, size: int) -> Iterat
                     similar = index.scores(doc)
 
 
+def _shard_of(tokens: DataFrame, idf: np.ndarray, dtype: np.dtype, n_docs: int, n_tokens: int, shard_tokens: int) -> Column:
+    """The shard of each row of ``tokens``: rows with the same telling terms share one."""
+    if n_tokens <= shard_tokens:
+        return F.lit(0).cast("long")
+
+    def vectors_of(packed: pd.Series) -> np.ndarray:
+        return topic_vectors([np.frombuffer(ids, dtype) for ids in packed], idf)
+
+    @F.pandas_udf("binary")
+    def vector(packed: pd.Series) -> pd.Series:
+        return pd.Series([v.tobytes() for v in vectors_of(packed).astype(np.float16)], dtype=object)
+
+    row = F.xxhash64("id", "ids")
+    share = min(1.0, sample_size(n_tokens / shard_tokens) / n_docs)
+    picked = tokens.withColumn("row", row).filter(F.pmod("row", F.lit(1 << 30)) < int(share * (1 << 30)))
+    sample = picked.select("row", F.octet_length("ids").alias("size"), vector("ids").alias("vector")).toPandas().sort_values("row")
+    vectors = np.frombuffer(b"".join(sample["vector"]), np.float16).reshape(len(sample), -1).astype(np.float32)
+    sizes = sample["size"].to_numpy(float)
+    tree = TopicTree(vectors, sizes * (n_tokens / max(sizes.sum(), 1)), shard_tokens)
+
+    @F.pandas_udf("long")
+    def shard(packed: pd.Series, rows: pd.Series) -> pd.Series:
+        return pd.Series(tree.group_of(vectors_of(packed), rows.to_numpy()))
+
+    return shard("ids", row)
+
+
 def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE_TOKENS,
-    end_id: int = END_ID, tokenizer_file: str | None = None,
+    end_id: int = END_ID, tokenizer_file: str | None = None, shard_tokens: int = SHARD_TOKENS,
 ) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
     Returns one row per piece: ``id_col, start, length, ids_crc32, doc_tokens, sequence_id,
     offset``. Every token of every row lies in exactly one piece, and pieces fill a sequence
     without gaps. A null text counts as empty and still has its end token. Ids must be longs;
-    repeated ids are packed row by row. Other columns of ``docs`` are ignored.
+    repeated ids are packed row by row. Other columns of ``docs`` are ignored. Related documents
+    are looked for within shards of about ``shard_tokens`` tokens, which hold what is alike.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file, "word_bpe_49k.json"))
     dtype, vocabulary = WordIds(tokenizer).dtype, tokenizer.get_vocab_size()
@@ -214,7 +252,6 @@ def pack_documents(
     frequency, n_docs, n_tokens = term_statistics(tokens, vocabulary, dtype)
     idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
     mean_length = n_tokens / max(n_docs, 1)
-    shards = max(1, round(n_tokens / SHARD_TOKENS))
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["id", "ids"], ignore_index=True)
@@ -236,7 +273,7 @@ def pack_documents(
         )
 
     schema = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    packed = tokens.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).groupBy("shard").applyInPandas(pack, schema)
+    packed = tokens.withColumn("shard", _shard_of(tokens, idf, dtype, n_docs, n_tokens, shard_tokens)).groupBy("shard").applyInPandas(pack, schema)
     return packed.withColumnRenamed("id", id_col)
 
 

@@ -13,12 +13,13 @@ import re
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
 from tablewash.llm.decontamination import drop_contaminated, find_contamination
-from tablewash.llm.packing import WordIds, pack_documents
+from tablewash.llm.packing import LexicalIndex, WordIds, pack_documents
 from tablewash.llm.repeats import document_repeats, remove_repeats
 from tablewash.llm.sharding import shard_documents
 from tablewash.llm.simhash import keep_one_of_each_group, near_fingerprints, simhash_groups
@@ -227,6 +228,30 @@ def test_packed_pieces_give_back_every_token(docs, rows, empty):
     assert pack_documents(empty).count() == 0
 
 
+def test_related_documents_share_sequences_across_many_shards(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("bdfgklmnprstvz", k=3)) + str(i) for i in range(600)]
+    # Made-up texts: 30 subjects with 20 words of their own, mixed with words that all share.
+    texts = [(i, " ".join(rng.choices(words[i % 30 * 20 :][:20], k=20) + rng.choices(WORDS, k=20))) for i in range(600)]
+    pieces = pack_documents(spark.createDataFrame(texts, "doc_id long, text string"), size=512, shard_tokens=6000).collect()
+    subjects = defaultdict(list)
+    for p in pieces:
+        subjects[p["sequence_id"]].append(p["doc_id"] % 30)
+    assert len({s >> 32 for s in subjects}) > 5
+    alike = sum(max(map(found.count, found)) for found in subjects.values())
+    assert alike > 0.7 * len(pieces)
+    # Equal texts can't be told apart and still spread over shards of bounded size.
+    same = pack_documents(spark.createDataFrame([(i, texts[0][1]) for i in range(300)], "doc_id long, text string"), shard_tokens=6000)
+    assert same.selectExpr("count(distinct sequence_id >> 32)", "count(distinct doc_id)").first()[0:2] >= (4, 300)
+
+
+def test_every_term_of_a_seed_counts():
+    seed, weak = np.arange(100), np.array([99])
+    idf = np.linspace(9, 1, 200)
+    scores = LexicalIndex([seed, weak, *[np.array([150 + i]) for i in range(40)]], idf, 10).scores(0)
+    assert scores[1] > 0 and not scores[2:].any()
+
+
 def test_word_ids_survive_a_full_cache(rows):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     small = WordIds(tokenizer, max_cached=3)
