@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewash.llm.common import tokenizer_path
-from tablewash.llm.topics import TopicTree, sample_size, topic_vectors
+from tablewash.llm.topics import TopicTree, distinct_terms, sample_size, topic_vectors
 from tablewash.session import materialize
 from tablewash.sources import read_table
 
@@ -127,11 +127,11 @@ def term_statistics(tokens: DataFrame, vocabulary: int, dtype: np.dtype) -> tupl
     """In how many documents each token id occurs, the number of documents, and of tokens."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, docs, total = np.zeros(vocabulary, np.int64), 0, 0
+        found, seen, docs, total = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, bool), 0, 0
         for batch in batches:
             for packed in batch["ids"]:
                 ids = np.frombuffer(packed, dtype)
-                found[np.unique(ids)] += 1
+                found[distinct_terms(ids, seen)] += 1
                 docs, total = docs + 1, total + len(ids)
         at = np.flatnonzero(found)
         yield pd.DataFrame({"term": np.concatenate([at, [-1, -2]]), "n": np.concatenate([found[at], [docs, total]])})
@@ -150,14 +150,16 @@ class LexicalIndex:
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         lengths = np.array([len(d) for d in docs])
         key = np.repeat(np.arange(len(docs)), lengths) * len(idf) + np.concatenate(docs)
-        key, tf = np.unique(key, return_counts=True)
+        key.sort()
+        first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        key, tf = key[first], np.diff(first, append=len(key))
         doc, term = np.divmod(key, len(idf))
         norm = BM25_K1 * (1 - BM25_B + BM25_B * lengths[doc] / mean_length)
         weight = idf[term] * tf * (BM25_K1 + 1) / (tf + norm)
         self._term = term  # by document, to make queries from
         self._doc_at = np.searchsorted(doc, np.arange(len(docs) + 1))
         order = np.argsort(term, kind="stable")
-        self._posting_doc, self._posting_weight = doc[order], weight[order]
+        self._posting_doc, self._posting_weight = doc[order].astype(np.int32), weight[order].astype(np.float32)
         self._posting_at = np.searchsorted(term[order], np.arange(len(idf) + 1)).tolist()
         self._docs = len(docs)
         self._rows = {}
@@ -238,8 +240,8 @@ def pack_documents(
 ) -> DataFrame:
     """Packs all documents into sequences of at most ``size`` tokens.
 
-    Returns one row per piece: ``id_col, start, length, ids_crc32, doc_tokens, sequence_id,
-    offset``. Every token of every row lies in exactly one piece, and pieces fill a sequence
+    Returns one row per piece: ``id_col, start, length, token_ids, doc_tokens, sequence_id,
+    offset``, where ``token_ids`` is the piece itself as packed little-endian 32-bit numbers. Every token of every row lies in exactly one piece, and pieces fill a sequence
     without gaps. A null text counts as empty and still has its end token. Ids must be longs;
     repeated ids are packed row by row. Other columns of ``docs`` are ignored. Related documents
     are looked for within shards of about ``shard_tokens`` tokens, which hold what is alike.
@@ -259,27 +261,28 @@ def pack_documents(
         pieces = pd.DataFrame(
             list(pack_shard(ids, LexicalIndex(ids, idf, mean_length), size)), columns=["doc", "start", "length", "sequence", "offset"]
         )
-        crc = [zlib.crc32(ids[d][s : s + n].astype("<u4").tobytes()) for d, s, n in zip(pieces["doc"], pieces["start"], pieces["length"])]
+        parts = [ids[d][s : s + n].astype("<u4").tobytes() for d, s, n in zip(pieces["doc"], pieces["start"], pieces["length"])]
         return pd.DataFrame(
             {
                 "id": rows["id"].to_numpy()[pieces["doc"]],
                 "start": pieces["start"],
                 "length": pieces["length"],
-                "ids_crc32": crc,
+                "token_ids": pd.Series(parts, dtype=object),
                 "doc_tokens": np.array([len(i) for i in ids])[pieces["doc"]],
                 "sequence_id": (int(rows["shard"].iloc[0]) << 32) + pieces["sequence"],
                 "offset": pieces["offset"],
             }
         )
 
-    schema = "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "id long, start long, length long, token_ids binary, doc_tokens long, sequence_id long, offset long"
     packed = tokens.withColumn("shard", _shard_of(tokens, idf, dtype, n_docs, n_tokens, shard_tokens)).groupBy("shard").applyInPandas(pack, schema)
     return packed.withColumnRenamed("id", id_col)
 
 
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into sequences of 4,096 tokens."""
-    return pack_documents(read_table(spark, data_dir, "documents"))
+    """All documents packed into sequences of 4,096 tokens, with a checksum of each piece's token ids."""
+    packed = pack_documents(read_table(spark, data_dir, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -24,14 +24,22 @@ def sample_size(groups: float) -> int:
     return int(min(max(groups * SAMPLE_PER_GROUP, LEAST_SAMPLE), LARGEST_SAMPLE))
 
 
+def distinct_terms(doc: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """The terms of ``doc``, each once; ``seen`` has a flag for every term and comes back unset."""
+    seen[doc] = True
+    terms = np.flatnonzero(seen)
+    seen[terms] = False
+    return terms
+
+
 def topic_vectors(docs: list[np.ndarray], idf: np.ndarray) -> np.ndarray:
     """A unit vector for each document's distinct terms, weighted by ``idf``."""
     rng = np.random.default_rng(0)
     slot = rng.integers(0, DIMENSIONS, len(idf))
     weight = idf * rng.choice([-1.0, 1.0], len(idf))
-    vectors = np.zeros((len(docs), DIMENSIONS), np.float32)
+    vectors, seen = np.zeros((len(docs), DIMENSIONS), np.float32), np.zeros(len(idf), bool)
     for row, doc in zip(vectors, docs):
-        terms = np.unique(doc)
+        terms = distinct_terms(doc, seen)
         row[:] = np.bincount(slot[terms], weight[terms], DIMENSIONS)
     return _unit(vectors)
 

@@ -19,7 +19,7 @@ import xxhash
 from tokenizers import Tokenizer
 
 from tablewash.llm.decontamination import drop_contaminated, find_contamination
-from tablewash.llm.packing import LexicalIndex, WordIds, pack_documents
+from tablewash.llm.packing import LexicalIndex, WordIds, document_sequences, pack_documents
 from tablewash.llm.repeats import document_repeats, remove_repeats
 from tablewash.llm.sharding import shard_documents
 from tablewash.llm.simhash import keep_one_of_each_group, near_fingerprints, simhash_groups
@@ -202,7 +202,7 @@ def test_token_counts_equal_the_tokenizer(docs, rows, empty):
     assert count_tokens(empty).count() == 0
 
 
-def test_packed_pieces_give_back_every_token(docs, rows, empty):
+def test_packed_pieces_give_back_every_token(spark, docs, rows, empty, folder):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = pack_documents(docs, size=256).collect()
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -213,8 +213,8 @@ def test_packed_pieces_give_back_every_token(docs, rows, empty):
     for doc, text in rows:
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [2], 0
         for p in sorted(by_doc[doc], key=lambda p: p["start"]):
-            part = b"".join(i.to_bytes(4, "little") for i in ids[at : at + p["length"]])
-            assert (p["start"], p["doc_tokens"], p["ids_crc32"]) == (at, len(ids), zlib.crc32(part))
+            part = np.frombuffer(p["token_ids"], "<u4").tolist()
+            assert (p["start"], p["doc_tokens"], part) == (at, len(ids), ids[at : at + p["length"]])
             at += p["length"]
         assert at == len(ids)
     lengths = []
@@ -226,6 +226,9 @@ def test_packed_pieces_give_back_every_token(docs, rows, empty):
         lengths.append(at)
     assert sorted(lengths)[1:] == [256] * (len(lengths) - 1)
     assert pack_documents(empty).count() == 0
+    for p in document_sequences(spark, folder).filter("start = 0 AND length = doc_tokens").collect():
+        ids = tokenizer.encode(dict(rows)[p["doc_id"]] or "", add_special_tokens=False).ids + [2]
+        assert p["ids_crc32"] == zlib.crc32(b"".join(i.to_bytes(4, "little") for i in ids))
 
 
 def test_related_documents_share_sequences_across_many_shards(spark):
