@@ -175,6 +175,21 @@ def document_simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with only the first document, by id, of each group of near duplicates."""
-    firsts = simhash_groups(docs).filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with exactly one row of each group of near duplicates: the first by id.
+
+    Rows count, not ids: of rows that repeat one stays, and different texts under one id are
+    judged apart. Null ids come last in their group; equal ids are told apart by a hash of the row.
+    """
+    row = F.xxhash64(*docs.columns)
+    prints = docs.select(F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("place"), row.alias("row"), simhash(F.col("text")).alias("fingerprint"))
+    rows = prints.groupBy("fingerprint", "place", "row").count()
+    distinct = materialize(
+        rows.groupBy("fingerprint").agg(F.min(F.struct("place", "row", "count")).alias("first")).withColumn("node", F.col("fingerprint")), "distinct-fingerprints"
+    )
+    components = connected_components(near_fingerprints(distinct.select("fingerprint", "node")), "a", "b")
+    firsts = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
+    firsts = materialize(firsts.select(F.col("first.row").alias("_row"), F.col("first.count").alias("copies")), "first-documents")
+    keyed = docs.withColumn("_row", row)
+    single = keyed.join(firsts.filter("copies = 1"), "_row", "left_semi")
+    repeated = keyed.join(firsts.filter("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    return single.unionAll(repeated).select(*docs.columns)

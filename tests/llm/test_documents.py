@@ -153,6 +153,14 @@ def test_one_document_of_each_group_stays(spark, docs, rows):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
+    rng = random.Random(13)
+    a, b, c, d = (_sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (1, a), (None, a), (2, b), (2, c), (None, d), (None, d)]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (2, c), (None, d)], key=str)
+
+
 def _words(text: str | None) -> list[str]:
     lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
