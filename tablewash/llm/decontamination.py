@@ -90,8 +90,20 @@ def find_contamination(
     windows come from. A null text has no words; items without words or with a null text
     match nothing. Repeated rows get equal results. Other columns are ignored.
     """
+    return _contamination(docs, items, id_col, text_col, item_col, item_text_col, window_words).drop("digest")
+
+
+def _digest(text: Column) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def _contamination(
+    docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
+    item_text_col: str = "text", window_words: int = WINDOW_WORDS,
+) -> DataFrame:
+    """``find_contamination`` with the ``digest`` of each row's text."""
     known = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    digest = F.xxhash64("text").alias("digest")
+    digest = _digest(F.col("text")).alias("digest")
     texts = known.select("id", digest, words_of(F.col("text")).alias("words"))
     windows = materialize(item_windows(items, item_col, item_text_col, window_words), "benchmark-windows")
     windows = materialize(rarest_words(windows, texts), "benchmark-windows")
@@ -106,6 +118,7 @@ def find_contamination(
         F.col("n_words").cast("long").alias("n_words"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.array_sort(F.coalesce("item_ids", F.array().cast("array<string>"))).alias("item_ids"),
+        "digest",
     )
 
 
@@ -125,5 +138,7 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """``docs`` without the documents that benchmark windows make up a twentieth of."""
-    found = find_contamination(docs, read_table(spark, data_dir, "benchmark")).filter(is_contaminated())
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = _contamination(docs, read_table(spark, data_dir, "benchmark")).filter(is_contaminated())
+    found = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_digest(F.col("text")) == F.col("_digest"))
+    return docs.join(found, same, "left_anti").select(*docs.columns)

@@ -201,6 +201,15 @@ def test_clean_documents_stay(spark, docs, rows, tmp_path):
     assert {i for i, _ in rows} - {r["doc_id"] for r in kept.collect()} == {i for i, t in rows if t == target}
 
 
+def test_contaminated_rows_go_whatever_their_id(spark, tmp_path):
+    rng = random.Random(17)
+    item, clean = _sentence(rng, 20), _sentence(rng, 60)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(None, item), (None, clean), (5, item), (5, clean), (6, None)], "doc_id long, text string")
+    kept = drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(None, clean), (5, clean), (6, None)], key=str)
+
+
 def test_token_counts_equal_the_tokenizer(docs, rows, empty):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     expected = {i: (len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in rows}
