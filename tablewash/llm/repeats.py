@@ -6,8 +6,8 @@ exactly, however the copies are spread over the corpus:
 1. *Anchors.* Each window picks the piece of ``ANCHOR_BYTES`` in it with the smallest hash.
    Equal windows pick equal pieces, so only windows whose anchor occurs in another document
    can repeat one. Neighbouring windows mostly share an anchor; such a stretch is handled as
-   one string.
-2. *Index.* The stretches around equal anchors meet in one place, which sorts their windows
+   one string. Around anchors that very many documents have, each window goes by itself.
+2. *Index.* The stretches around equal anchors, or equal single windows, meet in one place, which sorts their windows
    and keeps a run-compressed Burrows-Wheeler transform: windows that stay side by side when
    the text is followed one byte backwards form a run, and only the run's first row is kept,
    with the row it leads to and the earliest document of that window as sample.
@@ -18,6 +18,7 @@ exactly, however the copies are spread over the corpus:
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,10 @@ REPEAT_BYTES = 50
 ANCHOR_BYTES = 24
 # Distinct anchors that one task compares, on average.
 ANCHORS_PER_GROUP = 1_000_000
+# Stretches around one anchor from which its windows are dealt out one by one, and the share of
+# the texts in which they are counted.
+COMMON_ANCHOR = 50_000
+COUNTED_SHARE = 0.01
 _SLAB = 1 << 18
 _PART_BYTES = 1 << 23
 # Text that one task cuts into stretches at a time, on average.
@@ -174,6 +179,24 @@ def _shared_anchors(texts: DataFrame, length: int, groups: int, buckets: int) ->
     return listed.groupBy("group").applyInPandas(compare, "bucket long, rows binary, anchors binary")
 
 
+def _common_anchors(texts: DataFrame, length: int) -> np.ndarray:
+    """Anchors with about ``COMMON_ANCHOR`` stretches or more, estimated from a share of the texts.
+
+    The estimate only decides how work is dealt out; results don't depend on it.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for part in _in_parts(batch, "text"):
+                key, n = np.unique(anchored_stretches(part["text"].tolist(), length)[3], return_counts=True)
+                yield pd.DataFrame({"anchor": key.view(np.int64), "n": n})
+
+    some = texts.filter(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < int(COUNTED_SHARE * (1 << 20))).select("text")
+    counted = some.mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+    common = counted.filter(F.col("n") >= COMMON_ANCHOR * COUNTED_SHARE).select("anchor").collect()
+    return np.array([r["anchor"] for r in common], np.int64).view(np.uint64)
+
+
 def _repeated_already(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
     """Which stretches an earlier document of the same list has as a whole."""
     earliest: dict[bytes, int] = {}
@@ -183,11 +206,15 @@ def _repeated_already(stretches: list[bytes], docs: np.ndarray) -> np.ndarray:
     return np.array([earliest[s] for s in stretches], np.int64) < docs
 
 
-def _suspect_stretches(suspects: DataFrame, anchors: DataFrame, length: int, groups: int) -> DataFrame:
+def _suspect_stretches(suspects: DataFrame, anchors: DataFrame, length: int, groups: int, common: np.ndarray) -> DataFrame:
     """The stretches of windows whose anchor other texts have too, packed by anchor ``group``.
 
     A stretch that an earlier document of the same bucket has as well is settled already: it
     goes on as a finished span (``stretches`` is null, ``counts`` has the windows).
+
+    What is left around ``common`` anchors is cut into single windows. Of equal ones only the
+    bucket's earliest goes on, to a group that the window itself picks, so neither a passage
+    found everywhere nor the texts around it pile up in one group.
     """
 
     def cut(docs: pd.DataFrame, shared: pd.DataFrame) -> pd.DataFrame:
@@ -205,6 +232,19 @@ def _suspect_stretches(suspects: DataFrame, anchors: DataFrame, length: int, gro
             text, first, count, key = text[hit], first[hit], count[hit], key[hit]
             pieces = [texts[t][s : s + n + length - 1] for t, s, n in zip(text.tolist(), first.tolist(), count.tolist())]
             settled = _repeated_already(pieces, ids[text])
+            group = ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
+            single = np.isin(key, common) & ~settled
+            if single.any():
+                times = np.where(single, count, 1)
+                of = np.repeat(np.arange(len(times)), times)
+                shift = np.arange(len(of)) - (np.cumsum(times) - times)[of]
+                single, text, first, settled, group = single[of], text[of], first[of] + shift, settled[of], group[of]
+                count = np.where(single, 1, count[of])
+                pieces = [pieces[i][j : j + length] if cut else pieces[i] for i, j, cut in zip(of.tolist(), shift.tolist(), single.tolist())]
+                alone = np.flatnonzero(single)
+                windows = [pieces[i] for i in alone.tolist()]
+                settled[alone] = _repeated_already(windows, ids[text[alone]])
+                group[alone] = [zlib.crc32(w) % groups for w in windows]
             done = np.flatnonzero(settled)
             if len(done):
                 # Stretches that follow each other in a text make one span.
@@ -213,7 +253,6 @@ def _suspect_stretches(suspects: DataFrame, anchors: DataFrame, length: int, gro
                 begin = np.flatnonzero(new)
                 end = np.append(begin[1:], len(t)) - 1
                 out.append((int(rows[0] % groups), rows[t[begin]].tobytes(), None, s[begin].tobytes(), (e[end] - s[begin]).tobytes(), None))
-            group = ((key >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
             left = np.flatnonzero(~settled)
             left = left[np.argsort(group[left], kind="stable")]
             compress = zstandard.ZstdCompressor(level=1).compress
@@ -343,13 +382,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = docs.select(
         F.col(id_col).alias("id"), _doc_number(id_col).alias("doc"), _text_bytes(text_col).alias("text"), row_key(id_col, text_col).alias("row")
     )
-    total = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    total, count = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
+    total = total or 0
     groups = 1 + int(total * 2 / (length - ANCHOR_BYTES + 2) / ANCHORS_PER_GROUP)
     buckets = 1 + total // _BUCKET_BYTES
     long_enough = texts.filter(F.octet_length("text") >= length)
     anchors = _shared_anchors(long_enough, length, groups, buckets)
     suspects = long_enough.select(F.pmod("row", F.lit(buckets)).alias("bucket"), "row", "doc", _packed(F.col("text")).alias("packed"))
-    stretches = _suspect_stretches(suspects, anchors, length, groups * 2)
+    common = _common_anchors(long_enough, length) if count >= COMMON_ANCHOR else np.zeros(0, np.uint64)
+    stretches = _suspect_stretches(suspects, anchors, length, groups * 2, common)
     spans = stretches.groupBy("group").applyInPandas(lambda rows: repeated_spans(rows, length), "row long, start long, end long")
     spans = materialize(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")
     return texts.select("id", "row", _packed(F.col("text")).alias("packed")).join(spans, "row", "left").select(F.col("id").alias(id_col), "row", "packed", "spans")

@@ -16,8 +16,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewash.llm import repeats
 from tablewash.llm.decontamination import drop_contaminated, find_contamination
 from tablewash.llm.packing import LexicalIndex, WordIds, document_sequences, pack_documents
 from tablewash.llm.repeats import document_repeats, remove_repeats
@@ -83,7 +85,10 @@ def _roots(nodes, links) -> dict:
     return {n: find(n) for n in nodes}
 
 
-def test_repeats_equal_a_scan_of_all_windows(spark, rows, folder):
+@pytest.mark.parametrize("common_anchor", [repeats.COMMON_ANCHOR, 3])
+def test_repeats_equal_a_scan_of_all_windows(spark, rows, folder, monkeypatch, common_anchor):
+    monkeypatch.setattr(repeats, "COMMON_ANCHOR", common_anchor)
+    monkeypatch.setattr(repeats, "COUNTED_SHARE", 1)
     first: dict[bytes, int] = {}
     for doc, text in rows:
         data = (text or "").encode()
@@ -103,6 +108,20 @@ def test_repeats_equal_a_scan_of_all_windows(spark, rows, folder):
     assert sum(n > 0 for _, n, _, _ in expected.values()) > 12
 
 
+def test_a_passage_found_everywhere_is_dealt_over_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ANCHOR", 100)
+    monkeypatch.setattr(repeats, "COUNTED_SHARE", 1)
+    rng = random.Random(19)
+    texts = [(i, i, f"{rng.getrandbits(160):x} {'one passage that all of them have, word for word, to its end'} {rng.getrandbits(160):x}".encode()) for i in range(400)]
+    docs = spark.createDataFrame(texts, "row long, doc long, text binary").withColumn("bucket", F.col("row") % 4)
+    common = repeats._common_anchors(docs, 50)
+    shared = repeats._shared_anchors(docs, 50, 1, 4)
+    packed = docs.select("bucket", "row", "doc", repeats._packed(F.col("text")).alias("packed"))
+    stretches = repeats._suspect_stretches(packed, shared, 50, 16, common).filter("stretches IS NOT NULL")
+    found = [r["n"] for r in stretches.groupBy("group").agg(F.sum(F.octet_length("rows")).alias("n")).collect()]
+    assert len(found) == 16 and max(found) < 2 * sum(found) / 16
+
+
 def test_removed_repeats_leave_valid_text_and_all_rows(docs, rows, empty):
     rest = remove_repeats(docs.unionAll(docs.filter("doc_id = 1")))
     assert rest.columns == docs.columns
