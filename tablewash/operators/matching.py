@@ -13,20 +13,25 @@ token-sorted similarity reaches a threshold, without comparing all pairs:
    than any other.
 2. A key with ``k`` rows already fills its own top ``k`` at score 100 and needs no search;
    it remains a target for the others.
-3. Keys of lengths ``m`` and ``n`` score ``t`` or more if at most ``d = (m + n)(100 - t)/100``
-   characters are inserted or deleted between them. So if the longer key is cut into ``d + 1``
-   pieces, one piece survives whole; the pigeonhole argument of Pass-Join (Li et al., VLDB 2011)
-   also bounds how far it has moved. Keys meet in an equi-join on both lengths, the piece's
+3. The other keys search with a falling threshold: first for very similar keys, then for less
+   similar ones. A key with ``k`` rows at one threshold is finished, as all that it could still
+   find ranks behind them. So the more crowded the names are, the less far each has to look.
+4. Keys of lengths ``m`` and ``n`` score ``t`` or more if at most ``d = (m + n)(100 - t)/100``
+   characters are inserted or deleted between them. They then become equal when the right few
+   characters are deleted from both, so short keys meet in an equi-join on what is left of them,
+   which only true matches share. Where there are too many such rests, the longer key is cut into
+   ``d + 1`` pieces, one of which survives whole; the pigeonhole argument of Pass-Join (Li et al.,
+   VLDB 2011) also bounds how far it has moved. Keys then meet on both lengths, the piece's
    number and its text. As the number of pieces grows faster than the length, pairs with a key
    over ``PIECE_LENGTH`` characters meet on rare padded bigrams instead (prefix filtering,
    Chaudhuri et al., ICDE 2006): the bigram multisets share at least
    ``o = ceil((3t - 200)(m + n) / 200) + 1`` occurrences, so with all occurrences ordered rarest
    first two such keys share one of their first ``|bigrams| - o + 1``. That bound needs
    ``t > 200 / 3``; below it, long keys meet on every feasible partner length.
-4. Spark's native thresholded Levenshtein distance (never more than the insert/delete distance)
+5. Spark's native thresholded Levenshtein distance (never more than the insert/delete distance)
    discards most candidates in the JVM; the survivors get their exact LCS from a vectorised
    scorer and are kept when ``200 * LCS >= t * (m + n)`` holds in exact arithmetic.
-5. Matches are expanded to the target keys' rows, ranked by score then row order, and cut
+6. Matches are expanded to the target keys' rows, ranked by score then row order, and cut
    to ``k`` per key, again with a window limit.
 
 ``canonicalize_names`` replaces each name by the spelling that occurs most among its
@@ -48,6 +53,10 @@ _START, _END = "\u0001", "\u0002"
 
 # Keys up to this length are compared piece by piece, longer ones by their rare bigrams.
 PIECE_LENGTH = 40
+# Keys are compared by what deletions leave of them if that gives at most so many rests.
+MOST_RESTS = 400
+# Searches before the one at the threshold itself: how far they lie from it on the way to 100.
+EARLIER_SEARCHES = (0.5,)
 
 
 # --------------------------------------------------------------------------- vocabulary
@@ -183,23 +192,44 @@ _MOVED_PIECES = f"""
         s -> named_struct('no', i, 'piece', substring(key, {_PIECE_FROM} + s + 1, {_PIECE_TO} - {_PIECE_FROM}))))))"""
 
 
+# What is left of a key after any ``{deleted}`` of its characters are deleted, from left to right.
+_RESTS = """
+    transform(array_distinct(transform(
+        aggregate(slice(array(1, 2, 3), 1, {deleted}), array(named_struct('rest', key, 'next', 1)), (found, i) -> flatten(
+            transform(found, f -> IF(f.next > length(f.rest), array(), transform(sequence(f.next, length(f.rest)),
+                at -> named_struct('rest', concat(left(f.rest, at - 1), substring(f.rest, at + 1)), 'next', at)))))),
+        f -> f.rest)), r -> named_struct('no', -1, 'piece', r))"""
+# The number of ways to delete that many characters from the longer key; over three are too many.
+_WAYS = """CASE deleted WHEN 0 THEN 1 WHEN 1 THEN longer WHEN 2 THEN longer * (longer - 1) / 2
+    WHEN 3 THEN longer * (longer - 1) * (longer - 2) / 6 END"""
+
+
 def _pairs_by_pieces(keys: DataFrame, t: float) -> DataFrame:
-    """Candidate pairs (``a``, ``b``) of keys up to ``PIECE_LENGTH``, the longer one first."""
+    """Candidate pairs (``a``, ``b``) of keys up to ``PIECE_LENGTH``, the longer one first.
+
+    At least one key of each pair searches.
+    """
     keys = keys.filter(F.col("len").between(1, PIECE_LENGTH))
     shortest = _min_partner_length(F.col("len"), t).cast("int")
     longest = F.least(F.lit(PIECE_LENGTH), F.floor(F.col("len") * F.lit((200.0 - t) / t) + F.lit(1e-9)).cast("int"))
 
-    def pieces(side: DataFrame, name: str, cut: str) -> DataFrame:
+    def pieces(side: DataFrame, name: str, deleted: str, cut: str, roles: str) -> DataFrame:
         most = F.floor((F.col("longer") + F.col("shorter")) * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int")
         # The edits between two lengths are even or odd as the sum of the lengths is.
         edits = side.withColumn("_most", most).withColumn("edits", F.expr("_most - (_most + longer + shorter) % 2"))
+        edits = edits.filter("edits >= longer - shorter").withColumn("deleted", F.expr("int((edits + longer - shorter) / 2)"))
         # With more edits than characters no piece need survive: all keys of these lengths meet.
-        found = F.expr(f"CASE WHEN edits < longer THEN {cut} ELSE array(named_struct('no', 0, 'piece', '')) END")
-        return edits.select(F.struct("key", "len", "searches").alias(name), "longer", "shorter", F.inline(found))
+        found = F.expr(f"""CASE WHEN {_WAYS} <= {MOST_RESTS} THEN {_RESTS.format(deleted=deleted)}
+            WHEN edits < longer THEN {cut} ELSE array(named_struct('no', 0, 'piece', '')) END""")
+        found = edits.select(F.struct("key", "len", "searches").alias(name), "longer", "shorter", F.expr(roles).alias("_roles"), F.inline(found))
+        return found.withColumn("longer_searches", F.explode("_roles")).drop("_roles")
 
     longer = keys.select("*", F.col("len").alias("longer"), F.explode(F.sequence(shortest, F.col("len"))).alias("shorter"))
     shorter = keys.select("*", F.col("len").alias("shorter"), F.explode(F.sequence(F.col("len"), longest)).alias("longer"))
-    pairs = pieces(longer, "a", _PIECES).join(pieces(shorter, "b", _MOVED_PIECES), ["longer", "shorter", "no", "piece"])
+    # A longer key that searches meets all shorter ones, any other only those that search.
+    a = pieces(longer, "a", "deleted", _PIECES, "array(searches)")
+    b = pieces(shorter, "b", "deleted - longer + shorter", _MOVED_PIECES, "IF(searches, array(true, false), array(true))")
+    pairs = a.join(b, ["longer", "shorter", "no", "piece", "longer_searches"])
     return pairs.filter("longer > shorter OR a.key < b.key").select("a", "b")
 
 
@@ -233,14 +263,17 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
     trivial pairs of a key with itself. Each pair is scored once for both directions.
     """
     t = float(threshold)
-    keys = keys.select("key", "len", (F.lit(True) if query_filter is None else query_filter).alias("searches"))
+    # Keys are few and short, but each gives many pieces, so they are dealt to all cores.
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    keys = keys.select("key", "len", (F.lit(True) if query_filter is None else query_filter).alias("searches")).repartition(cores, "key")
     # The thresholded Levenshtein check runs in the join's own tasks, before repeated pairs
     # (one per shared piece) are removed, so only surviving pairs are shuffled.
     total = F.col("a.len") + F.col("b.len")
+    pairs = _pairs_by_pieces(keys, t)
+    if keys.filter(F.col("len") > PIECE_LENGTH).limit(1).count():
+        pairs = pairs.unionByName(_pairs_of_long_keys(keys, t))
     cand = (
-        _pairs_by_pieces(keys, t)
-        .unionByName(_pairs_of_long_keys(keys, t))
-        .filter((F.col("a.searches") | F.col("b.searches")) & _length_compatible(F.col("a.len"), F.col("b.len"), t))
+        pairs.filter((F.col("a.searches") | F.col("b.searches")) & _length_compatible(F.col("a.len"), F.col("b.len"), t))
         .withColumn("_most", F.floor(total * F.lit((100.0 - t) / 100.0) + F.lit(1e-9)).cast("int"))
         .filter("levenshtein(a.key, b.key, _most) >= 0")
         .select("a", "b")
@@ -270,10 +303,30 @@ def _keyed_rows(df: DataFrame, name_col: str, order_col: str, k: int) -> tuple[D
     return rows, materialize(first_k)
 
 
+def _pairs_with_falling_threshold(keys: DataFrame, threshold: float, k: int) -> DataFrame:
+    """``qkey, tkey, score``: for each key with under ``k`` rows, enough others to fill its best ``k``.
+
+    A key that has ``k`` rows at one threshold keeps what it found there and is not searched for at
+    the next. All its pairs down to that threshold are there, so ties are complete.
+    """
+    keys, done = keys.withColumn("searches", F.col("n_rows") < F.lit(k)), []
+    for part in EARLIER_SEARCHES:
+        pairs = materialize(similar_key_pairs(keys, threshold + part * (100.0 - threshold), F.col("searches")))
+        rows = keys.select(F.col("key").alias("tkey"), "n_rows")
+        found = pairs.join(rows, "tkey").groupBy(F.col("qkey").alias("key")).agg(F.sum("n_rows").alias("_found"))
+        keys = keys.join(found, "key", "left").withColumn("_full", F.coalesce("_found", F.lit(0)) + F.col("n_rows") >= k).drop("_found")
+        done.append(pairs.join(keys.filter("searches AND _full").select(F.col("key").alias("qkey")), "qkey", "left_semi"))
+        keys = keys.withColumn("searches", F.expr("searches AND NOT _full")).drop("_full")
+    pairs = similar_key_pairs(keys, threshold, F.col("searches"))
+    for earlier in done:
+        pairs = pairs.unionByName(earlier)
+    return pairs
+
+
 def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFrame:
     """``key, rank, match_row_id, match_name, score`` for every key, ``rank`` 1..k."""
     keys = first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key"))
-    pairs = similar_key_pairs(keys, threshold, query_filter=F.col("n_rows") < F.lit(k))
+    pairs = _pairs_with_falling_threshold(keys, threshold, k)
     own = keys.select(F.col("key").alias("qkey"), F.col("key").alias("tkey"), F.lit(100.0).alias("score"))
     matches = own.unionByName(pairs)
     targets = first_k.select(F.col("key").alias("tkey"), F.col("row_id").alias("match_row_id"), F.col("name").alias("match_name"))

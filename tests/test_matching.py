@@ -198,3 +198,19 @@ def test_company_resolution_summary_agrees_with_brute_force(spark, folder):
     assert got["distinct_normalized"] == len(set(names))
     assert got["distinct_resolved"] == len({canonical[n] for n in names}) <= got["distinct_normalized"]
     assert got["rows_renamed"] == sum(1 for n in names if canonical[n] != n)
+
+
+def test_crowded_names_stop_searching_early(spark):
+    # Made-up spellings of a few long names: each has more than five very close neighbours.
+    rng = random.Random(5)
+    stems = ["northern harbour light company", "western mountain river pictures", "southern valley meadow studio"]
+    rows = []
+    for i in range(300):
+        name = list(rng.choice(stems))
+        for _ in range(rng.randint(0, 2)):
+            name[rng.randrange(len(name))] = rng.choice("aeiou")
+        rows.append((i, "".join(name)))
+    _same(spark_best_rows(spark, rows), brute_best_rows(rows))
+    names = spark.createDataFrame({(_key(n), len(n), 1) for _, n in rows}, "key string, len int, n_rows long")
+    all_pairs = matching.similar_key_pairs(names, 85.0).count()
+    assert matching._pairs_with_falling_threshold(names, 85.0, 5).count() < 0.6 * all_pairs
