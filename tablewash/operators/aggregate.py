@@ -13,6 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import col_of, nan_to_null
+from tablewash.operators.profile import exact_quantiles
+from tablewash.session import materialize
+
+# Groups of up to so many rows may have all their distinct values in one task.
+LARGE_GROUP = 1_000_000
 
 
 def value_counts(df: DataFrame, col: Column | str, name: str, count_name: str = "movie_count") -> DataFrame:
@@ -39,14 +44,32 @@ def value_shares(df: DataFrame, col: str, count_name: str = "movie_count", digit
 def group_median(df: DataFrame, by: Sequence[str], col: str, out: str, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Median of ``col`` per non-null key; NaN and null are ignored.
 
-    Exact medians interpolate between the two middle values. The exact aggregate keeps a
-    count per distinct value of each group; ``approx`` switches to a bounded-memory
-    quantile sketch for continuous measures on very large groups.
+    Exact medians interpolate between the two middle values (see ``exact_medians``); ``approx``
+    switches to a quantile sketch, which needs no second look at large groups.
     """
-    value = nan_to_null(col)
-    stat = F.percentile_approx(value, 0.5, accuracy) if approx else F.median(value)
     keyed = df.filter(F.expr(" AND ".join(f"`{k}` IS NOT NULL" for k in by))) if by else df
-    return keyed.groupBy(*by).agg(stat.cast("double").alias(out))
+    if approx:
+        return keyed.groupBy(*by).agg(F.percentile_approx(nan_to_null(col), 0.5, accuracy).cast("double").alias(out))
+    return exact_medians(keyed, by, [col], [out])
+
+
+def exact_medians(df: DataFrame, by: Sequence[str], cols: Sequence[str], outs: Sequence[str]) -> DataFrame:
+    """``*by, *outs``: the exact median of each column per group; NaN and null are ignored.
+
+    Spark's median keeps a count for every distinct value of a group in one task. Groups of over
+    ``LARGE_GROUP`` rows therefore get theirs from ``exact_quantiles``, which holds only the values
+    near the middle. A null key is a group of its own, as in ``groupBy``, and is never divided.
+    """
+    medians = [F.median(nan_to_null(c)).cast("double").alias(o) for c, o in zip(cols, outs)]
+    large = df.groupBy(*by).count().filter(F.col("count") > LARGE_GROUP).dropna(subset=list(by)).select(*by) if by else None
+    if large is None or not large.limit(1).count():
+        return df.groupBy(*by).agg(*medians)
+    large = materialize(large)
+    small = df.join(large, on=[df[k].eqNullSafe(large[k]) for k in by], how="left_anti").groupBy(*by).agg(*medians)
+    middle = exact_quantiles(df.join(large, list(by), "left_semi"), cols, [0.5], by=by)
+    found = [F.max(F.when(F.col("column_name") == c, F.col("quantiles")[0])).alias(o) for c, o in zip(cols, outs)]
+    # A group without any value has no quantile, but still a row.
+    return small.unionByName(large.join(middle, list(by), "left").groupBy(*by).agg(*found))
 
 
 def group_mean(df: DataFrame, by: Sequence[str], cols: Sequence[str], outs: Sequence[str]) -> DataFrame:

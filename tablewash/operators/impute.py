@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import nan_to_null, parse_ymd_date
+from tablewash.operators.aggregate import exact_medians
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -73,16 +74,15 @@ def impute_row_mean(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def impute_group_median(df: DataFrame, cols: Sequence[str], by: Column | str, key_name: str = "_group") -> DataFrame:
     """Fill a null with the exact median of its column within its group.
 
-    The medians are one ``groupBy(by).agg(median...)`` - a partial aggregate on the map side
-    followed by a shuffle of one small buffer per group and task, so a group holding a
-    large share of rows is combined before it moves. The result is joined back on the
-    group key; adaptive execution turns that join into a broadcast when the per-group
-    table is small and splits a skewed group otherwise. A window function would put each
-    group, however large, into one task.
+    The medians are one aggregate with a partial step on the map side, and of large groups only
+    the values near the middle meet in one task (``aggregate.exact_medians``). The result is
+    joined back on the group key; adaptive execution turns that join into a broadcast when the
+    per-group table is small and splits a skewed group otherwise. A window function would put
+    each group, however large, into one task.
     """
     key = F.col(by) if isinstance(by, str) else by
     keyed = df.withColumn(key_name, key).withColumns({c: nan_to_null(c) for c in cols})
-    medians = keyed.groupBy(key_name).agg(*[F.median(c).alias(f"_median_{c}") for c in cols])
+    medians = exact_medians(keyed, [key_name], cols, [f"_median_{c}" for c in cols])
     joined = keyed.join(medians, on=key_name, how="left")
     filled = joined.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols})
     return filled.drop(key_name, *[f"_median_{c}" for c in cols])
@@ -106,3 +106,46 @@ def impute_cascade(df: DataFrame, cols: Sequence[str], group: Column | str) -> D
     staged = impute_row_mean(df, cols)
     staged = impute_group_median(staged, cols, group)
     return impute_global_mean(staged, cols)
+
+
+def count_values(df: DataFrame, cols: Sequence[str], group: str) -> DataFrame:
+    """``group, column_name, value, rows``: how often each group has each value of each column.
+
+    A null ``value`` counts the missing ones. Such counts can be stored and added up: those of two
+    tables together are those of their union.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("value")) for c in cols])
+    return df.select(group, F.inline(cells)).groupBy(group, "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def impute_from_counts(df: DataFrame, cols: Sequence[str], group: str, counts: DataFrame) -> DataFrame:
+    """Fill a null with the exact median of its group, then with the mean of its column.
+
+    Both come from ``counts`` (see ``count_values``), which must include the rows of ``df`` and may
+    hold others, such as those of a table that ``df`` is to be appended to. The mean counts the
+    medians that stand for missing values. One row per group is joined to ``df``.
+    """
+    of = {c: F.col("column_name") == c for c in cols}
+    known = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
+    groups = counts.groupBy(group).agg(*[
+        stat.alias(f"_{name}_{c}")
+        for c in cols
+        for name, stat in (
+            ("median", F.percentile(F.when(of[c], F.col("value")), F.lit(0.5), F.when(of[c], known).otherwise(0))),
+            ("sum", F.sum(F.when(of[c], F.col("value") * F.col("rows")))),
+            ("known", F.sum(F.when(of[c], known))),
+            ("rows", F.sum(F.when(of[c], F.col("rows")))),
+        )
+    ])
+    # A group with any value has a median, which then stands for each of its missing ones.
+    means = groups.agg(*[
+        F.try_divide(
+            F.sum(F.col(f"_sum_{c}") + (F.col(f"_rows_{c}") - F.col(f"_known_{c}")) * F.col(f"_median_{c}")),
+            F.sum(F.when(F.col(f"_known_{c}") > 0, F.col(f"_rows_{c}"))),
+        ).alias(f"_mean_{c}")
+        for c in cols
+    ])
+    medians = groups.select(F.col(group).alias("_group"), *[f"_median_{c}" for c in cols])
+    filled = df.join(medians, F.col(group).eqNullSafe(F.col("_group")), "left").crossJoin(F.broadcast(means))
+    filled = filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}"), F.col(f"_mean_{c}")) for c in cols})
+    return filled.select(*df.columns)

@@ -73,38 +73,43 @@ def numeric_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], qs: Sequence[float] = QUARTILES, accuracy: int = 10000) -> DataFrame:
-    """``column_name, quantiles``: exact quantiles per column, interpolated at position ``(n-1)q``.
+def exact_quantiles(
+    df: DataFrame, cols: Sequence[str], qs: Sequence[float] = QUARTILES, accuracy: int = 10000, by: Sequence[str] = ()
+) -> DataFrame:
+    """``*by, column_name, quantiles``: exact quantiles per column, interpolated at position ``(n-1)q``.
+
+    With ``by``, those of each group of rows; rows with a null key are left out.
 
     A sketch first brackets each quantile, with room for its error. Values below the bracket are
     then only counted, so no task holds more than the distinct values within one bracket. Columns
     of up to ``10 * accuracy`` values need no bracket. Nulls and NaN are ignored; a column without
     values has no row.
     """
+    keys = [*by, "column_name"]
     values = [F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols]
-    cells = df.select(F.inline(F.array(*values))).filter("v IS NOT NULL")
+    cells = df.select(*by, F.inline(F.array(*values))).filter("v IS NOT NULL").dropna(subset=keys)
     room = 3.0 / accuracy
-    sketched = cells.groupBy("column_name").agg(
+    sketched = cells.groupBy(*keys).agg(
         F.count("v").alias("n"),
         F.percentile_approx("v", [max(0.0, q - room) for q in qs], accuracy).alias("lo"),
         F.percentile_approx("v", [min(1.0, q + room) for q in qs], accuracy).alias("hi"),
     )
     large = F.col("n") > 10 * accuracy
-    brackets = sketched.select("column_name", "n", F.inline(F.array(*[
+    brackets = sketched.select(*keys, "n", F.inline(F.array(*[
         F.struct(F.lit(q).alias("q"), F.when(large, F.col("lo")[i]).alias("lo"), F.when(large, F.col("hi")[i]).alias("hi")) for i, q in enumerate(qs)
     ])))
-    # One row per column and quantile, whatever the size of the table.
-    near = cells.join(F.broadcast(brackets), "column_name").filter("hi IS NULL OR v <= hi")
-    counts = near.groupBy("column_name", "q", "n", F.expr("CASE WHEN lo IS NULL OR v >= lo THEN v END").alias("v")).count()
-    up_to = F.sum("count").over(Window.partitionBy("column_name", "q").orderBy(F.col("v").asc_nulls_first()))
+    # Without groups, one row per column and quantile, whatever the size of the table.
+    near = cells.join(brackets if by else F.broadcast(brackets), keys).filter("hi IS NULL OR v <= hi")
+    counts = near.groupBy(*keys, "q", "n", F.expr("CASE WHEN lo IS NULL OR v >= lo THEN v END").alias("v")).count()
+    up_to = F.sum("count").over(Window.partitionBy(*keys, "q").orderBy(F.col("v").asc_nulls_first()))
     position = (F.col("n") - 1) * F.col("q")
-    found = counts.withColumn("_up_to", up_to).groupBy("column_name", "q", "n").agg(
+    found = counts.withColumn("_up_to", up_to).groupBy(*keys, "q", "n").agg(
         F.min(F.when(F.col("_up_to") > F.floor(position), F.col("v"))).alias("a"),
         F.min(F.when(F.col("_up_to") > F.ceil(position), F.col("v"))).alias("b"),
     )
     value = F.when(F.col("a") == F.col("b"), F.col("a")).otherwise(F.col("a") + (F.col("b") - F.col("a")) * (position - F.floor(position)))
     ordered = F.sort_array(F.collect_list(F.struct("q", value.alias("value"))))
-    return found.groupBy("column_name").agg(ordered["value"].alias("quantiles"))
+    return found.groupBy(*keys).agg(ordered["value"].alias("quantiles"))
 
 
 def numeric_summary(df: DataFrame, cols: Sequence[str], approx: bool = False, accuracy: int = 10000) -> DataFrame:

@@ -117,11 +117,13 @@ def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> DataFram
     return df
 
 
-def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> CleaningResult:
+def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame, known_ratings: DataFrame | None = None) -> CleaningResult:
     """Run the whole cleaning of ``spec`` over ``raw``, with term lists from ``terms``.
 
     ``terms`` is a ``(role, position, term)`` table: each categorical column's vocabulary
     is the role of the same name, and entity stop words are ``spec.entity_stop_role``.
+    ``known_ratings`` counts the ratings of a catalog that the cleaned rows will join (see
+    ``impute.count_values``), so that missing ones are filled from both together.
     """
     roles = list(spec.categorical) + ([spec.entity_stop_role] if spec.entity else [])
     listed = terms_by_role(terms, roles)
@@ -134,28 +136,10 @@ def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame) -> Cleanin
 
     out = base
     if spec.ratings:
-        group = spec.rating_group
-        groups = base.groupBy(group).agg(
-            *[F.median(c).alias(f"_median_{c}") for c in spec.ratings],
-            *[F.sum(c).alias(f"_sum_{c}") for c in spec.ratings],
-            *[F.count(c).alias(f"_known_{c}") for c in spec.ratings],
-            F.count(F.lit(1)).alias("_rows"),
-        )
-        medians = groups.select(group, *[f"_median_{c}" for c in spec.ratings])
-        staged = out.join(medians, on=group, how="left").withColumns(
-            {c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in spec.ratings}
-        ).drop(*[f"_median_{c}" for c in spec.ratings])
-        # A group with any rating has a median, which then stands for each of its missing ones.
-        means = groups.agg(*[
-            F.try_divide(
-                F.sum(F.col(f"_sum_{c}") + (F.col("_rows") - F.col(f"_known_{c}")) * F.col(f"_median_{c}")),
-                F.sum(F.when(F.col(f"_known_{c}") > 0, F.col("_rows"))),
-            ).alias(f"_mean_{c}")
-            for c in spec.ratings
-        ])
-        out = staged.crossJoin(F.broadcast(means)).withColumns(
-            {c: F.coalesce(F.col(c), F.col(f"_mean_{c}")) for c in spec.ratings}
-        ).drop(*[f"_mean_{c}" for c in spec.ratings])
+        counts = impute.count_values(base, spec.ratings, spec.rating_group)
+        if known_ratings is not None:
+            counts = counts.unionByName(known_ratings)
+        out = impute.impute_from_counts(out, spec.ratings, spec.rating_group, counts)
 
     if vocabularies:
         out = matching.match_vocabularies(out, vocabularies, spec.vocabulary_threshold, spec.fill_text)

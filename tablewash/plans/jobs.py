@@ -12,14 +12,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.functions.text import parse_ymd_date
-from tablewash.operators import aggregate, impute, profile, relational, text
+from tablewash.operators import aggregate, impute, profile, relational
 from tablewash.plans import clean_catalog
 from tablewash.plans.cleaning import MOVIE_SPEC, CleaningSpec, clean_table
-from tablewash.plans.deliveries import LANDING_ORDER, deliveries, delivery_records, read_ingested, write_ingested
+from tablewash.plans.deliveries import LANDING_ORDER, deliveries, delivery_records, write_ingested
 from tablewash.session import materialize, scratch_path
 from tablewash.sources.csv_folder import read_csv_folder, write_csv_folder
-from tablewash.sources.deliveries import typed_catalog_records
 from tablewash.sources.tables import read_table
 
 
@@ -101,36 +99,6 @@ def clean_catalog_from_untyped_csv(spark: SparkSession, data_dir: str) -> DataFr
     return clean_csv_folder(spark, raw_csv, read_table(spark, data_dir, "cleaning_terms"), out_dir, "row_id").table
 
 
-def catalog_update_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the delivered movies that the published catalog lacks, and write it with them appended.
-
-    Movies are the same when their cleaned title, release date and directors are. Of several
-    records of a new movie the first to land counts. The new rows go through the whole cleaning
-    job (their missing ratings are filled from each other) and get the ids after the catalog's
-    last; the grown catalog is written to ``catalog/``. Returns the new movies.
-    """
-    out_dir = scratch_path(spark, "catalog_update")
-    key = list(MOVIE_SPEC.duplicate_key)
-    published = read_table(spark, data_dir, "published_catalog")
-    files = deliveries(spark, data_dir)
-    records = materialize(typed_catalog_records(delivery_records(files, keep=("file_id", "received_at")), keep=LANDING_ORDER), "delivered")
-    cleaned = records.filter("movie_title IS NOT NULL").select(
-        F.struct(*LANDING_ORDER).alias("landed"),
-        F.lower("movie_title").alias("movie_title"),
-        F.coalesce(parse_ymd_date("original_release_date"), F.lit(MOVIE_SPEC.date_sentinel).cast("date")).alias("original_release_date"),
-        text.canonical_string(F.lower(F.coalesce("directors", F.lit(MOVIE_SPEC.fill_text)))).alias("directors"),
-    )
-    new = materialize(cleaned.groupBy(*key).agg(F.min("landed").alias("landed")).join(published, key, "left_anti"), "new_movies")
-
-    raw = records.withColumn("row_id", F.struct(*LANDING_ORDER)).join(new.select(F.col("landed").alias("row_id")), "row_id", "left_semi")
-    rows = run_cleaning_job(spark, raw.drop(*LANDING_ORDER), read_table(spark, data_dir, "cleaning_terms"), f"{out_dir}/new").table
-    last = published.agg(F.coalesce(F.max("row_id"), F.lit(0)).alias("last"))
-    numbered = rows.orderBy("row_id").withColumn("row_id", F.monotonically_increasing_id()).crossJoin(F.broadcast(last))
-    grown = published.unionByName(numbered.withColumn("row_id", F.col("last") + 1 + F.col("row_id")).select(*published.columns))
-    grown.write.parquet(f"{out_dir}/catalog")
-    return new.select("landed.file_id", "landed.record_no", *key)
-
-
 def chart_tables(catalog: DataFrame) -> dict[str, DataFrame]:
     """The analysis tables of a clean catalog, each as ``(label, value)``."""
     spark = catalog.sparkSession

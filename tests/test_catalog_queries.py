@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from tablewash.plans import clean_catalog, deliveries, jobs, raw_catalog
+from tablewash.plans import catalog_updates, clean_catalog, deliveries, jobs, raw_catalog
 from tests.conftest import assert_same_rows, data_dir, duck_for
 
-MODULES = (clean_catalog, raw_catalog, deliveries, jobs)
+MODULES = (catalog_updates, clean_catalog, raw_catalog, deliveries, jobs)
 
 
 def _cases():

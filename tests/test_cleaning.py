@@ -128,20 +128,6 @@ def test_csv_types_are_inferred_and_text_comes_back_exactly(spark, tmp_path):
     assert [tuple(r)[1:] for r in back.orderBy("place").collect()] == expected
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_update_appends_exactly_the_missing_movies(spark, folder, monkeypatch, tmp_path):
-    path = data_dir(folder)
-    monkeypatch.setattr(jobs, "scratch_path", lambda spark, name: f"{tmp_path}/{name}")
-    new = jobs.catalog_update_from_deliveries(spark, path)
-    grown = spark.read.parquet(f"{tmp_path}/catalog_update/catalog")
-    published = read_table(spark, path, "published_catalog")
-    key = list(MOVIE_SPEC.duplicate_key)
-    assert new.join(published, key, "left_semi").count() == 0
-    assert new.join(grown, key, "left_anti").count() == 0
-    assert grown.count() == published.count() + new.count()
-    assert grown.join(published, "row_id", "left_anti").select("row_id").distinct().count() == new.count() > 0
-
-
 def test_column_report_lists_types_and_missing_cells_of_both_sides(spark):
     dirty = spark.createDataFrame([(1.0, None), (float("nan"), "x"), (None, "")], "a double, b string")
     clean = spark.createDataFrame([(1, "x")], "a bigint, c string")
