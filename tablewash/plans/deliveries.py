@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from tablewash.operators import relational
 from tablewash.session import materialize, scratch_path
+from tablewash.sources.csv_records import ENDS_QUOTED, csv_records
 from tablewash.sources.deliveries import (
     CATALOG_COLUMNS,
     catalog_values,
     malformed_records,
     parse_delivery_records,
+    record_fields,
     typed_catalog_records,
 )
 from tablewash.sources.tables import read_table
@@ -105,6 +107,35 @@ def quarantined_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame
     return malformed_records(records, keep=("file_id", "file_name", "record_no"))
 
 
+def write_consolidated_csv(records: DataFrame, path: str) -> str:
+    """Write delivered records, in landing order, as one headed CSV file in the folder ``path``.
+
+    A single file has a single writer; its task sorts the records on disk. Records go out as they
+    came, but for a quote that was never closed, which would swallow those after it.
+    """
+    closed = F.when(F.col("record").rlike(ENDS_QUOTED), F.concat("record", F.lit('"'))).otherwise(F.col("record"))
+    header = records.sparkSession.range(1).select(
+        *[F.lit(None).cast(t).alias(c) for c, t in records.dtypes if c in LANDING_ORDER], F.lit(",".join(name for name, _ in CATALOG_COLUMNS)).alias("value")
+    )
+    lines = header.unionByName(records.select(*LANDING_ORDER, closed.alias("value")))
+    # The header has no landing time, and nulls sort first.
+    lines.repartition(1).sortWithinPartitions(*LANDING_ORDER).select("value").write.option("lineSep", "\n").text(path)
+    return path
+
+
+def consolidated_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All deliveries as one large CSV file in landing order, and the catalog loaded from it.
+
+    Short records are kept, their last columns null; those with too many fields are left out.
+    ``position`` is a record's place in the file, from 1.
+    """
+    records = delivery_records(deliveries(spark, data_dir), keep=("file_id", "received_at"))
+    path = write_consolidated_csv(records.filter(F.col("n_fields") <= len(CATALOG_COLUMNS)), scratch_path(spark, "consolidated_csv"))
+    names = F.array(*[F.lit(name) for name, _ in CATALOG_COLUMNS])
+    loaded = csv_records(spark, path).filter("position > 0")
+    return loaded.select("position", names.alias("header"), record_fields(F.col("record")).alias("fields")).select("position", *catalog_values())
+
+
 def late_catalog_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that landed after the day they belong to, with how many days late."""
     files = deliveries(spark, data_dir).select("file_id", "file_name", "batch_date", "received_at")

@@ -32,13 +32,13 @@ class CleaningOutputs:
 def run_cleaning_job(spark: SparkSession, raw: DataFrame, terms: DataFrame, out_dir: str, spec: CleaningSpec = MOVIE_SPEC) -> CleaningOutputs:
     """Clean ``raw``, write the clean CSV folder, the quality report and the date audit.
 
-    Layout under ``out_dir``: ``clean_csv/`` (headed CSV part files, no order column),
+    Layout under ``out_dir``: ``clean_csv/`` (headed CSV part files in row order),
     ``report/``, ``columns/`` (types and missing cells before and after) and ``date_audit/``
     (one small Parquet table each).
     """
     result = clean_table(raw, spec, terms)
     table = materialize(result.table)
-    csv_path = write_csv_folder(table, f"{out_dir}/clean_csv", drop=[spec.order_by])
+    csv_path = write_csv_folder(table, f"{out_dir}/clean_csv", drop=[spec.order_by], order_by=spec.order_by)
     report = profile.quality_report(raw.drop(spec.order_by), table.drop(spec.order_by), spec.entity or spec.order_by)
     report.coalesce(1).write.parquet(f"{out_dir}/report")
     profile.column_report(raw.drop(spec.order_by), table.drop(spec.order_by)).coalesce(1).write.parquet(f"{out_dir}/columns")

@@ -1,7 +1,7 @@
 """Headed CSV folders: the clean catalog's exchange format.
 
 Spark writes a folder of part files, one per task, so the write is parallel and a lost task
-only rewrites its own part. The dialect matches what spreadsheet tools and pandas expect:
+only rewrites its own part. Files from elsewhere can be large, and are read by many tasks each. The dialect matches what spreadsheet tools and pandas expect:
 comma separator, double-quote quoting with doubled quotes inside, quoted line breaks, no
 trimming of leading or trailing white space, and an empty field for both null and the empty
 string (so an empty string reads back as null).
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewash.sources.deliveries import NULL_TOKENS, NUMBER_PATTERN
+from tablewash.session import materialize
+from tablewash.sources.csv_records import csv_records
+from tablewash.sources.deliveries import NULL_TOKENS, NUMBER_PATTERN, record_fields
 
 
 def write_csv_folder(
@@ -23,9 +25,15 @@ def write_csv_folder(
     path: str,
     drop: Sequence[str] = (),
     mode: str = "errorifexists",
+    order_by: str | None = None,
 ) -> str:
-    """Write ``df`` (without the ``drop`` columns) as a headed CSV folder at ``path``."""
-    out = df.drop(*drop) if drop else df
+    """Write ``df`` (without the ``drop`` columns) as a headed CSV folder at ``path``.
+
+    With ``order_by``, the part files hold the rows in that order when read one after another by
+    name; the sort deals ranges of rows to the tasks.
+    """
+    out = df.orderBy(order_by) if order_by else df
+    out = out.drop(*drop) if drop else out
     (
         out.write.mode(mode)
         .option("header", True)
@@ -49,32 +57,44 @@ def read_csv_folder(
     text_columns: Sequence[str] = (),
     order_column: str | None = None,
 ) -> DataFrame:
-    """Read a headed CSV folder, honouring quoted commas, quotes and line breaks.
+    """Read headed CSV files, honouring quoted commas, quotes and line breaks.
+
+    With a ``schema``, each file is read whole by one task of Spark's reader, which suits the folders
+    that ``write_csv_folder`` makes. An empty field is null, as is one that does not fit its type.
 
-    With a ``schema`` the columns are parsed to its types by Spark's reader (an empty field
-    is null). Without one, fields equal to one of ``null_tokens`` (``NA``, ``null``, ``NaN``,
-    ``#N/A`` ...) become null and the types are inferred from all rows (``infer_types``), but for
-    ``text_columns``. ``order_column`` adds each row's place in the folder: file, then line order.
+    Without one, files of any size are divided among tasks (``csv_records``) and may come from
+    anywhere. The first file's header names the columns. A short record lacks its last values; one
+    with more fields than the header is an error. Fields equal to one of ``null_tokens`` (``NA``,
+    ``null``, ``NaN``, ``#N/A`` ...) become null and the types are inferred from all rows
+    (``infer_types``), but for ``text_columns``. ``order_column`` adds each row's place in the
+    folder: file, then record. The parsed rows are written down once, in the shared folder.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("dateFormat", "yyyy-M-d")
-    )
     if schema is not None:
+        reader = (
+            spark.read.option("header", True)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("dateFormat", "yyyy-M-d")
+        )
         return reader.schema(schema).csv(path)
-    raw = reader.option("inferSchema", False).csv(path)
-    values = [_null_token_to_null(F.col(f"`{c}`"), null_tokens).alias(c) for c in raw.columns]
-    typed = infer_types(raw.select(*values), text_columns)
+    records = csv_records(spark, path).select(
+        F.struct(F.col("file").alias("file_name"), F.col("position").alias("line")).alias("_place"), record_fields(F.col("record")).alias("_fields")
+    )
+    records = materialize(records, "csv-fields")
+    headers = records.filter("_place.line = 0")
+    first = headers.agg(F.min_by("_fields", "_place")).first()[0] or []
+    names = [name.removeprefix("\ufeff") for name in first]
+    too_long = F.raise_error(F.lit(f"a record has more than the {len(names)} fields of the header"))
+    fields = F.when(F.size("_fields") > len(names), too_long).otherwise(F.col("_fields"))
+    values = [_null_token_to_null(F.try_element_at("_fields", F.lit(i + 1)), null_tokens).alias(name) for i, name in enumerate(names)]
+    rows = records.filter("_place.line > 0").withColumn("_fields", fields)
+    typed = infer_types(rows.select(*values), text_columns)
     if order_column is None:
-        return raw.select(*values).select(*typed)
-    place = F.struct(F.col("_metadata.file_name").alias("file_name"), F.monotonically_increasing_id().alias("line"))
-    return raw.select(place.alias(order_column), *values).select(order_column, *typed)
+        return rows.select(*values).select(*typed)
+    return rows.select(F.col("_place").alias(order_column), *values).select(order_column, *typed)
 
 
 def infer_types(df: DataFrame, text_columns: Sequence[str] = ()) -> list[Column]:

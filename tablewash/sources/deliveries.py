@@ -6,8 +6,9 @@ the number of deliveries and needs no Python:
 
 1. a leading byte-order mark is dropped;
 2. ``regexp_extract_all`` cuts the body into records - fields joined by commas, up to an LF or
-   CRLF line end; blank lines are skipped. Only a quote that opens a field is a quote: it may
-   then hold commas, doubled quotes and line breaks. Inside other text it is a plain character;
+   CRLF line end; blank lines are skipped, and a carriage return elsewhere is text. Only a quote
+   that opens a field is a quote: it may then hold commas, doubled quotes and line breaks. Inside
+   other text it is a plain character;
 3. each record is cut into fields with a second pattern, and quoted fields are unquoted;
 4. the first record is the header; the others are exploded with their 1-based ``record_no``;
 5. fields are matched to columns by the header's names, so files may order columns freely;
@@ -59,9 +60,9 @@ NULL_TOKENS: tuple[str, ...] = (
 
 # A quoted section from an opening quote to its closing one, or to the end of an unclosed file.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+(?:"|\z)'
-_FIELD = rf'(?:{_QUOTED}[^,\r\n]*+|[^",\r\n][^,\r\n]*+)?+'
-# One record, up to (not including) a line end.
-RECORD_PATTERN = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf'(?:{_QUOTED}[^,\n]*+|[^",\n][^,\n]*+)?+'
+# One record, up to (not including) the line feed.
+RECORD_PATTERN = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
 # One field, preceded by the comma that a leading comma on the record guarantees.
 FIELD_PATTERN = rf",({_FIELD})"
 # The quoted section of a field and the text after it, which belongs to the value too.
@@ -84,7 +85,8 @@ def record_fields(record: Column) -> Column:
 
 def _body_records(body: Column) -> Column:
     """The records of a CSV body as text, the header first."""
-    return F.regexp_extract_all(F.regexp_replace(body, "^\\x{feff}", ""), F.lit(RECORD_PATTERN), 0)
+    lines = F.regexp_extract_all(F.regexp_replace(body, "^\\x{feff}", ""), F.lit(RECORD_PATTERN), 0)
+    return F.array_remove(F.transform(lines, lambda r: F.regexp_replace(r, r"\r\z", "")), "")
 
 
 def _data_records(records: Column) -> Column:
