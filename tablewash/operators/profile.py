@@ -7,9 +7,10 @@ tiny final merge); per-column results are turned into rows with ``inline`` after
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
@@ -188,3 +189,53 @@ def column_report(dirty: DataFrame, clean: DataFrame) -> DataFrame:
         return null_profile(df).select("column_name", types[F.col("column_name")].alias(f"{name}_type"), F.col("null_count").alias(f"{name}_nulls"))
 
     return side(dirty, "dirty").join(side(clean, "clean"), "column_name", "full").select("column_name", "dirty_type", "clean_type", "dirty_nulls", "clean_nulls")
+
+
+@dataclass(frozen=True)
+class TableCounts:
+    """Rows of a table, and the type and missing cells of each of its columns."""
+
+    rows: int
+    types: dict[str, str]
+    missing: dict[str, int]
+
+
+def count_on_the_way(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], TableCounts]]:
+    """``df``, set up to count its rows and missing cells when it is next computed, and their counts.
+
+    After that, call the second result with ``df`` or a written copy of it. Tasks that run again
+    after an executor is lost can count their rows twice; the number of rows gives that away, and
+    then the copy is counted instead.
+    """
+    types = {c: df.schema[c].dataType.simpleString() for c in cols}
+    counts = [F.count(F.lit(1)).alias("rows"), *[F.count_if(_missing(df, c)).alias(f"c{i}") for i, c in enumerate(cols)]]
+    seen = Observation()
+
+    def found(same: DataFrame) -> TableCounts:
+        got = seen.get
+        if got["rows"] != same.count():
+            got = same.agg(*counts).first().asDict()
+        return TableCounts(got["rows"], types, {c: got[f"c{i}"] for i, c in enumerate(cols)})
+
+    return df.observe(seen, *counts), found
+
+
+def reports_from_counts(
+    dirty: TableCounts, clean: TableCounts, dirty_entities: DataFrame, clean_entities: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The tables of ``quality_report`` and ``column_report`` from counts taken on the way.
+
+    The last two arguments hold one row each: the number of distinct entities of that side.
+    """
+    spark = dirty_entities.sparkSession
+    sides = [
+        entities.select(
+            F.lit(side).alias("side"), F.lit(counts.rows).cast("bigint").alias("row_count"), F.lit(len(counts.types)).cast("int").alias("column_count"),
+            F.lit(sum(counts.missing.values())).cast("bigint").alias("null_cells"), F.col(entities.columns[0]).alias("distinct_companies"),
+        )
+        for side, counts, entities in (("dirty", dirty, dirty_entities), ("clean", clean, clean_entities))
+    ]
+    names = dict.fromkeys([*dirty.types, *clean.types])
+    columns = [(n, dirty.types.get(n), clean.types.get(n), dirty.missing.get(n), clean.missing.get(n)) for n in names]
+    schema = "column_name string, dirty_type string, clean_type string, dirty_nulls bigint, clean_nulls bigint"
+    return sides[0].unionByName(sides[1]), spark.createDataFrame(columns, schema)

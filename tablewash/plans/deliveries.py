@@ -25,19 +25,25 @@ from tablewash.sources.tables import read_table
 
 MOVIE_KEY = ("movie_title", "original_release_date", "directors")
 LANDING_ORDER = ("received_at", "file_id", "record_no")
+# So many ids with a path each are some 100 MB; a longer list is joined by a shuffle.
+BROADCAST_IDS = 500_000
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per delivery: copies logged twice under a ``file_id`` are dropped.
 
-    Repeated ids are found from the id column alone and written down, so Spark knows how few
-    they are; only the bodies of those deliveries are shuffled.
+    A first look at the id column alone lists the repeated ids, each with the place of the row to
+    keep. With that list the bodies are read once, and stay where they are.
     """
     logged = read_table(spark, data_dir, "catalog_files")
-    repeated = materialize(logged.groupBy("file_id").count().filter("count > 1").select(F.col("file_id").alias("_repeated")), "repeated_ids")
-    same = F.col("file_id").eqNullSafe(F.col("_repeated"))
-    once = logged.join(repeated, same, "left_anti")
-    return once.unionByName(logged.join(repeated, same, "left_semi").dropDuplicates(["file_id"]))
+    place = F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row"))
+    places = logged.select(F.col("file_id").alias("_repeated"), place.alias("_place"))
+    kept = places.groupBy("_repeated").agg(F.min("_place").alias("_kept"), F.count("*").alias("_n")).filter("_n > 1").drop("_n")
+    kept = materialize(kept, "repeated_ids")
+    if kept.count() <= BROADCAST_IDS:
+        kept = F.broadcast(kept)
+    once = logged.withColumn("_place", place).join(kept, F.col("file_id").eqNullSafe(F.col("_repeated")), "left")
+    return once.filter("_kept IS NULL OR _place = _kept").select(*logged.columns)
 
 
 def delivery_records(files: DataFrame, keep=("file_id",)) -> DataFrame:

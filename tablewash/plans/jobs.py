@@ -27,6 +27,7 @@ class CleaningOutputs:
     report: DataFrame
     date_audit: DataFrame
     csv_path: str
+    raw_counts: profile.TableCounts
 
 
 def run_cleaning_job(spark: SparkSession, raw: DataFrame, terms: DataFrame, out_dir: str, spec: CleaningSpec = MOVIE_SPEC) -> CleaningOutputs:
@@ -36,18 +37,25 @@ def run_cleaning_job(spark: SparkSession, raw: DataFrame, terms: DataFrame, out_
     ``report/``, ``columns/`` (types and missing cells before and after) and ``date_audit/``
     (one small Parquet table each).
     """
-    result = clean_table(raw, spec, terms)
-    table = materialize(result.table)
+    entity = spec.entity or spec.order_by
+    watched, raw_counts = profile.count_on_the_way(raw, [c for c in raw.columns if c != spec.order_by])
+    result = clean_table(watched, spec, terms)
+    watched, clean_counts = profile.count_on_the_way(result.table, [c for c in result.table.columns if c != spec.order_by])
+    table = materialize(watched)
     csv_path = write_csv_folder(table, f"{out_dir}/clean_csv", drop=[spec.order_by], order_by=spec.order_by)
-    report = profile.quality_report(raw.drop(spec.order_by), table.drop(spec.order_by), spec.entity or spec.order_by)
+    dirty = raw_counts(raw)
+    # Only the entities need another look at the raw table, at that column alone.
+    entities = [profile.distinct_count(side, entity, "n") for side in (raw, table)]
+    report, columns = profile.reports_from_counts(dirty, clean_counts(table), *entities)
     report.coalesce(1).write.parquet(f"{out_dir}/report")
-    profile.column_report(raw.drop(spec.order_by), table.drop(spec.order_by)).coalesce(1).write.parquet(f"{out_dir}/columns")
+    columns.coalesce(1).write.parquet(f"{out_dir}/columns")
     result.date_audit.coalesce(1).write.parquet(f"{out_dir}/date_audit")
     return CleaningOutputs(
         table=table,
         report=spark.read.parquet(f"{out_dir}/report"),
         date_audit=spark.read.parquet(f"{out_dir}/date_audit"),
         csv_path=csv_path,
+        raw_counts=dirty,
     )
 
 
@@ -143,20 +151,22 @@ def catalog_analysis_notebook(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "catalog_analysis")
     raw = read_table(spark, data_dir, "movie_records")
     terms = read_table(spark, data_dir, "cleaning_terms")
-    cleaned = run_cleaning_job(spark, raw, terms, out_dir).table
+    cleaned = run_cleaning_job(spark, raw, terms, out_dir)
     numbers = profile.numeric_summary(raw, profile.numeric_columns(raw, exclude=["row_id"]))
     statistics = F.inline(F.array(*[
         F.struct(F.concat_ws(".", "column_name", F.lit(c)).alias("label"), F.col(c).cast("double").alias("value")) for c in numbers.columns[1:]
     ]))
+    counts = cleaned.raw_counts
+    schema = "label string, value double"
     profiles = {
-        "raw_null_profile": profile.null_profile(raw).select(F.col("column_name").alias("label"), F.col("null_count").cast("double").alias("value")),
-        "raw_schema_profile": profile.schema_profile(raw).select(
-            F.concat_ws(" ", "column_name", "data_type").alias("label"), F.col("non_null_count").cast("double").alias("value")
+        "raw_null_profile": spark.createDataFrame([(c, float(n)) for c, n in counts.missing.items()], schema),
+        "raw_schema_profile": spark.createDataFrame(
+            [(f"{c} {kind}", float(counts.rows - counts.missing[c])) for c, kind in counts.types.items()], schema
         ),
         "raw_numeric_summary": numbers.select(statistics),
     }
     parts = [table.select(F.lit(name).alias("chart"), "label", "value") for name, table in profiles.items()]
-    for name, table in chart_tables(cleaned).items():
+    for name, table in chart_tables(cleaned.table).items():
         parts.append(table.select(F.lit(name).alias("chart"), "label", "value"))
     out = parts[0]
     for p in parts[1:]:
