@@ -255,12 +255,13 @@ def _pairs_of_long_keys(keys: DataFrame, t: float) -> DataFrame:
     return pairs.filter((F.col("a.key") < F.col("b.key")) & (F.greatest("a.len", "b.len") > PIECE_LENGTH)).select("a", "b")
 
 
-def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column | None = None) -> DataFrame:
+def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column | None = None, any_long: bool = True) -> DataFrame:
     """All ordered pairs of distinct keys scoring at least ``threshold`` (over 0), with their score.
 
     ``keys`` has columns ``key`` and ``len``. ``query_filter`` restricts the left side (the
     keys that search); every key is a target. Returns ``qkey, tkey, score`` without the
-    trivial pairs of a key with itself. Each pair is scored once for both directions.
+    trivial pairs of a key with itself. Each pair is scored once for both directions. The steps
+    for keys over ``PIECE_LENGTH`` characters are left out if there are not ``any_long`` ones.
     """
     t = float(threshold)
     # Keys are few and short, but each gives many pieces, so they are dealt to all cores.
@@ -270,7 +271,7 @@ def similar_key_pairs(keys: DataFrame, threshold: float, query_filter: Column |
     # (one per shared piece) are removed, so only surviving pairs are shuffled.
     total = F.col("a.len") + F.col("b.len")
     pairs = _pairs_by_pieces(keys, t)
-    if keys.filter(F.col("len") > PIECE_LENGTH).limit(1).count():
+    if any_long:
         pairs = pairs.unionByName(_pairs_of_long_keys(keys, t))
     cand = (
         pairs.filter((F.col("a.searches") | F.col("b.searches")) & _length_compatible(F.col("a.len"), F.col("b.len"), t))
@@ -309,15 +310,16 @@ def _pairs_with_falling_threshold(keys: DataFrame, threshold: float, k: int) ->
     A key that has ``k`` rows at one threshold keeps what it found there and is not searched for at
     the next. All its pairs down to that threshold are there, so ties are complete.
     """
+    any_long = keys.filter(F.col("len") > PIECE_LENGTH).limit(1).count() > 0
     keys, done = keys.withColumn("searches", F.col("n_rows") < F.lit(k)), []
     for part in EARLIER_SEARCHES:
-        pairs = materialize(similar_key_pairs(keys, threshold + part * (100.0 - threshold), F.col("searches")))
+        pairs = materialize(similar_key_pairs(keys, threshold + part * (100.0 - threshold), F.col("searches"), any_long))
         rows = keys.select(F.col("key").alias("tkey"), "n_rows")
         found = pairs.join(rows, "tkey").groupBy(F.col("qkey").alias("key")).agg(F.sum("n_rows").alias("_found"))
-        keys = keys.join(found, "key", "left").withColumn("_full", F.coalesce("_found", F.lit(0)) + F.col("n_rows") >= k).drop("_found")
+        keys = materialize(keys.join(found, "key", "left").withColumn("_full", F.coalesce("_found", F.lit(0)) + F.col("n_rows") >= k).drop("_found"))
         done.append(pairs.join(keys.filter("searches AND _full").select(F.col("key").alias("qkey")), "qkey", "left_semi"))
         keys = keys.withColumn("searches", F.expr("searches AND NOT _full")).drop("_full")
-    pairs = similar_key_pairs(keys, threshold, F.col("searches"))
+    pairs = similar_key_pairs(keys, threshold, F.col("searches"), any_long)
     for earlier in done:
         pairs = pairs.unionByName(earlier)
     return pairs
@@ -325,7 +327,7 @@ def _pairs_with_falling_threshold(keys: DataFrame, threshold: float, k: int) ->
 
 def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFrame:
     """``key, rank, match_row_id, match_name, score`` for every key, ``rank`` 1..k."""
-    keys = first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key"))
+    keys = materialize(first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key")))
     pairs = _pairs_with_falling_threshold(keys, threshold, k)
     own = keys.select(F.col("key").alias("qkey"), F.col("key").alias("tkey"), F.lit(100.0).alias("score"))
     matches = own.unionByName(pairs)
