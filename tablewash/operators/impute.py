@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewash.functions.text import nan_to_null, parse_ymd_date
@@ -149,3 +149,58 @@ def impute_from_counts(df: DataFrame, cols: Sequence[str], group: str, counts: D
     filled = df.join(medians, F.col(group).eqNullSafe(F.col("_group")), "left").crossJoin(F.broadcast(means))
     filled = filled.withColumns({c: F.coalesce(F.col(c), F.col(f"_median_{c}"), F.col(f"_mean_{c}")) for c in cols})
     return filled.select(*df.columns)
+
+
+def imputation_errors(df: DataFrame, cols: Sequence[str], group: str) -> DataFrame:
+    """``column_name, way, filled, mean_abs_error``: how far each way of filling misses known values.
+
+    Each present value is treated as if it alone were missing. ``row`` fills it with the mean of the
+    row's other values, ``group`` with the median and ``mean`` with the mean of its column's other
+    values, in the group and overall. ``filled`` counts the values that a way could fill.
+
+    Equal values of a group have the same error, so the last two are worked out once for each
+    distinct value, from counts.
+    """
+
+    def errors(way: str, frame: DataFrame, fills: dict[str, tuple[Column, Column, Column]]) -> DataFrame:
+        # One row: the sums over all values that could be filled.
+        sums = []
+        for c, (value, fill, rows) in fills.items():
+            sums += [F.coalesce(F.sum(F.when(fill.isNotNull() & value.isNotNull(), rows)), F.lit(0)), F.sum(F.abs(fill - value) * rows)]
+        totals = frame.agg(*[s.alias(f"_{i}") for i, s in enumerate(sums)])
+        return totals.select(F.inline(F.array(*[
+            F.struct(
+                F.lit(c).alias("column_name"), F.lit(way).alias("way"), F.col(f"_{2 * i}").cast("bigint").alias("filled"),
+                F.try_divide(f"_{2 * i + 1}", f"_{2 * i}").alias("mean_abs_error"),
+            )
+            for i, c in enumerate(fills)
+        ])))
+
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    by_row = {}
+    for c, value in values.items():
+        others = F.array_compact(F.array(*[v for name, v in values.items() if name != c]))
+        mean = F.try_divide(F.aggregate(others, F.lit(0.0), lambda a, b: a + b), F.size(others))
+        by_row[c] = (value, mean, F.lit(1))
+
+    known = count_values(df, cols, group).filter("value IS NOT NULL")
+    same = Window.partitionBy(group, "column_name")
+    known = known.withColumn("_up_to", F.sum("rows").over(same.orderBy("value"))).withColumn("_n", F.sum("rows").over(same))
+    # The middle of the others lies at most two places from the middle of all.
+    low = F.expr("(_n - 2) div 2")
+    for i in range(3):
+        known = known.withColumn(f"_at{i}", F.min(F.when(F.col("_up_to") > low + i, F.col("value"))).over(same))
+    before = F.col("_up_to") - F.col("rows")
+    other = lambda i: F.when(low + i < before, F.col(f"_at{i}")).otherwise(F.col(f"_at{i + 1}"))
+    upper = F.when(F.col("_n") % 2 == 0, other(0)).otherwise(other(1))
+    known = known.withColumn("_median", F.when(F.col("_n") > 1, (other(0) + upper) / 2))
+    totals = known.groupBy("column_name").agg(F.sum(F.col("value") * F.col("rows")).alias("_sum"), F.sum("rows").alias("_all"))
+    # One row for each column.
+    known = known.join(F.broadcast(totals), "column_name")
+    mean = F.try_divide(F.col("_sum") - F.col("value"), F.col("_all") - 1)
+    of = lambda c, fill: (F.col("value"), F.when(F.col("column_name") == c, fill), F.col("rows"))
+    return (
+        errors("row", df, by_row)
+        .unionByName(errors("group", known, {c: of(c, F.col("_median")) for c in cols}))
+        .unionByName(errors("mean", known, {c: of(c, mean) for c in cols}))
+    )

@@ -129,6 +129,37 @@ GROUP BY 1
 """
 
 
+# Elements of the people lists that stand for nobody, or belong to the name before them.
+NO_PERSONS = ("", "nr", "jr.")
+
+
+def director_actor_collaborations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every director and actor who made a movie together, and how many.
+
+    A movie is one title, release date and list of directors, however many rows have it, and its
+    cast is that of all of them. Names are compared without accents.
+    """
+    key = ["movie_title", "original_release_date", "directors"]
+    people = lambda names: F.array_except(F.transform(split_trimmed(names, ","), fold_ascii), F.array(*map(F.lit, NO_PERSONS)))
+    cast = published(spark, data_dir).select(*key, F.explode(people("actors")).alias("actor")).distinct()
+    pairs = cast.select("actor", F.explode(people("directors")).alias("director")).filter("director <> actor")
+    return pairs.groupBy("director", "actor").agg(F.count(F.lit(1)).alias("movie_count"))
+
+
+def _people_sql(role: str) -> str:
+    movie = "movie_title, original_release_date, directors"
+    return f"(SELECT DISTINCT {movie}, {fold_sql('p')} AS {role} FROM (SELECT *, unnest({split_strip_sql(role + 's')}) AS p FROM published_catalog))"
+
+
+DIRECTOR_ACTOR_COLLABORATIONS_SQL = f"""
+SELECT director, actor, count(*) AS movie_count
+FROM {_people_sql('director')} d JOIN {_people_sql('actor')} a
+  ON d.movie_title = a.movie_title AND d.original_release_date = a.original_release_date AND d.directors = a.directors
+WHERE director <> actor AND director NOT IN ('', 'nr', 'jr.') AND actor NOT IN ('', 'nr', 'jr.')
+GROUP BY ALL
+"""
+
+
 def clean_catalog_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movies the clean catalog lists more than once because their raw spellings differed.
 

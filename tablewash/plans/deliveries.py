@@ -7,7 +7,7 @@ Records are ordered by landing: ``received_at``, then ``file_id``, then ``record
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewash.operators import relational
@@ -113,6 +113,37 @@ def quarantined_catalog_records(spark: SparkSession, data_dir: str) -> DataFrame
     return malformed_records(records, keep=("file_id", "file_name", "record_no"))
 
 
+def movie_versions(records: DataFrame) -> DataFrame:
+    """Every state that a delivered movie has been in, and from when to when it held.
+
+    ``records`` are typed catalog records with ``LANDING_ORDER``. A record that says the same as the
+    one before it, in all columns, is no new version. Only a digest of the columns is compared, and
+    repeats within a day go first, so that a movie that is delivered all the time isn't left to one
+    task with all its records.
+    """
+    # Unlike text joined from the columns, JSON tells a null from an empty cell; -0.0 equals 0.0.
+    values = [(F.col(c) + 0.0 if t == "double" else F.col(c)).alias(c) for c, t in CATALOG_COLUMNS]
+    state = F.sha2(F.to_json(F.struct(*values)), 256).alias("_state")
+    shown = ("runtime", "tomatometer_rating", "audience_rating", "audience_count")
+    states = records.filter("movie_title IS NOT NULL").select(*LANDING_ORDER, *MOVIE_KEY, *shown, state, F.to_date("received_at").alias("_day"))
+    for keys in ([*MOVIE_KEY, "_day"], MOVIE_KEY):
+        earlier = F.lag("_state").over(Window.partitionBy(*keys).orderBy(*LANDING_ORDER))
+        states = states.withColumn("_earlier", earlier).filter("_earlier IS NULL OR _earlier <> _state")
+    in_order = Window.partitionBy(*MOVIE_KEY).orderBy(*LANDING_ORDER)
+    return states.select(
+        "file_id", "record_no", *MOVIE_KEY,
+        F.row_number().over(in_order).cast("bigint").alias("version"),
+        F.col("received_at").alias("valid_from"),
+        F.lead("received_at").over(in_order).alias("valid_to"),
+        *shown,
+    )
+
+
+def delivered_movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version history of every delivered movie; the version without an end is the current one."""
+    return movie_versions(well_formed_records(spark, data_dir))
+
+
 def write_consolidated_csv(records: DataFrame, path: str) -> str:
     """Write delivered records, in landing order, as one headed CSV file in the folder ``path``.
 

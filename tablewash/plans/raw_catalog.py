@@ -324,6 +324,39 @@ FROM (SELECT {_GENRE_SET_SQL} AS genre_set, {nan_null_sql('tomatometer_rating')}
 """
 
 
+def rating_imputation_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each way of filling a missing rating misses the ratings that are known.
+
+    Judged on the first row of each movie, as cleaning keeps it.
+    """
+    titled = relational.require_not_null(records(spark, data_dir), ["movie_title"])
+    movies = relational.dedup_keep_first(titled, DUPLICATE_KEY, ["row_id"]).withColumn("genre_set", genre_set_key())
+    errors = impute.imputation_errors(movies, RATINGS, "genre_set")
+    way = F.when(F.col("way") == "group", "genre").otherwise(F.col("way"))
+    return errors.select(F.col("column_name").alias("rating_column"), way.alias("way"), F.col("filled").alias("filled_count"), "mean_abs_error")
+
+
+RATING_IMPUTATION_ERROR_SQL = f"""
+WITH movies AS (
+  SELECT row_id, {_GENRE_SET_SQL} AS g, {nan_null_sql('tomatometer_rating')} AS t, {nan_null_sql('audience_rating')} AS a
+  FROM movie_records WHERE movie_title IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY movie_title, original_release_date, directors ORDER BY row_id) = 1
+), cells AS (
+  SELECT row_id, g, 'tomatometer_rating' AS rating_column, t AS v, a AS other FROM movies
+  UNION ALL SELECT row_id, g, 'audience_rating', a, t FROM movies
+), ways AS (
+  SELECT rating_column, 'row' AS way, v, other AS fill FROM cells
+  UNION ALL
+  SELECT x.rating_column, 'genre', any_value(x.v), quantile_cont(y.v, 0.5)
+  FROM cells x LEFT JOIN cells y ON x.rating_column = y.rating_column AND x.g = y.g AND x.row_id <> y.row_id
+  GROUP BY x.rating_column, x.row_id
+  UNION ALL
+  SELECT rating_column, 'mean', v, (sum(v) OVER c - v) / nullif(count(v) OVER c - 1, 0) FROM cells WINDOW c AS (PARTITION BY rating_column)
+)
+SELECT rating_column, way, count(v - fill) AS filled_count, avg(abs(v - fill)) AS mean_abs_error FROM ways GROUP BY ALL
+"""
+
+
 # ----------------------------------------------------------------------------- rows and columns
 
 

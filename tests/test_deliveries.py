@@ -107,3 +107,21 @@ def test_stray_quotes_match_standard_csv_reader(spark):
     assert {r["file_id"] for r in rows} == {1, 2}
     quarantined = [r["raw_record"] for r in malformed_records(parse_delivery_records(files), expected_fields=3).collect()]
     assert "," in quarantined and 'open,"to, the\nend' in quarantined
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_movie_history_equals_a_scan_in_landing_order(spark, folder):
+    records = deliveries.well_formed_records(spark, data_dir(folder)).orderBy(*deliveries.LANDING_ORDER).collect()
+    last, expected = {}, {}
+    for r in records:
+        values, key = tuple(r[name] for name, _ in CATALOG_COLUMNS), tuple(r[c] for c in deliveries.MOVIE_KEY)
+        if r["movie_title"] is None or last.get(key, (None,))[0] == values:
+            continue
+        if key in last:
+            expected[last[key][1]][2] = r["received_at"]
+        place = (r["file_id"], r["record_no"])
+        expected[place] = [last[key][2] + 1 if key in last else 1, r["received_at"], None, r["audience_count"]]
+        last[key] = (values, place, expected[place][0])
+    found = deliveries.delivered_movie_history(spark, data_dir(folder)).collect()
+    assert {(r["file_id"], r["record_no"]): [r["version"], r["valid_from"], r["valid_to"], r["audience_count"]] for r in found} == expected
+    assert len(found) == len(expected) > len(last)
