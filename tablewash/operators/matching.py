@@ -330,7 +330,11 @@ def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFram
     keys = materialize(first_k.groupBy("key").agg(F.count(F.lit(1)).alias("n_rows")).withColumn("len", F.length("key")))
     pairs = _pairs_with_falling_threshold(keys, threshold, k)
     own = keys.select(F.col("key").alias("qkey"), F.col("key").alias("tkey"), F.lit(100.0).alias("score"))
-    matches = own.unionByName(pairs)
+    return _best_rows(own.unionByName(pairs), first_k, k)
+
+
+def _best_rows(matches: DataFrame, first_k: DataFrame, k: int) -> DataFrame:
+    """``key, rank, match_row_id, match_name, score``: the best ``k`` rows of the keys matched with each key."""
     targets = first_k.select(F.col("key").alias("tkey"), F.col("row_id").alias("match_row_id"), F.col("name").alias("match_name"))
     cand = matches.join(targets, on="tkey")
     w = Window.partitionBy("qkey").orderBy(F.col("score").desc(), F.col("match_row_id").asc())
@@ -341,6 +345,17 @@ def _best_rows_per_key(first_k: DataFrame, threshold: float, k: int) -> DataFram
     )
 
 
+def _most_frequent(best: DataFrame) -> DataFrame:
+    """``key, canonical``: the spelling that most of a key's best rows have; ties go to the best rank."""
+    votes = best.groupBy("key", "match_name").agg(F.count(F.lit(1)).alias("votes"), F.min("rank").alias("best_rank"))
+    return votes.groupBy("key").agg(F.max_by("match_name", F.struct(F.col("votes"), (-F.col("best_rank")).alias("r"))).alias("canonical"))
+
+
+def vote_for_names(matches: DataFrame, first_k: DataFrame, k: int) -> DataFrame:
+    """``key, canonical`` from matches ``qkey, tkey, score``, each key's match with itself included."""
+    return _most_frequent(_best_rows(matches, first_k, k))
+
+
 def similarity_join(
     df: DataFrame, name_col: str, order_col: str, threshold: float = 85.0, k: int = 5
 ) -> DataFrame:
@@ -367,10 +382,7 @@ def canonical_name_mapping(
     """
     rows, first_k = _keyed_rows(df, name_col, order_col, k)
     best = _best_rows_per_key(first_k, threshold, k)
-    votes = best.groupBy("key", "match_name").agg(F.count(F.lit(1)).alias("votes"), F.min("rank").alias("best_rank"))
-    winner = votes.groupBy("key").agg(
-        F.max_by("match_name", F.struct(F.col("votes"), (-F.col("best_rank")).alias("r"))).alias("canonical")
-    )
+    winner = _most_frequent(best)
     names = rows.select("name", "key").distinct()
     return names.join(winner, on="key").select("name", "canonical")
 

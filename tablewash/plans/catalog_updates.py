@@ -3,6 +3,7 @@
 An update reads the catalog's key columns to see which movies are new, and writes only those. Their
 missing ratings are filled from the ratings of the whole catalog, old and new. These are kept as
 counts of each value per genre set, which can be added up, so the catalog isn't read for them again.
+Their studio names are resolved together with all names so far, which an index keeps.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewash.functions.text import parse_ymd_date
 from tablewash.operators import impute, text
+from tablewash.operators.name_index import NameIndex
 from tablewash.plans.cleaning import MOVIE_SPEC, CleaningSpec, clean_table
 from tablewash.plans.deliveries import LANDING_ORDER, deliveries, delivery_records
 from tablewash.plans.sql_snippets import canonical_string_sql, nan_null_sql, parse_date_sql
@@ -26,9 +28,10 @@ from tablewash.sources.tables import read_table
 class GrowingCatalog:
     """A published catalog and, in ``folder``, all that updates add to it.
 
-    ``appended/`` holds the new movies, in the columns of ``published``, and ``rating_counts/`` the
-    ratings of all movies (``impute.count_values``). Each update adds files to both, the counts
-    last; if one dies between the two, ``start`` a new folder with ``movies()`` as the catalog.
+    ``appended/`` holds the new movies, in the columns of ``published``, ``rating_counts/`` the
+    ratings of all movies (``impute.count_values``) and ``names/`` their studios (``NameIndex``).
+    Each update adds files to all three, the movies first; if one dies in between, ``start`` a new
+    folder with ``movies()`` as the catalog.
     """
 
     published: DataFrame
@@ -36,9 +39,12 @@ class GrowingCatalog:
     spec: CleaningSpec = MOVIE_SPEC
 
     def start(self) -> GrowingCatalog:
-        """Set up an empty ``folder``: no movies appended yet, and the published ratings counted."""
+        """Set up an empty ``folder``: no movies appended yet, and the published ones counted and indexed."""
+        spec = self.spec
         self.published.limit(0).write.parquet(f"{self.folder}/appended")
         self._count(self.published, "errorifexists")
+        names = NameIndex.empty(self.published.sparkSession, spec.entity_threshold, spec.entity_candidates)
+        names.add(self.published, spec.entity, "row_id").write(f"{self.folder}/names")
         return self
 
     def _count(self, movies: DataFrame, mode: str) -> None:
@@ -52,6 +58,10 @@ class GrowingCatalog:
     def rating_counts(self) -> DataFrame:
         return self.published.sparkSession.read.parquet(f"{self.folder}/rating_counts")
 
+    def names(self) -> NameIndex:
+        spec = self.spec
+        return NameIndex.read(self.published.sparkSession, f"{self.folder}/names", spec.entity_threshold, spec.entity_candidates)
+
     def append(self, raw: DataFrame, terms: DataFrame) -> DataFrame:
         """Append the movies of ``raw`` that the catalog lacks, and return them with their raw row ids.
 
@@ -62,17 +72,18 @@ class GrowingCatalog:
         spec, key = self.spec, list(self.spec.duplicate_key)
         found = raw.dropna(subset=list(spec.required)).select(spec.order_by, *clean_movie_key(spec))
         new = found.groupBy(*key).agg(F.min(spec.order_by).alias(spec.order_by)).join(self.movies(), key, "left_anti")
-        new = materialize(new.select(spec.order_by), "new-movies")
+        last = self.movies().agg(F.coalesce(F.max("row_id"), F.lit(0))).first()[0]
+        numbered = new.select(spec.order_by).orderBy(spec.order_by).withColumn("_id", F.monotonically_increasing_id() + last + 1)
+        new = materialize(numbered, "new-movies")
         # The cleaning looks for repeats once more, on raw text, and finds none.
-        cleaned = clean_table(raw.join(new, spec.order_by, "left_semi"), spec, terms, self.rating_counts())
+        chosen = raw.join(new, spec.order_by).drop(spec.order_by)
+        cleaned = clean_table(chosen, replace(spec, order_by="_id"), terms, self.rating_counts(), self.names())
         rows = materialize(cleaned.table, "cleaned-movies")
 
-        last = self.movies().agg(F.coalesce(F.max("row_id"), F.lit(0)).alias("last"))
-        numbered = rows.orderBy(spec.order_by).withColumn("row_id", F.monotonically_increasing_id()).crossJoin(F.broadcast(last))
-        numbered = numbered.withColumn("row_id", F.col("last") + 1 + F.col("row_id")).select(*self.published.columns)
-        numbered.write.mode("append").parquet(f"{self.folder}/appended")
+        rows.withColumnRenamed("_id", "row_id").select(*self.published.columns).write.mode("append").parquet(f"{self.folder}/appended")
         self._count(rows, "append")
-        return rows
+        cleaned.names.write(f"{self.folder}/names")
+        return rows.join(new, "_id").drop("_id")
 
 
 def clean_movie_key(spec: CleaningSpec = MOVIE_SPEC) -> list:

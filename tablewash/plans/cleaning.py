@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewash.operators import impute, matching, profile, relational, text
+from tablewash.operators.name_index import NameIndex
 from tablewash.session import materialize
 from tablewash.sources.tables import terms_by_role
 
@@ -89,6 +90,7 @@ MOVIE_SPEC = CleaningSpec(
 class CleaningResult:
     table: DataFrame
     date_audit: DataFrame
+    names: NameIndex | None = None
 
 
 # Number of a row's date cells that were null before they were filled, for the audit.
@@ -117,13 +119,18 @@ def _base(raw: DataFrame, spec: CleaningSpec, stop_terms: list[str]) -> DataFram
     return df
 
 
-def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame, known_ratings: DataFrame | None = None) -> CleaningResult:
+def clean_table(
+    raw: DataFrame, spec: CleaningSpec, terms: DataFrame, known_ratings: DataFrame | None = None, known_names: NameIndex | None = None
+) -> CleaningResult:
     """Run the whole cleaning of ``spec`` over ``raw``, with term lists from ``terms``.
 
     ``terms`` is a ``(role, position, term)`` table: each categorical column's vocabulary
     is the role of the same name, and entity stop words are ``spec.entity_stop_role``.
     ``known_ratings`` counts the ratings of a catalog that the cleaned rows will join (see
-    ``impute.count_values``), so that missing ones are filled from both together.
+    ``impute.count_values``), so that missing ones are filled from both together, and
+    ``known_names`` its entity names, with which those of the new rows are resolved. The order
+    column must then be a long that places the new rows among the old. The result holds the
+    index with the new names.
     """
     roles = list(spec.categorical) + ([spec.entity_stop_role] if spec.entity else [])
     listed = terms_by_role(terms, roles)
@@ -145,12 +152,17 @@ def clean_table(raw: DataFrame, spec: CleaningSpec, terms: DataFrame, known_rati
         out = matching.match_vocabularies(out, vocabularies, spec.vocabulary_threshold, spec.fill_text)
 
     if spec.entity:
-        mapping = matching.canonical_name_mapping(
-            base, spec.entity, spec.order_by, spec.entity_threshold, spec.entity_candidates
-        ).withColumnRenamed("name", "_entity")
+        if known_names is None:
+            names, mapping = None, matching.canonical_name_mapping(
+                base, spec.entity, spec.order_by, spec.entity_threshold, spec.entity_candidates
+            )
+        else:
+            names = known_names.add(base, spec.entity, spec.order_by)
+            mapping = names.mapping.drop("key")
+        mapping = mapping.withColumnRenamed("name", "_entity")
         out = out.join(mapping, out[spec.entity] == F.col("_entity"), "left").withColumn(
             spec.entity, F.coalesce(F.col("canonical"), F.col(spec.entity))
         ).drop("_entity", "canonical")
 
     columns = [spec.order_by, *spec.output_columns] if spec.output_columns else out.columns
-    return CleaningResult(table=out.select(*columns), date_audit=audit)
+    return CleaningResult(table=out.select(*columns), date_audit=audit, names=names if spec.entity else None)

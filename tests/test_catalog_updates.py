@@ -37,12 +37,14 @@ def test_updates_in_parts_keep_the_counts_of_the_whole_catalog(spark, tmp_path):
     half = F.col("row_id") % 2 == 0
     first, second = (catalog.append(raw.filter(part), terms).count() for part in (half, ~half))
     assert first > 0 and second > 0
-    assert catalog.append(raw, terms).count() == 0
+    assert catalog.append(raw, terms).count() == catalog.append(raw, terms).count() == 0
     movies = catalog.movies()
     assert movies.count() == catalog.published.count() + first + second
     stored = catalog.rating_counts().groupBy("genres", "column_name", "value").agg(F.sum("rows").alias("rows"))
     whole = impute.count_values(movies, MOVIE_SPEC.ratings, "genres")
     assert stored.exceptAll(whole).count() == whole.exceptAll(stored).count() == 0
+    studios = movies.select("production_company").distinct().join(catalog.names().mapping, F.col("production_company") == F.col("name"), "left_anti")
+    assert studios.filter("production_company IS NOT NULL").count() == 0
 
 
 def test_large_groups_have_exact_medians_too(spark, monkeypatch):
