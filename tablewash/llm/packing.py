@@ -10,8 +10,8 @@ so only a shard's last sequence has padding.
 
 from __future__ import annotations
 
+import re
 import unicodedata
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,6 +31,8 @@ from tablewash.sources import read_table
 SEQUENCE_TOKENS = 4096
 END_ID = 2
 SHARD_TOKENS = 2_000_000
+# What a document adds to a shard besides its tokens, in tokens.
+DOCUMENT_COST = 50
 # Terms in at least one of so many documents have a row with every document's weight.
 COMMON_TERM = 16
 BM25_K1, BM25_B = 1.2, 0.75
@@ -41,6 +43,8 @@ _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\
 # Stands between words that are encoded together; no word holds it.
 _BETWEEN_WORDS = "\r"
 _WORD_END = "</w>"
+# Characters from the first one on lie beyond the basic plane; no letters are known after the last.
+FIRST_ASTRAL, LAST_TRIED = "\U00010000", 0x34000
 # Texts with one of these go to the tokenizer whole: separators that Python sees otherwise, a
 # letter whose lower case depends on its neighbours, and the start of a special token.
 _PECULIAR = ("\x1c", "\x1d", "\x1e", "\x1f", "\x85", "Σ", "<|")
@@ -71,8 +75,12 @@ class WordIds:
     come from a bounded cache afterwards.
     """
 
-    def __init__(self, tokenizer: Tokenizer, max_cached: int = CACHED_WORDS):
+    def __init__(self, tokenizer: Tokenizer, max_cached: int = CACHED_WORDS, odd: str = ""):
         self._tokenizer, self._max = tokenizer, max_cached
+        # Texts with one of these go to the tokenizer whole. The pattern is quick, but also finds
+        # every character beyond the basic plane.
+        self._odd = frozenset(odd)
+        self._maybe_odd = re.compile("[" + "".join(c for c in odd if c < FIRST_ASTRAL) + f"{FIRST_ASTRAL}-\U0010ffff]")
         self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._known: dict[str, bytes] = {}
         self._encode_parts = _word_encoding(tokenizer).encode_ordinary
@@ -89,8 +97,15 @@ class WordIds:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if any(mark in text for mark in _PECULIAR):
+        odd = any(mark in text for mark in _PECULIAR)
+        if not (odd or text.isascii()):
+            odd = self._maybe_odd.search(text) is not None and not self._odd.isdisjoint(text)
+        if odd:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+        return b"".join(self.encode_words(text))
+
+    def encode_words(self, text: str) -> list[bytes]:
+        """The packed ids of each word of a text without odd characters."""
         words = (text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split()
         found = list(map(self._known.get, words))
         if missed := [i for i, ids in enumerate(found) if ids is None]:
@@ -101,21 +116,38 @@ class WordIds:
                 self._known = {}
             if len(new) <= self._max:
                 self._known.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST_CACHED_WORD)
-        return b"".join(found)
+        return found
+
+
+@lru_cache(maxsize=1)
+def odd_characters(tokenizer_file: str) -> str:
+    """Characters that the tokenizer sees otherwise than Python, whose tables know other letters.
+
+    Every character that either may know is tried between two letters.
+    """
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    chars = [c for c in map(chr, [*range(128, 0xD800), *range(0xE000, LAST_TRIED)]) if not c.isspace() and c not in _PECULIAR]
+    words = [f"a{c}a" for c in chars]
+    ours = WordIds(tokenizer, max_cached=0)
+    found = ours.encode_words("\n".join(words))
+    theirs = tokenizer.encode_batch(words, add_special_tokens=False)
+    return "".join(c for c, mine, other in zip(chars, found, theirs) if mine != np.array(other.ids, ours.dtype).tobytes())
 
 
 @lru_cache(maxsize=1)
-def _worker_word_ids(tokenizer_file: str) -> WordIds:
+def _worker_word_ids(tokenizer_file: str, odd: str) -> WordIds:
     """One encoder for all tasks of a Python worker, so that its cache stays warm."""
-    return WordIds(Tokenizer.from_file(tokenizer_file))
+    return WordIds(Tokenizer.from_file(tokenizer_file), odd=odd)
 
 
 def token_ids(text: Column, tokenizer_file: str | None = None, end_id: int = END_ID) -> Column:
     """The packed token ids of whole texts with ``end_id`` after each; a null text has only that."""
 
+    odd = odd_characters(tokenizer_path(tokenizer_file, "word_bpe_49k.json"))
+
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        words = _worker_word_ids(tokenizer_path(tokenizer_file, "word_bpe_49k.json"))
+        words = _worker_word_ids(tokenizer_path(tokenizer_file, "word_bpe_49k.json"), odd)
         end = np.array([end_id], words.dtype).tobytes()
         for texts in batches:
             yield pd.Series([words.encode(t) + end for t in texts], dtype=object)
@@ -182,20 +214,36 @@ class LexicalIndex:
         return total
 
 
+def most_similar_first(similar: np.ndarray, docs: np.ndarray) -> Iterator[int]:
+    """``docs`` by falling similarity, then by number; only as many are sorted as are taken."""
+    take = 64
+    while len(docs):
+        scores = similar[docs]
+        if take < len(docs):
+            least = np.partition(scores, len(docs) - take)[len(docs) - take]
+            above, ties = np.flatnonzero(scores > least), np.flatnonzero(scores == least)
+            chosen = np.concatenate([above, ties[: take - len(above)]])
+        else:
+            chosen = np.arange(len(docs))
+        yield from docs[chosen[np.lexsort((docs[chosen], -scores[chosen]))]].tolist()
+        docs, take = np.delete(docs, chosen), take * 4
+
+
 def pack_shard(docs: list[np.ndarray], index: LexicalIndex, size: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces ``(document, start, length, sequence, offset)`` that fill windows of ``size``."""
     unused = np.ones(len(docs), bool)
     sequence, offset, first = 0, 0, 0
-    similar = np.zeros(len(docs))
+    neighbours: Iterator[int] = iter(())
     for _ in range(len(docs)):
         if offset:  # the unused document that is most similar to the window's seed
-            doc = int(np.where(unused, similar, -1.0).argmax())
+            doc = next(neighbours)
         else:
             while not unused[first]:
                 first += 1
             doc = first
-            similar = index.scores(doc)
         unused[doc] = False
+        if not offset and len(docs[doc]) < size:
+            neighbours = most_similar_first(index.scores(doc), np.flatnonzero(unused))
         start = 0
         while start < len(docs[doc]):
             length = min(len(docs[doc]) - start, size - offset)
@@ -203,13 +251,15 @@ def pack_shard(docs: list[np.ndarray], index: LexicalIndex, size: int) -> Iterat
             start, offset = start + length, offset + length
             if offset == size:
                 sequence, offset = sequence + 1, 0
-                if start < len(docs[doc]):
-                    similar = index.scores(doc)
+                if 0 < len(docs[doc]) - start < size:
+                    neighbours = most_similar_first(index.scores(doc), np.flatnonzero(unused))
 
 
 def _shard_of(tokens: DataFrame, idf: np.ndarray, dtype: np.dtype, n_docs: int, n_tokens: int, shard_tokens: int) -> Column:
     """The shard of each row of ``tokens``: rows with the same telling terms share one."""
-    if n_tokens <= shard_tokens:
+    # Documents count as well as tokens, so that a shard of very short ones stays small too.
+    total = n_tokens + n_docs * DOCUMENT_COST
+    if total <= shard_tokens:
         return F.lit(0).cast("long")
 
     def vectors_of(packed: pd.Series) -> np.ndarray:
@@ -220,12 +270,12 @@ def _shard_of(tokens: DataFrame, idf: np.ndarray, dtype: np.dtype, n_docs: int,
         return pd.Series([v.tobytes() for v in vectors_of(packed).astype(np.float16)], dtype=object)
 
     row = F.xxhash64("id", "ids")
-    share = min(1.0, sample_size(n_tokens / shard_tokens) / n_docs)
+    share = min(1.0, sample_size(total / shard_tokens) / n_docs)
     picked = tokens.withColumn("row", row).filter(F.pmod("row", F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = picked.select("row", F.octet_length("ids").alias("size"), vector("ids").alias("vector")).toPandas().sort_values("row")
     vectors = np.frombuffer(b"".join(sample["vector"]), np.float16).reshape(len(sample), -1).astype(np.float32)
-    sizes = sample["size"].to_numpy(float)
-    tree = TopicTree(vectors, sizes * (n_tokens / max(sizes.sum(), 1)), shard_tokens)
+    sizes = sample["size"].to_numpy(float) / dtype.itemsize + DOCUMENT_COST
+    tree = TopicTree(vectors, sizes * (total / max(sizes.sum(), 1)), shard_tokens)
 
     @F.pandas_udf("long")
     def shard(packed: pd.Series, rows: pd.Series) -> pd.Series:
@@ -244,7 +294,8 @@ def pack_documents(
     offset``, where ``token_ids`` is the piece itself as packed little-endian 32-bit numbers. Every token of every row lies in exactly one piece, and pieces fill a sequence
     without gaps. A null text counts as empty and still has its end token. Ids must be longs;
     repeated ids are packed row by row. Other columns of ``docs`` are ignored. Related documents
-    are looked for within shards of about ``shard_tokens`` tokens, which hold what is alike.
+    are looked for within shards of about ``shard_tokens`` tokens (``DOCUMENT_COST`` more for each
+    document), which hold what is alike.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file, "word_bpe_49k.json"))
     dtype, vocabulary = WordIds(tokenizer).dtype, tokenizer.get_vocab_size()

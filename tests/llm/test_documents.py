@@ -10,6 +10,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -21,7 +22,7 @@ from tokenizers import Tokenizer
 
 from tablewash.llm import repeats
 from tablewash.llm.decontamination import drop_contaminated, find_contamination
-from tablewash.llm.packing import LexicalIndex, WordIds, document_sequences, pack_documents
+from tablewash.llm.packing import LexicalIndex, WordIds, document_sequences, pack_documents, pack_shard
 from tablewash.llm.repeats import document_repeats, remove_repeats
 from tablewash.llm.sharding import shard_documents
 from tablewash.llm.simhash import keep_one_of_each_group, near_fingerprints, simhash_groups
@@ -316,3 +317,51 @@ def test_shards_keep_equal_texts_together_and_slots_gapless(docs, rows, empty):
     rest = sorted(sizes.values())[:-1]
     assert set(sizes) == set(range(7)) and max(rest) < 2 * min(rest)
     assert shard_documents(empty, 7).count() == 0
+
+
+def test_rare_characters_have_the_tokenizers_own_ids(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Letters of all ages, unassigned ones, marks and emoji, each within a word and alone.
+    chars = [chr(i) for i in [*range(128, 0xD800, 37), *range(0xE000, 0x34000, 211), 0x1C89, 0xA7CB, 0x0C5C, 0x0558, 0x1F600]]
+    texts = [f"Ab{c}c {c} xyz" for c in chars]
+    packed = pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id", "start").collect()
+    found = defaultdict(list)
+    for p in packed:
+        found[p["doc_id"]] += np.frombuffer(p["token_ids"], "<u4").tolist()
+    assert all(found[i] == tokenizer.encode(t, add_special_tokens=False).ids + [2] for i, t in enumerate(texts))
+
+
+def test_windows_take_the_highest_scores_of_the_index():
+    """The BM25 scores and the order of packing against their definitions."""
+    rng = np.random.default_rng(2)
+    docs = [rng.integers(0, 60, rng.integers(1, 40)) for _ in range(150)]
+    idf, mean = rng.random(60) * 5, 20.0
+    index = LexicalIndex(docs, idf, mean)
+
+    def score(seed: int, doc: int) -> float:
+        found = 0.0
+        for t in set(docs[seed].tolist()):
+            tf = int((docs[doc] == t).sum())
+            found += idf[t] * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * len(docs[doc]) / mean))
+        return found
+
+    assert np.allclose(index.scores(7), [score(7, d) for d in range(150)], rtol=1e-4)
+    unused, seed, offset = set(range(150)), None, 0
+    for doc, start, length, _, at in pack_shard(docs, index, 100):
+        if start == 0:
+            if at:
+                scores = index.scores(seed)
+                assert scores[doc] == max(scores[d] for d in unused)
+            else:
+                assert doc == min(unused)
+            unused.remove(doc)
+        if at == 0:
+            seed = doc
+    assert not unused
+
+
+def test_very_many_empty_texts_pack_quickly():
+    docs = [np.array([2])] * 100_000
+    begun = time.monotonic()
+    pieces = list(pack_shard(docs, LexicalIndex(docs, np.ones(10), 1.0), 4096))
+    assert [p[0] for p in pieces] == list(range(100_000)) and time.monotonic() - begun < 20
