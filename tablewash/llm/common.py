@@ -39,3 +39,13 @@ def tokenizer_path(path: str | None, file_name: str) -> str:
     Resolved where it is called, so that an executor finds its own copy.
     """
     return path or os.path.join(os.environ["TOKENIZER_DIR"], file_name)
+
+
+def byte_letters() -> dict[str, int]:
+    """The byte behind each letter with which byte-level vocabularies spell their tokens.
+
+    Printable bytes of Latin-1 stand for themselves, the others for the letters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}

@@ -23,7 +23,7 @@ from tablewash.session import materialize
 from tablewash.sources import read_table
 
 BLOCK_WORDS = 1024
-ROWS_PER_BUCKET = 10_000
+ROWS_PER_BUCKET = 2_000
 SLOTS_PER_CHUNK = 1 << 16
 GOLDEN_RATIO = 0.6180339887498949  # its fractional part
 _SPACE = " \t\n\x0b\f\r"

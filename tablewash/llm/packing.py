@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewash.llm.common import tokenizer_path
+from tablewash.llm.common import byte_letters, tokenizer_path
 from tablewash.llm.topics import TopicTree, distinct_terms, sample_size, topic_vectors
 from tablewash.session import materialize
 from tablewash.sources import read_table
@@ -56,9 +56,7 @@ def _word_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
     The vocabulary spells bytes as letters and marks the end of a word; here the line break is
     that mark, which no word holds.
     """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = sorted(set(range(256)) - set(plain))
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = byte_letters()
     special = tokenizer.get_added_tokens_decoder()
     ranks = {}
     for token, rank in tokenizer.get_vocab().items():

@@ -8,7 +8,6 @@ Python worker that the tokenizer fills on a miss. No word is ever shuffled.
 
 from __future__ import annotations
 
-import base64
 import re
 from collections.abc import Iterator
 
@@ -16,8 +15,9 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tablewash.llm.common import tokenizer_path
+from tablewash.llm.common import byte_letters, tokenizer_path
 from tablewash.sources import read_table
 
 # How the byte-level BPE vocabulary splits a text before it merges bytes, and its one special token.
@@ -35,10 +35,11 @@ _SKETCH_GROUPS = (4096, 64)
 _WORD_BREAK = re.compile(r" (?=\S)")
 
 
-def read_encoding(ranks_file: str | None = None) -> tiktoken.Encoding:
-    """The tokenizer whose merge ranks stand in a file, one base64 token and rank a line."""
-    with open(tokenizer_path(ranks_file, "byte_bpe_50k.tiktoken"), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+def read_encoding(tokenizer_file: str | None = None) -> tiktoken.Encoding:
+    """The merges of a byte-level tokenizer file, whose token ids follow the order of its merges."""
+    tokenizer = Tokenizer.from_file(tokenizer_path(tokenizer_file, "byte_bpe_50k.json"))
+    byte_of, special = byte_letters(), tokenizer.get_added_tokens_decoder()
+    ranks = {bytes(map(byte_of.__getitem__, t)): rank for t, rank in tokenizer.get_vocab().items() if rank not in special}
     return tiktoken.Encoding("byte-bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
@@ -101,9 +102,11 @@ def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) ->
     """The at most ``k`` most frequent words of all texts, from a mergeable sketch.
 
     Each task keeps a summary of at most ``TRACKED_WORDS`` words and only the summaries meet, so
-    the cost on the driver doesn't depend on the corpus.
+    the cost on the driver doesn't depend on the corpus. Words over ``LONGEST_CACHED_WORD``
+    characters are left out, which bounds the summaries' memory too.
     """
     words = texts.select(F.explode(F.split(text_col, " ")).alias("word"), F.spark_partition_id().alias("part"))
+    words = words.filter(F.length("word") <= LONGEST_CACHED_WORD)
     sketches = words.groupBy(F.col("part") % _SKETCH_GROUPS[0]).agg(F.expr(f"approx_top_k_accumulate(word, {TRACKED_WORDS})").alias("sketch"))
     merged = F.expr(f"approx_top_k_combine(sketch, {TRACKED_WORDS})").alias("sketch")
     sketches = sketches.toDF("part", "sketch").groupBy(F.col("part") % _SKETCH_GROUPS[1]).agg(merged)
@@ -112,15 +115,15 @@ def frequent_words(texts: DataFrame, text_col: str, k: int = FREQUENT_WORDS) ->
     return [found["item"] for found in row["top"] if found["item"]] if row else []
 
 
-def token_count(spark: SparkSession, text: Column, frequent: list[str], ranks_file: str | None = None) -> Column:
+def token_count(spark: SparkSession, text: Column, frequent: list[str], tokenizer_file: str | None = None) -> Column:
     """Token count of ``text`` under a byte-level BPE vocabulary; null and empty texts have 0."""
-    encoding = read_encoding(ranks_file)
+    encoding = read_encoding(tokenizer_file)
     # At most FREQUENT_WORDS entries.
     table = spark.sparkContext.broadcast({w: len(encoding.encode_ordinary(f" {w}")) for w in frequent})
 
     @F.pandas_udf("long")
     def counts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        lengths = WordLengths(read_encoding(ranks_file), table.value)
+        lengths = WordLengths(read_encoding(tokenizer_file), table.value)
         for texts in batches:
             yield pd.Series([lengths.count(t) for t in texts], dtype="int64")
 
@@ -128,7 +131,7 @@ def token_count(spark: SparkSession, text: Column, frequent: list[str], ranks_fi
 
 
 def count_tokens(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024, ranks_file: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = 1024, tokenizer_file: str | None = None
 ) -> DataFrame:
     """``id_col, n_bytes, n_tokens, over_limit`` of every row, repeated rows included.
 
@@ -138,7 +141,7 @@ def count_tokens(
     """
     texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     frequent = frequent_words(texts, "_text")
-    n_tokens = token_count(docs.sparkSession, F.col("_text"), frequent, ranks_file)
+    n_tokens = token_count(docs.sparkSession, F.col("_text"), frequent, tokenizer_file)
     counted = texts.select(id_col, F.octet_length("_text").cast("long").alias("n_bytes"), n_tokens.alias("n_tokens"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
