@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
@@ -25,14 +24,12 @@ from tablewash.sources import read_table
 
 MIN_COSINE = 0.9
 CODES = 4
+# The highest product that a filter may ask for; close vectors must be able to exceed one together.
+NARROWEST = 0.8
+LEAST_SIZE = 4
 _BLOCK = 1024
 
 
-def codewords_for(vectors: int) -> int:
-    """Codewords per half space: with more vectors, more and narrower filters."""
-    return 1 << max(6, math.ceil(math.log2(max(vectors, 1) / 50) / 2))
-
-
 @lru_cache(maxsize=16)
 def _code(number: int, size: int, codewords: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation and the codewords of both halves, the same wherever they are made."""
@@ -43,14 +40,41 @@ def _code(number: int, size: int, codewords: int) -> tuple[np.ndarray, np.ndarra
     return turn, left, right
 
 
-def exceeded_filters(unit: np.ndarray, codewords: int, codes: int = CODES) -> tuple[np.ndarray, np.ndarray]:
-    """Vector positions and the filters that those vectors exceed, for rows of unit length.
+@lru_cache(maxsize=64)
+def _bar(size: int, share: float) -> float:
+    """The product that a unit vector of ``size`` components exceeds with that share of all directions."""
+    # Products with a random direction have the density (1 - t^2)^((size - 3) / 2); with t as the
+    # sine of an angle it has no poles.
+    angle = np.linspace(0, np.pi / 2, 100_001)
+    density = np.cos(angle) ** (size - 2) if size > 1 else np.where(angle == angle[-1], 1.0, 0.0)
+    above = np.cumsum(density[::-1])[::-1]
+    return float(np.sin(angle[np.flatnonzero(above >= 2 * share * above[0])[-1]]))
+
+
+def _share(codewords: int) -> float:
+    """The part of all filters that a vector is to exceed: about 20 of each code, more where there are more."""
+    return min(0.5, 20 * math.sqrt(codewords / 64) / codewords**2)
 
-    On average a vector exceeds about 20 filters of each code, more where there are more.
+
+@lru_cache(maxsize=64)
+def codewords_for(vectors: int, size: int) -> int:
+    """Codewords per half space: with more vectors, more and narrower filters.
+
+    In a space of few dimensions filters that narrow would part close vectors, so there are fewer.
     """
+    size = max(size, LEAST_SIZE)
+    codewords = 1 << max(6, math.ceil(math.log2(max(vectors, 1) / 50) / 2))
+    while codewords > 2 and _bar(size, _share(codewords)) > NARROWEST:
+        codewords //= 2
+    return codewords
+
+
+def exceeded_filters(unit: np.ndarray, codewords: int, codes: int = CODES) -> tuple[np.ndarray, np.ndarray]:
+    """Vector positions and the filters that those vectors exceed, for rows of unit length."""
+    if unit.shape[1] < LEAST_SIZE:  # zeros change no cosine
+        unit = np.pad(unit, ((0, 0), (0, LEAST_SIZE - unit.shape[1])))
     size = unit.shape[1]
-    share = min(0.5, 20 * math.sqrt(codewords / 64) / codewords**2)
-    bar = NormalDist().inv_cdf(1 - share) / math.sqrt(size)
+    bar = _bar(size, _share(codewords))
     vectors, filters = [], []
     for number in range(codes):
         turn, left, right = _code(number, size, codewords)
@@ -92,7 +116,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, codes: int
     ``vectors`` has ``node``, ``copies`` and ``embedding``. A node's ``links`` add up to the
     copies of all vectors close to it; ``other`` is a node that it is connected to, or itself.
     """
-    codewords = codewords_for(vectors.count())
+    total = vectors.count()
     kind = "<f4" if dict(vectors.dtypes)["embedding"] == "array<float>" else "<f8"
 
     def units(raw: np.ndarray) -> np.ndarray:
@@ -103,6 +127,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, codes: int
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, same in batch.groupby(batch["embedding"].map(len)):
+                codewords = codewords_for(total, size)
                 for at in range(0, len(same), _BLOCK):
                     part = same.iloc[at : at + _BLOCK]
                     raw = np.stack(part["embedding"].to_numpy()).astype(kind)
@@ -127,6 +152,7 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, codes: int
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         unit = units(np.frombuffer(b"".join(rows["vector"]), kind).reshape(len(rows), -1))
+        codewords = codewords_for(total, unit.shape[1])
         node, copies, cell = rows["node"].to_numpy(), rows["copies"].to_numpy(), int(rows["cell"].iloc[0])
         passed = [np.frombuffer(f, "<i8") for f in rows["filters"]]
         owner, number = np.repeat(np.arange(len(rows)), [len(p) for p in passed]), np.concatenate(passed)

@@ -40,6 +40,8 @@ COMMON_ANCHOR = 50_000
 COUNTED_SHARE = 0.01
 _SLAB = 1 << 18
 _PART_BYTES = 1 << 23
+# At most about so many anchors count as common, however large the corpus.
+MOST_COMMON_ANCHORS = 1_000_000
 # Text that one task cuts into stretches at a time, on average.
 _BUCKET_BYTES = 1 << 24
 # Text numbers of a part fit 16 bits.
@@ -111,6 +113,14 @@ def _in_parts(batch: pd.DataFrame, column: str) -> Iterator[pd.DataFrame]:
         yield rows
 
 
+def _by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each value that occurs, with the places where it does."""
+    order = np.argsort(values, kind="stable")
+    edges = np.flatnonzero(np.append(True, values[order[1:]] != values[order[:-1]])) if len(values) else np.zeros(0, int)
+    for a, b in zip(edges, np.append(edges[1:], len(values))):
+        yield int(values[order[a]]), order[a:b]
+
+
 def _shared_anchors(texts: DataFrame, length: int, groups: int, buckets: int) -> DataFrame:
     """``bucket, rows, anchors``: the anchors of texts that occur in other texts too.
 
@@ -139,16 +149,12 @@ def _shared_anchors(texts: DataFrame, length: int, groups: int, buckets: int) ->
                 # A settled anchor is listed with a text number of its own, which marks it.
                 owner = np.where(count > 1, len(row), text[first]).astype(np.uint32)
                 group = distinct % np.uint64(groups)
-                by_group = np.argsort(group, kind="stable")
-                cut = np.searchsorted(group[by_group], np.arange(groups + 1))
                 short = (distinct >> np.uint64(32)).astype(np.uint32)
-                for g in range(groups):
-                    mine = by_group[cut[g] : cut[g + 1]]
-                    if len(mine):
-                        members, local = np.unique(owner[mine], return_inverse=True)
-                        rows = np.append(row, 0)[members]
-                        marked = np.where(members[local] == len(row), np.uint16(65535), local.astype(np.uint16))
-                        out.append((g, rows.astype(np.int64).tobytes(), marked.astype("<u2").tobytes(), short[mine].tobytes()))
+                for g, mine in _by_value(group):
+                    members, local = np.unique(owner[mine], return_inverse=True)
+                    rows = np.append(row, 0)[members]
+                    marked = np.where(members[local] == len(row), np.uint16(65535), local.astype(np.uint16))
+                    out.append((g, rows.astype(np.int64).tobytes(), marked.astype("<u2").tobytes(), short[mine].tobytes()))
                 yield pd.DataFrame(out, columns=["group", "rows", "owners", "keys"])
 
     def compare(lists: pd.DataFrame) -> pd.DataFrame:
@@ -169,19 +175,19 @@ def _shared_anchors(texts: DataFrame, length: int, groups: int, buckets: int) ->
             rows.append(row[repeated])
             keys.append(key[repeated])
         row, key = np.concatenate(rows), np.concatenate(keys)
-        bucket = row % buckets
-        order = np.argsort(bucket, kind="stable")
-        cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        filled = [(i, order[a:b]) for i, (a, b) in enumerate(zip(cut, cut[1:])) if b > a]
-        return pd.DataFrame([(i, row[at].tobytes(), key[at].tobytes()) for i, at in filled], columns=["bucket", "rows", "anchors"])
+        packed = [(i, row[at].tobytes(), key[at].tobytes()) for i, at in _by_value(row % buckets)]
+        return pd.DataFrame(packed, columns=["bucket", "rows", "anchors"])
 
     listed = texts.select("row", "text").mapInPandas(list_anchors, "group int, rows binary, owners binary, keys binary")
     return listed.groupBy("group").applyInPandas(compare, "bucket long, rows binary, anchors binary")
 
 
-def _common_anchors(texts: DataFrame, length: int) -> np.ndarray:
+def _common_anchors(texts: DataFrame, length: int, stretches: float = 0) -> np.ndarray:
     """Anchors with about ``COMMON_ANCHOR`` stretches or more, estimated from a share of the texts.
 
+    With so many ``stretches`` in all that more than ``MOST_COMMON_ANCHORS`` could be common, the bar
+    rises, so that their list stays small enough for the driver and every task.
+
     The estimate only decides how work is dealt out; results don't depend on it.
     """
 
@@ -193,7 +199,8 @@ def _common_anchors(texts: DataFrame, length: int) -> np.ndarray:
 
     some = texts.filter(F.pmod(F.xxhash64("row"), F.lit(1 << 20)) < int(COUNTED_SHARE * (1 << 20))).select("text")
     counted = some.mapInPandas(count, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    common = counted.filter(F.col("n") >= COMMON_ANCHOR * COUNTED_SHARE).select("anchor").collect()
+    bar = max(COMMON_ANCHOR, stretches / MOST_COMMON_ANCHORS)
+    common = counted.filter(F.col("n") >= bar * COUNTED_SHARE).select("anchor").collect()
     return np.array([r["anchor"] for r in common], np.int64).view(np.uint64)
 
 
@@ -384,12 +391,13 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     total, count = docs.agg(F.sum(F.octet_length(text_col)), F.count("*")).first()
     total = total or 0
-    groups = 1 + int(total * 2 / (length - ANCHOR_BYTES + 2) / ANCHORS_PER_GROUP)
+    expected = total * 2 / (length - ANCHOR_BYTES + 2)  # stretches, of which each has its anchor
+    groups = 1 + int(expected / ANCHORS_PER_GROUP)
     buckets = 1 + total // _BUCKET_BYTES
     long_enough = texts.filter(F.octet_length("text") >= length)
     anchors = _shared_anchors(long_enough, length, groups, buckets)
     suspects = long_enough.select(F.pmod("row", F.lit(buckets)).alias("bucket"), "row", "doc", _packed(F.col("text")).alias("packed"))
-    common = _common_anchors(long_enough, length) if count >= COMMON_ANCHOR else np.zeros(0, np.uint64)
+    common = _common_anchors(long_enough, length, expected) if count >= COMMON_ANCHOR else np.zeros(0, np.uint64)
     stretches = _suspect_stretches(suspects, anchors, length, groups * 2, common)
     spans = stretches.groupBy("group").applyInPandas(lambda rows: repeated_spans(rows, length), "row long, start long, end long")
     spans = materialize(spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-spans")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewash.llm.common import is_held_out
 from tablewash.llm.components import connected_components
-from tablewash.llm.embeddings import link_vectors
+from tablewash.llm.embeddings import MIN_COSINE, codewords_for, exceeded_filters, link_vectors
 from tablewash.llm.language import document_languages, identify_language, train_language_model
 from tablewash.llm.quality import document_quality, fit_line_chain, keep_good_documents, score_quality, score_texts
 from tablewash.llm.url_filters import filter_captures
@@ -95,6 +95,20 @@ def test_vector_links_equal_all_pairs(spark):
     assert np.mean([result[i][1] == r for i, r in zip(ids.tolist(), root.tolist())]) > 0.99
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 4, 6, 16, 64])
+@pytest.mark.parametrize("total", [10_000, 10_000_000])
+def test_close_vectors_share_a_filter(size, total):
+    """Pairs just at the least cosine, for short and long vectors and small and large tables."""
+    rng = np.random.default_rng(3)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    a, turned = unit(rng.standard_normal((1000, size))), rng.standard_normal((1000, size))
+    b = a if size == 1 else MIN_COSINE * a + (1 - MIN_COSINE**2) ** 0.5 * unit(turned - (a * turned).sum(axis=1, keepdims=True) * a)
+    codewords = codewords_for(total, size)
+    filters = [set(zip(*(x.tolist() for x in exceeded_filters(v, codewords)))) for v in (a, b)]
+    assert len({row for row, _ in filters[0] & filters[1]}) > 990
+    assert len(filters[0]) < 300 * 1000
+
+
 def test_components_of_a_chain_a_star_and_loops(spark):
     links = [(i, i + 1) for i in range(1, 100)] + [(500, 200 + i) for i in range(50)] + [(300, 300), (None, 7), (9, 8)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b")
