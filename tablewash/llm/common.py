@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 HOLD_OUT_FOLDS = 5
@@ -33,6 +33,26 @@ def bounded_sample(df: DataFrame, id_col: str, max_rows: int) -> DataFrame:
     return df.filter(F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)) < int(buckets * max_rows / total))
 
 
+def bounded_sample_of_each(df: DataFrame, group_col: str, id_col: str, max_rows: int, least: int) -> DataFrame:
+    """``bounded_sample``, but with about ``least`` rows of each group (all, if it has fewer).
+
+    The sample grows by at most ``least`` rows for each value of ``group_col``.
+    """
+    counts = df.groupBy(F.col(group_col).alias("_group")).count()
+    total = F.sum("count").over(Window.partitionBy())
+    shares = counts.select("_group", F.greatest(F.lit(max_rows) / total, F.lit(least) / F.col("count")).alias("_share"))
+    picked = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
+    return df.join(shares, F.col(group_col) == F.col("_group")).filter(picked).select(*df.columns)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_path(path: str | None, file_name: str) -> str:
     """``path``, or the file of that name in the folder that ``TOKENIZER_DIR`` names.
 

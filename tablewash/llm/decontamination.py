@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.llm.common import free_name
 from tablewash.session import materialize
 from tablewash.sources import read_table
 
@@ -137,8 +138,13 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without the documents that benchmark windows make up a twentieth of."""
+    """``docs`` without the documents that benchmark windows make up a twentieth of.
+
+    Rows are judged by id and text together, so repeated rows go or stay together, and a null id
+    is one id. A null text has no words and stays.
+    """
+    known_id, known_digest = free_name(docs, "_id"), free_name(docs, "_digest")
     found = _contamination(docs, read_table(spark, data_dir, "benchmark")).filter(is_contaminated())
-    found = found.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_digest(F.col("text")) == F.col("_digest"))
+    found = found.select(F.col("doc_id").alias(known_id), F.col("digest").alias(known_digest)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(known_id)) & (_digest(F.col("text")) == F.col(known_digest))
     return docs.join(found, same, "left_anti").select(*docs.columns)

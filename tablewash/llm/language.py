@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm.common import bounded_sample, is_held_out
+from tablewash.llm.common import bounded_sample_of_each, is_held_out
 from tablewash.sources import read_table
 
 BUCKETS = 1 << 15
 LONGEST_GRAM = 3
 MAX_TRAINING_DOCS = 4_000
+LEAST_OF_EACH = 200
 UNKNOWN = "und"
 _SLAB = 1 << 20
 _MIX = np.uint32(2654435761)
@@ -133,12 +134,13 @@ def train_language_model(
     """Learns from the texts of ``docs`` whose language is known.
 
     N-gram frequencies cover all of them; the classifier itself is fitted in one task on a
-    bounded sample of about ``max_docs``. Without such texts every prediction is ``und``.
+    bounded sample of about ``max_docs``, with up to ``LEAST_OF_EACH`` more of each rare language.
+    Without such texts every prediction is ``und``.
     """
     known = docs.filter(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
     frequency, total = document_frequencies(known, text_col)
     idf = np.log((1 + total) / (1 + frequency)) + 1
-    sample = bounded_sample(known.select(id_col, text_col, lang_col), id_col, max_docs)
+    sample = bounded_sample_of_each(known.select(id_col, text_col, lang_col), lang_col, id_col, max_docs, LEAST_OF_EACH)
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat([pd.DataFrame({id_col: [], text_col: [], lang_col: []}), *batches]).sort_values([id_col, text_col])

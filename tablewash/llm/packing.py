@@ -335,5 +335,5 @@ def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pack_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of ``docs`` packed into training sequences."""
+    """The pieces of ``docs`` packed into training sequences; odd rows as in ``pack_documents``."""
     return pack_documents(docs)

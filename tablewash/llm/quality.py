@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewash.llm.common import bounded_sample, is_held_out
+from tablewash.llm.common import bounded_sample, free_name, is_held_out
 from tablewash.sources import read_table
 
 MAX_TRAINING_DOCS = 6_000
@@ -184,7 +184,7 @@ def train_quality_model(
 ) -> dict:
     """A chain fitted in one task on a bounded sample of about ``max_docs`` labelled documents.
 
-    Labels other than 0 and 1, and repeated ids, are left out.
+    Labels other than 0 and 1 are left out; of several labels of one id, the highest counts.
     """
     known = labels.filter(F.col(label_col).isin(0, 1)).groupBy(id_col).agg(F.max(label_col).alias("_label"))
     chosen = bounded_sample(known, id_col, max_docs)
@@ -221,7 +221,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` without those whose quality score is under the bar; columns stay as they are."""
+    """``docs`` without those whose quality score is under the bar; columns stay as they are.
+
+    A null text counts as empty. Each row is judged by its own text, so repeated rows go or stay
+    together. Ids only serve to find the labels to learn from.
+    """
     labels = read_table(spark, data_dir, "labels").filter(~is_held_out("doc_id"))
-    scored = score_quality(docs, train_quality_model(docs, labels), score_col="_quality")
-    return scored.filter(F.col("_quality") >= GOOD_FROM).select(*docs.columns)
+    scored = score_quality(docs, train_quality_model(docs, labels), score_col=(score := free_name(docs, "_quality")))
+    return scored.filter(F.col(score) >= GOOD_FROM).select(*docs.columns)

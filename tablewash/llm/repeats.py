@@ -27,6 +27,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.llm.common import free_name
 from tablewash.session import materialize
 from tablewash.sources import read_table
 
@@ -461,11 +462,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pd.Series(out, dtype=object)
 
     shortened = find_repeats(docs, id_col, text_col, length).filter("spans IS NOT NULL").dropDuplicates(["row"])
-    shortened = shortened.select(F.col("row").alias("_row"), rest("packed", "spans").alias("_rest"))
-    joined = docs.withColumn("_row", row_key(id_col, text_col)).join(shortened, "_row", "left")
-    return joined.withColumn(text_col, F.coalesce("_rest", text_col)).select(*docs.columns)
+    row, left = free_name(docs, "_row"), free_name(docs, "_rest")
+    shortened = shortened.select(F.col("row").alias(row), rest("packed", "spans").alias(left))
+    joined = docs.withColumn(row, row_key(id_col, text_col)).join(shortened, row, "left")
+    return joined.withColumn(text_col, F.coalesce(left, text_col)).select(*docs.columns)
 
 
 def remove_repeats_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``docs`` with repeated passages cut out of the texts and the lengths brought up to date."""
+    """``docs`` with repeated passages cut out of the texts and the lengths brought up to date.
+
+    Every row stays, even if nothing is left of its text. Null texts stay null. Rows that share an
+    id don't repeat each other, and rows without one count as the last document.
+    """
     return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewash.llm.common import free_name
 from tablewash.llm.components import connected_components, merge_roots
 from tablewash.session import materialize
 from tablewash.sources import read_table
@@ -188,8 +189,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     )
     components = connected_components(near_fingerprints(distinct.select("fingerprint", "node")), "a", "b")
     firsts = distinct.join(components, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("first").alias("first"))
-    firsts = materialize(firsts.select(F.col("first.row").alias("_row"), F.col("first.count").alias("copies")), "first-documents")
-    keyed = docs.withColumn("_row", row)
-    single = keyed.join(firsts.filter("copies = 1"), "_row", "left_semi")
-    repeated = keyed.join(firsts.filter("copies > 1"), "_row", "left_semi").dropDuplicates(["_row"])
+    name = free_name(docs, "_row")
+    firsts = materialize(firsts.select(F.col("first.row").alias(name), F.col("first.count").alias("copies")), "first-documents")
+    keyed = docs.withColumn(name, row)
+    single = keyed.join(firsts.filter("copies = 1").select(name), name, "left_semi")
+    repeated = keyed.join(firsts.filter("copies > 1").select(name), name, "left_semi").dropDuplicates([name])
     return single.unionAll(repeated).select(*docs.columns)
