@@ -7,6 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewash.session import materialize
+
 HOLD_OUT_FOLDS = 5
 
 
@@ -41,6 +43,8 @@ def bounded_sample_of_each(df: DataFrame, group_col: str, id_col: str, max_rows:
     counts = df.groupBy(F.col(group_col).alias("_group")).count()
     total = F.sum("count").over(Window.partitionBy())
     shares = counts.select("_group", F.greatest(F.lit(max_rows) / total, F.lit(least) / F.col("count")).alias("_share"))
+    # Written down, the few rows show their size, and ``df`` need not be shuffled to meet them.
+    shares = materialize(shares, "sample-shares")
     picked = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 30)) < F.col("_share") * (1 << 30)
     return df.join(shares, F.col(group_col) == F.col("_group")).filter(picked).select(*df.columns)
 
