@@ -45,12 +45,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewash.functions.similarity import best_vocabularies_match_udf, best_vocabulary_match_udf, lcs_length_udf
+from tablewash.functions.similarity import best_vocabularies_match_udf, best_vocabulary_match_udf, lcs_length_udf, weighted_ratio
 from tablewash.functions.text import WHITESPACE_CLASS, col_of
 from tablewash.session import materialize
 
 _START, _END = "\u0001", "\u0002"
 
+# Terms and distinct values that one task compares with each other.
+TERMS_PER_TASK, VALUES_PER_TASK = 1_000, 10_000
+
 # Keys up to this length are compared piece by piece, longer ones by their rare bigrams.
 PIECE_LENGTH = 40
 # Keys are compared by what deletions leave of them if that gives at most so many rests.
@@ -94,6 +97,44 @@ def match_vocabulary(
     return result.drop("_value", "_choice", "_score")
 
 
+def match_term_table(
+    df: DataFrame, col: str, terms: DataFrame, threshold: float = 80.0, default: str = "nr", score_col: str | None = None
+) -> DataFrame:
+    """``match_vocabulary`` with a vocabulary of any length, held as a table ``position, term``.
+
+    Of terms with the highest score the one with the smallest position wins. Up to
+    ``TERMS_PER_TASK`` terms go to every task. Beyond that terms and distinct values are dealt into
+    blocks, each block of one meets each of the other in a task of its own, and the best of all
+    blocks counts.
+    """
+    terms = terms.select("position", "term").filter("term IS NOT NULL")
+    n_terms = terms.count()
+    if n_terms <= TERMS_PER_TASK:
+        choices = [r["term"] for r in terms.orderBy("position", "term").collect()]
+        return match_vocabulary(df, col, choices, threshold, default, score_col=score_col)
+    values = df.select(F.col(col).alias("_value")).filter("_value IS NOT NULL").distinct()
+    parts = {"terms": -(-n_terms // TERMS_PER_TASK), "values": -(-max(values.count(), 1) // VALUES_PER_TASK)}
+    own = lambda c, side: F.pmod(F.xxhash64(c), F.lit(parts[side]))
+    every = lambda side: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts[side] - 1).cast("long")))
+    left = values.withColumn("v", own("_value", "values")).withColumn("t", every("terms"))
+    right = terms.withColumn("t", own("term", "terms")).withColumn("v", every("values"))
+
+    def best_of_block(values, terms):
+        import pandas as pd
+
+        known = sorted(zip(terms["position"], terms["term"]))
+        best = [max(((weighted_ratio(v, term), -position, term) for position, term in known), key=lambda b: b[:2]) for v in values["_value"] if known]
+        return pd.DataFrame([(v, *b) for v, b in zip(values["_value"], best)], columns=["_value", "score", "place", "term"])
+
+    scored = left.groupBy("v", "t").cogroup(right.groupBy("v", "t")).applyInPandas(best_of_block, "_value string, score double, place long, term string")
+    best = scored.groupBy("_value").agg(F.max(F.struct("score", "place", "term")).alias("_best"))
+    joined = df.join(best, df[col] == best["_value"], "left")
+    result = joined.withColumn(col, F.when(F.col("_best.score") >= threshold, F.col("_best.term")).otherwise(F.lit(default)))
+    if score_col:
+        result = result.withColumn(score_col, F.col("_best.score"))
+    return result.drop("_value", "_best")
+
+
 def match_vocabularies(
     df: DataFrame,
     vocabularies: dict[str, Sequence[str]],

@@ -509,10 +509,10 @@ def canonicalize_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _match_category(spark: SparkSession, data_dir: str, col: str) -> DataFrame:
-    vocab = terms_for_role(terms(spark, data_dir), col)
+    vocabulary = terms(spark, data_dir).filter(F.col("role") == col)
     prepared = records(spark, data_dir).select("row_id", F.col(col).alias(f"{col}_raw"), F.col(col))
     prepared = impute.prepare_categories(prepared, [col])
-    return matching.match_vocabulary(prepared, col, vocab, 80.0, "nr", score_col="score").select(
+    return matching.match_term_table(prepared, col, vocabulary, 80.0, "nr", score_col="score").select(
         "row_id", f"{col}_raw", col, "score"
     )
 

@@ -214,3 +214,17 @@ def test_crowded_names_stop_searching_early(spark):
     names = spark.createDataFrame({(_key(n), len(n), 1) for _, n in rows}, "key string, len int, n_rows long")
     all_pairs = matching.similar_key_pairs(names, 85.0).count()
     assert matching._pairs_with_falling_threshold(names, 85.0, 5).count() < 0.6 * all_pairs
+
+
+def test_long_vocabulary_gives_what_a_list_gives(spark, monkeypatch):
+    # Made-up labels and terms with ties, repeats and a null on both sides.
+    rng = random.Random(4)
+    words = ["drama", "dramas", "comedy", "dark comedy", "action", "sci-fi", "pg-13", "g", "", "war"]
+    terms = [(i, rng.choice(words) + rng.choice(["", "s", " film", "x"])) for i in range(60)]
+    labels = spark.createDataFrame([(i, rng.choice(words) + rng.choice(["", "z", " s"])) for i in range(80)] + [(99, None)], "id int, label string")
+    table = spark.createDataFrame(terms + [(60, None)], "position int, term string")
+    expected = matching.match_vocabulary(labels, "label", [t for _, t in terms], score_col="score").collect()
+    for per_task in (1000, 7):
+        monkeypatch.setattr(matching, "TERMS_PER_TASK", per_task)
+        monkeypatch.setattr(matching, "VALUES_PER_TASK", per_task)
+        assert sorted(matching.match_term_table(labels, "label", table, score_col="score").collect()) == sorted(expected)
