@@ -212,8 +212,11 @@ def count_on_the_way(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, Cal
     seen = Observation()
 
     def found(same: DataFrame) -> TableCounts:
+        rows = same.count()
+        if not rows:  # Spark skips the counting in a plan that it knows to be empty
+            return TableCounts(0, types, dict.fromkeys(cols, 0))
         got = seen.get
-        if got["rows"] != same.count():
+        if got["rows"] != rows:
             got = same.agg(*counts).first().asDict()
         return TableCounts(got["rows"], types, {c: got[f"c{i}"] for i, c in enumerate(cols)})
 

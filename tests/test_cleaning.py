@@ -154,3 +154,10 @@ def test_cleaning_job_writes_its_table_reports_and_audit(spark, tmp_path):
     columns = {r["column_name"]: (r["dirty_type"], r["clean_type"]) for r in spark.read.parquet(f"{tmp_path}/out/columns").collect()}
     assert columns["original_release_date"] == ("string", "date") and columns["movie_info"] == ("string", None)
     assert [r["status"] for r in spark.read.parquet(f"{tmp_path}/out/date_audit").collect()] == ["Fill data error: 2 != 1"]
+
+
+def test_cleaning_job_on_an_empty_catalog(spark, tmp_path):
+    for n, nothing in enumerate((_raw(spark).limit(0), _raw(spark).filter("row_id < 0"))):
+        out = jobs.run_cleaning_job(spark, nothing, _terms(spark), f"{tmp_path}/{n}")
+        assert out.table.count() == 0
+        assert sorted(tuple(r) for r in out.report.collect()) == [("clean", 0, 14, 0, 0), ("dirty", 0, 22, 0, 0)]
